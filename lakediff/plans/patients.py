@@ -525,3 +525,53 @@ def compare_states(spark: SparkSession, tables_dir: str, a: int = 10, b: int = 2
         states.filter(F.col("extract_no") == a), states.filter(F.col("extract_no") == b), KEY, TRACKED
     )
 
+
+
+# ---------------------------------------------------------------- model on a pinned version
+
+
+PINNED_EXTRACT = 15
+
+
+def train_on_pinned_extract(spark: SparkSession, tables_dir: str, pinned: int = PINNED_EXTRACT) -> DataFrame:
+    """Retention model trained on the target pinned at extract ``pinned``.
+
+    Features come from the pinned state only (plausible age, gender and
+    ethnicity codes, one-hot encoded); the label is whether the patient is
+    still in the final state. Both inputs are fixed versions of the sequence,
+    so every run trains on the same rows. Returns ``(patientid, retained,
+    p_retained)`` for every pinned patient; the model is Spark ML logistic
+    regression, trained and scored on the executors.
+    """
+    from pyspark.ml import Pipeline
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+    from pyspark.ml.functions import vector_to_array
+
+    states = _history_table(spark, tables_dir)
+    pinned_rows = states.filter(F.col("extract_no") == pinned).select(KEY, *TRACKED)
+    final_keys = states.filter(F.col("extract_no") == LAST_EXTRACT).select(KEY, F.lit(1.0).alias("_in_final"))
+    data = pinned_rows.join(final_keys, KEY, "left").select(
+        KEY,
+        F.when(F.col("age").between(0, 120), F.col("age")).otherwise(F.lit(None)).cast("double").alias("_age"),
+        F.coalesce(F.col("gender"), F.lit(2)).alias("_gender"),
+        F.coalesce(F.when(F.col("ethnicity").between(0, 20), F.col("ethnicity")), F.lit(21)).alias("_eth"),
+        F.coalesce(F.col("_in_final"), F.lit(0.0)).alias("retained"),
+    )
+    data = data.withColumn("_age_known", F.col("_age").isNotNull().cast("double")).withColumn(
+        "_age", F.coalesce(F.col("_age"), F.lit(0.0)) / F.lit(100.0)
+    )
+    pipeline = Pipeline(
+        stages=[
+            OneHotEncoder(inputCols=["_gender", "_eth"], outputCols=["_g1", "_e1"], handleInvalid="keep"),
+            VectorAssembler(inputCols=["_age", "_age_known", "_g1", "_e1"], outputCol="features"),
+            LogisticRegression(featuresCol="features", labelCol="retained", maxIter=50, regParam=0.01),
+        ]
+    )
+    model = pipeline.fit(data)
+    scored = model.transform(data)
+    return scored.select(
+        KEY,
+        F.col("retained").cast("int").alias("retained"),
+        vector_to_array(F.col("probability"))[1].alias("p_retained"),
+    )
