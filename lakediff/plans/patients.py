@@ -149,7 +149,9 @@ def row_checksums(spark: SparkSession, tables_dir: str) -> DataFrame:
     seed = seed_state(spark, tables_dir).withColumn("extract_no", F.lit(0))
     both = seed.select("extract_no", KEY, *TRACKED).unionByName(lazy_clean(spark, tables_dir))
     _row_checksums(both, [KEY], TRACKED, extra=["extract_no"]).write.partitionBy("extract_no").parquet(f"{run}/checksums")
-    return spark.read.schema("extract_no int, patientid bigint, md5 string").parquet(f"{run}/checksums")
+    return spark.read.schema("extract_no int, patientid bigint, md5 string").parquet(f"{run}/checksums").select(
+        "extract_no", KEY, "md5"
+    )
 
 
 def diff_first_extract(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from lakediff.operators import documents as D
 from lakediff.session import new_run_dir, path_exists
 from lakediff.sources.metadata import DOCUMENTS_TABLE_SCHEMA, parse_documents
-from lakediff.sources.patients import table_path
 
 STATE_SCHEMA = "table_name string, metadata_path string, updated_ms bigint, current_snapshot_id bigint"
 PROGRESS_SCHEMA = "batch_id long, path string"
@@ -72,14 +71,15 @@ class LatestDocuments:
         return self.spark.read.schema(STATE_SCHEMA).parquet(path)
 
 
-def run_document_stream(spark: SparkSession, tables_dir: str, run_dir: str) -> DataFrame:
-    """Streams all documents through :class:`LatestDocuments`; the resulting state."""
+def run_document_stream(spark: SparkSession, landing_dir: str, run_dir: str) -> DataFrame:
+    """Streams the document files landing in ``landing_dir`` through
+    :class:`LatestDocuments`; the resulting state.
+
+    Files are picked up in landing order, one per micro-batch. Rerunning with
+    the same ``run_dir`` resumes from the stream checkpoint.
+    """
     sink = LatestDocuments(spark, run_dir)
-    stream = (
-        spark.readStream.schema(DOCUMENTS_TABLE_SCHEMA)
-        .option("maxFilesPerTrigger", 1)
-        .parquet(table_path(tables_dir, "metadata_documents"))
-    )
+    stream = spark.readStream.schema(DOCUMENTS_TABLE_SCHEMA).option("maxFilesPerTrigger", 1).parquet(landing_dir)
     query = (
         stream.writeStream.foreachBatch(sink)
         .option("checkpointLocation", f"{run_dir}/_checkpoint")
@@ -90,9 +90,9 @@ def run_document_stream(spark: SparkSession, tables_dir: str, run_dir: str) -> D
     return sink.state()
 
 
-def stream_latest_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each table's newest document after streaming every document."""
-    st = run_document_stream(spark, tables_dir, new_run_dir(spark, "stream-documents"))
+def stream_latest_documents(spark: SparkSession, landing_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Each table's newest document after streaming every document file in ``landing_dir``."""
+    st = run_document_stream(spark, landing_dir, run_dir or new_run_dir(spark, "stream-documents"))
     return st.select(
         "table_name", "metadata_path", D.millis_ts(F.col("updated_ms")).alias("last_updated"), "current_snapshot_id"
     )

@@ -24,7 +24,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from lakediff.operators import ingest
 from lakediff.operators.sequence import sync_sequence
 from lakediff.session import new_run_dir, path_exists
-from lakediff.sources.patients import EXTRACT_SCHEMA, KEY, TRACKED, read_seed, read_target, table_path
+from lakediff.sources.patients import EXTRACT_SCHEMA, KEY, TRACKED, read_target
 
 RUN_DATE = "2024-01-01"
 LAST_EXTRACT = 31
@@ -44,10 +44,10 @@ def complete_extracts(high_water: dt.datetime | None, run_date: str, last: int,
 class ExtractSync:
     """``foreachBatch`` sink that lands rows and applies complete extracts."""
 
-    def __init__(self, spark: SparkSession, tables_dir: str, run_dir: str, run_date: str = RUN_DATE,
+    def __init__(self, spark: SparkSession, seed: DataFrame, run_dir: str, run_date: str = RUN_DATE,
                  last: int = LAST_EXTRACT, lateness_days: int = LATENESS_DAYS):
         self.spark = spark
-        self.tables_dir = tables_dir
+        self.seed = seed
         self.run = run_dir
         self.run_date = run_date
         self.last = last
@@ -65,7 +65,7 @@ class ExtractSync:
         keys = ingest.key_table(rows)
         clean = keys.filter(~F.col("held")).select("extract_no", KEY, *TRACKED)
         held = keys.filter(F.col("held")).select("extract_no", KEY)
-        seed = ingest.seed_state(read_seed(self.spark, self.tables_dir))
+        seed = ingest.seed_state(self.seed)
         return sync_sequence(self.spark, seed, clean, held, numbers, self.run_date, self.run, KEY, TRACKED, "safe")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
@@ -84,24 +84,21 @@ class ExtractSync:
             path = self._apply(list(range(1, self.last + 1)))
             if path:
                 return path
-        seed = ingest.seed_state(read_seed(self.spark, self.tables_dir))
+        seed = ingest.seed_state(self.seed)
         empty = self.spark.createDataFrame([], "extract_no int, patientid bigint, age int, gender int, ethnicity int")
         return sync_sequence(self.spark, seed, empty, empty.select("extract_no", KEY), list(range(1, self.last + 1)),
                              self.run_date, self.run, KEY, TRACKED, "safe")
 
 
-def run_extract_stream(spark: SparkSession, tables_dir: str, run_dir: str) -> DataFrame:
-    """Streams every landed extract file through :class:`ExtractSync`, then finishes.
+def run_extract_stream(spark: SparkSession, landing_dir: str, seed: DataFrame, run_dir: str) -> DataFrame:
+    """Streams every extract file landing in ``landing_dir`` through
+    :class:`ExtractSync`, starting from the target rows ``seed``, then finishes.
 
     Rerunning with the same ``run_dir`` resumes from the stream checkpoint and
     the sequence's progress log.
     """
-    sink = ExtractSync(spark, tables_dir, run_dir)
-    stream = (
-        spark.readStream.schema(EXTRACT_SCHEMA)
-        .option("maxFilesPerTrigger", 1)
-        .parquet(table_path(tables_dir, "patient_extracts"))
-    )
+    sink = ExtractSync(spark, seed, run_dir)
+    stream = spark.readStream.schema(EXTRACT_SCHEMA).option("maxFilesPerTrigger", 1).parquet(landing_dir)
     query = (
         stream.writeStream.foreachBatch(sink)
         .option("checkpointLocation", f"{run_dir}/_checkpoint")
@@ -112,6 +109,6 @@ def run_extract_stream(spark: SparkSession, tables_dir: str, run_dir: str) -> Da
     return read_target(spark, sink.finish())
 
 
-def stream_extract_sync(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Final target after streaming all extract files, late and repeated ones included."""
-    return run_extract_stream(spark, tables_dir, new_run_dir(spark, "stream-sync"))
+def stream_extract_sync(spark: SparkSession, landing_dir: str, seed: DataFrame, run_dir: str | None = None) -> DataFrame:
+    """Final target after streaming all extract files in ``landing_dir``, late and repeated ones included."""
+    return run_extract_stream(spark, landing_dir, seed, run_dir or new_run_dir(spark, "stream-sync"))
