@@ -577,3 +577,80 @@ def train_on_pinned_extract(spark: SparkSession, tables_dir: str, pinned: int =
         F.col("retained").cast("int").alias("retained"),
         vector_to_array(F.col("probability"))[1].alias("p_retained"),
     )
+
+
+# Reference SQL (DuckDB dialect) for the jobs above whose result can be stated
+# as one query over the input tables ``patient_seed`` and ``patient_extracts``.
+# Tests compare each job with its statement; keep both in step.
+
+# Distinct delivered records per (extract, key), NULL equal to NULL.
+_RECORDS = """records AS (
+    SELECT DISTINCT extract_no, patientid, age, gender, ethnicity
+    FROM patient_extracts WHERE patientid IS NOT NULL),
+conflicting AS (
+    SELECT extract_no, patientid FROM records GROUP BY extract_no, patientid HAVING count(*) > 1),
+clean AS (
+    SELECT r.* FROM records r ANTI JOIN conflicting c USING (extract_no, patientid)),
+seed_rows AS (
+    SELECT DISTINCT * FROM patient_seed WHERE patientid IS NOT NULL),
+seed AS (
+    SELECT s.* FROM seed_rows s
+    WHERE patientid IN (SELECT patientid FROM seed_rows GROUP BY patientid HAVING count(*) = 1))"""
+
+CLEAN_EXTRACTS_SQL = f"""WITH {_RECORDS}
+SELECT extract_no, patientid, age, gender, ethnicity FROM clean"""
+
+QUARANTINED_ROWS_SQL = f"""WITH {_RECORDS}
+SELECT e.*, 'null_key' AS reason FROM patient_extracts e WHERE e.patientid IS NULL
+UNION ALL
+SELECT e.*, 'conflicting_key' AS reason FROM patient_extracts e
+JOIN conflicting c ON e.extract_no = c.extract_no AND e.patientid = c.patientid"""
+
+SEED_STATE_SQL = f"""WITH {_RECORDS}
+SELECT patientid, age, gender, ethnicity, action, sat_end_dts FROM seed"""
+
+LEGACY_DIGESTS_SQL = f"""WITH {_RECORDS},
+versions AS (
+    SELECT 0 AS extract_no, patientid, age, gender, ethnicity FROM seed
+    UNION ALL
+    SELECT extract_no, patientid, age, gender, ethnicity FROM clean)
+SELECT extract_no, patientid,
+       md5(CAST(patientid AS VARCHAR) || CAST(age AS VARCHAR) || CAST(gender AS VARCHAR)
+           || CAST(ethnicity AS VARCHAR)) AS md5
+FROM versions"""
+
+FIRST_EXTRACT_LABELS_SQL = f"""WITH {_RECORDS},
+b AS (SELECT * FROM clean WHERE extract_no = 1),
+h AS (SELECT patientid FROM conflicting WHERE extract_no = 1)
+SELECT coalesce(s.patientid, b.patientid) AS patientid,
+       CASE WHEN s.patientid IS NULL THEN 'I'
+            WHEN b.patientid IS NULL THEN 'D'
+            WHEN s.age IS DISTINCT FROM b.age OR s.gender IS DISTINCT FROM b.gender
+                 OR s.ethnicity IS DISTINCT FROM b.ethnicity THEN 'U' END AS action
+FROM seed s FULL JOIN b ON s.patientid = b.patientid
+WHERE coalesce(s.patientid, b.patientid) NOT IN (SELECT patientid FROM h)"""
+
+FIRST_EXTRACT_STATE_SQL = f"""WITH {_RECORDS},
+b AS (SELECT * FROM clean WHERE extract_no = 1),
+h AS (SELECT patientid FROM conflicting WHERE extract_no = 1)
+SELECT b.patientid, b.age, b.gender, b.ethnicity,
+       CASE WHEN s.patientid IS NULL THEN 'I' ELSE 'U' END AS action, '2024-01-02' AS sat_end_dts
+FROM b LEFT JOIN seed s ON s.patientid = b.patientid
+WHERE s.patientid IS NULL OR s.age IS DISTINCT FROM b.age OR s.gender IS DISTINCT FROM b.gender
+      OR s.ethnicity IS DISTINCT FROM b.ethnicity
+UNION ALL
+SELECT s.patientid, s.age, s.gender, s.ethnicity, s.action, s.sat_end_dts
+FROM seed s LEFT JOIN b ON s.patientid = b.patientid
+WHERE (b.patientid IS NOT NULL AND s.age IS NOT DISTINCT FROM b.age AND s.gender IS NOT DISTINCT FROM b.gender
+       AND s.ethnicity IS NOT DISTINCT FROM b.ethnicity)
+   OR (b.patientid IS NULL AND s.patientid IN (SELECT patientid FROM h))"""
+
+REPEATED_KEYS_SQL = """SELECT extract_no, patientid, count(*) AS n_rows,
+       count(DISTINCT (age, gender, ethnicity)) AS n_records, count(DISTINCT source_file) AS n_files
+FROM patient_extracts WHERE patientid IS NOT NULL
+GROUP BY extract_no, patientid HAVING count(*) >= 2"""
+
+DEMOGRAPHICS_SQL = f"""WITH {_RECORDS}
+SELECT extract_no, gender, ethnicity, count(*) AS patients, count(age) AS with_age,
+       avg(CASE WHEN age BETWEEN 0 AND 120 THEN age END) AS mean_age
+FROM clean GROUP BY extract_no, gender, ethnicity"""

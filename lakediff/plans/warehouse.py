@@ -328,3 +328,18 @@ def reclaimable_files(spark: SparkSession, tables_dir: str, retain_days: int = R
         "table_name", "snapshot_id", "manifest_list", "expires"
     )
     return M.reclaimable(_entries(spark, tables_dir, plan))
+
+
+# Reference SQL (DuckDB dialect) for the newest document per table, over the
+# input table ``metadata_documents``. Tests compare the job with it.
+NEWEST_DOCUMENTS_SQL = """WITH docs AS (
+    SELECT table_name, metadata_path,
+           CAST(json_extract_string(document, '$."last-updated-ms"') AS BIGINT) AS updated_ms,
+           CAST(json_extract_string(document, '$."current-snapshot-id"') AS BIGINT) AS snapshot_id
+    FROM metadata_documents WHERE json_valid(document)),
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY table_name ORDER BY updated_ms DESC, metadata_path DESC) AS rn
+    FROM docs)
+SELECT table_name, metadata_path, make_timestamp(updated_ms * 1000) AS last_updated,
+       CASE WHEN snapshot_id = -1 THEN NULL ELSE snapshot_id END AS current_snapshot_id
+FROM ranked WHERE rn = 1"""
