@@ -377,16 +377,16 @@ def extract_quality_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count_if(F.col("gender").isNull()).alias("null_gender"),
         F.count_if(F.col("ethnicity").isNull()).alias("null_ethnicity"),
         F.count_if(late).alias("late_rows"),
+        F.count_distinct("source_file").alias("files"),
     )
     keys = ingest.extract_key_status(raw).groupBy("extract_no").agg(
         F.count(F.lit(1)).alias("keys"), F.count_if("held").alias("held_keys")
     )
-    files = raw.groupBy("extract_no", "source_file").agg().groupBy("extract_no").agg(F.count(F.lit(1)).alias("files"))
-    j = base.join(keys, "extract_no", "left").join(files, "extract_no", "left")
+    j = base.join(keys, "extract_no", "left")
     return j.select(
         "extract_no", "rows", "null_keys", F.coalesce("keys", F.lit(0)).alias("keys"),
         F.coalesce("held_keys", F.lit(0)).alias("held_keys"), "null_age", "null_gender", "null_ethnicity",
-        "late_rows", F.coalesce("files", F.lit(0)).alias("files"),
+        "late_rows", "files",
     )
 
 
@@ -650,6 +650,18 @@ REPEATED_KEYS_SQL = """SELECT extract_no, patientid, count(*) AS n_rows,
 FROM patient_extracts WHERE patientid IS NOT NULL
 GROUP BY extract_no, patientid HAVING count(*) >= 2"""
 
+EXTRACT_PROFILE_SQL = f"""WITH {_RECORDS},
+held AS (SELECT extract_no, count(*) AS held_keys FROM conflicting GROUP BY extract_no)
+SELECT e.extract_no, count(*) AS rows, count(*) FILTER (WHERE patientid IS NULL) AS null_keys,
+       count(DISTINCT patientid) AS keys, coalesce(any_value(h.held_keys), 0) AS held_keys,
+       count(*) FILTER (WHERE age IS NULL) AS null_age, count(*) FILTER (WHERE gender IS NULL) AS null_gender,
+       count(*) FILTER (WHERE ethnicity IS NULL) AS null_ethnicity,
+       count(*) FILTER (WHERE received_at >= TIMESTAMPTZ '2024-01-01 00:00:00+00' + to_days(e.extract_no + 1))
+           AS late_rows,
+       count(DISTINCT source_file) AS files
+FROM patient_extracts e LEFT JOIN held h ON h.extract_no = e.extract_no
+GROUP BY e.extract_no"""
+
 DEMOGRAPHICS_SQL = f"""WITH {_RECORDS}
 SELECT extract_no, gender, ethnicity, count(*) AS patients, count(age) AS with_age,
        avg(CASE WHEN age BETWEEN 0 AND 120 THEN age END) AS mean_age

@@ -19,6 +19,7 @@ CASES = [
     (P.diff_first_extract, P.FIRST_EXTRACT_LABELS_SQL, PATIENT_TABLES),
     (P.sync_first_extract, P.FIRST_EXTRACT_STATE_SQL, PATIENT_TABLES),
     (P.duplicate_keys_per_extract, P.REPEATED_KEYS_SQL, PATIENT_TABLES),
+    (P.extract_quality_profile, P.EXTRACT_PROFILE_SQL, PATIENT_TABLES),
     (P.demographics_per_extract, P.DEMOGRAPHICS_SQL, PATIENT_TABLES),
     (W.latest_documents, W.NEWEST_DOCUMENTS_SQL, ["metadata_documents"]),
 ]
