@@ -100,11 +100,13 @@ def sync_timeline(
     d = d.withColumn(
         "_run_island", F.last(F.when(F.col("_delivered"), F.col("_island")), ignorenulls=True).over(upto)
     ).withColumn(
-        "_state", F.last(F.when(F.col("_delivered"), F.struct("_vals", "_seed_action", "_seed_stamp")), ignorenulls=True).over(upto)
+        "_state", F.last(F.when(F.col("_delivered"), F.col("_vals")), ignorenulls=True).over(upto)
+    ).withColumn(
+        "_seed", F.first(F.when(F.col(V) == 0, F.struct("_seed_action", "_seed_stamp")), ignorenulls=True).over(upto)
     )
     states = d.filter(F.col("_delivered") | (F.col("_run_island") == F.col("_island"))).select(
-        V, key, "_delivered", "_extra", F.col("_state._vals").alias("_vals"),
-        F.col("_state._seed_action").alias("_seed_action"), F.col("_state._seed_stamp").alias("_seed_stamp"),
+        V, key, "_delivered", "_extra", F.col("_state").alias("_vals"),
+        F.col("_seed._seed_action").alias("_seed_action"), F.col("_seed._seed_stamp").alias("_seed_stamp"),
     )
 
     prev_v = F.lag(V).over(by_key)

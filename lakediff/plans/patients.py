@@ -200,23 +200,26 @@ def sync_first_extract_compat(spark: SparkSession, tables_dir: str) -> DataFrame
 # ---------------------------------------------------------------- sequences
 
 
-def _sequence(spark: SparkSession, tables_dir: str, mode: str, out_dir: str | None = None) -> str:
+def _sequence(spark: SparkSession, tables_dir: str, mode: str, out_dir: str | None = None,
+              upto: int = LAST_EXTRACT) -> str:
     run = out_dir or new_run_dir(spark, f"sync-{mode}")
     ing = Ingested(spark, f"{run}/extract_keys")
     if not path_exists(spark, f"{ing.path}/_SUCCESS"):
         ing = ingest_to(spark, tables_dir, run)
+    numbers = [n for n in EXTRACTS if n <= upto]
     return sync_sequence(
-        spark, seed_state(spark, tables_dir), ing.clean(), ing.held(), EXTRACTS, RUN_DATE, run, KEY, TRACKED, mode
+        spark, seed_state(spark, tables_dir), ing.clean(), ing.held(), numbers, RUN_DATE, run, KEY, TRACKED, mode
     )
 
 
-def run_sync_sequence(spark: SparkSession, tables_dir: str, out_dir: str, mode: str = "safe") -> DataFrame:
-    """Runs (or resumes) the 31-extract sequence in ``out_dir``; the final state.
+def run_sync_sequence(spark: SparkSession, tables_dir: str, out_dir: str, mode: str = "safe",
+                      upto: int = LAST_EXTRACT) -> DataFrame:
+    """Runs (or resumes) the sequence in ``out_dir`` up to extract ``upto``; that state.
 
     Calling it again with the same ``out_dir`` after a stop continues after
     the last completed extract.
     """
-    return read_target(spark, _sequence(spark, tables_dir, mode, out_dir))
+    return read_target(spark, _sequence(spark, tables_dir, mode, out_dir, upto))
 
 
 def sync_all_extracts(spark: SparkSession, tables_dir: str) -> DataFrame:
