@@ -330,16 +330,49 @@ def reclaimable_files(spark: SparkSession, tables_dir: str, retain_days: int = R
     return M.reclaimable(_entries(spark, tables_dir, plan))
 
 
-# Reference SQL (DuckDB dialect) for the newest document per table, over the
-# input table ``metadata_documents``. Tests compare the job with it.
-NEWEST_DOCUMENTS_SQL = """WITH docs AS (
-    SELECT table_name, metadata_path,
+# Reference SQL (DuckDB dialect) over the input tables ``metadata_documents``,
+# ``manifest_lists``, ``manifest_entries`` and ``table_descriptions``. Tests
+# compare each job with its statement; keep both in step.
+
+# Newest parsable document per table, by last-updated-ms and then path.
+_NEWEST = """docs AS (
+    SELECT table_name, metadata_path, document,
            CAST(json_extract_string(document, '$."last-updated-ms"') AS BIGINT) AS updated_ms,
            CAST(json_extract_string(document, '$."current-snapshot-id"') AS BIGINT) AS snapshot_id
     FROM metadata_documents WHERE json_valid(document)),
-ranked AS (
-    SELECT *, row_number() OVER (PARTITION BY table_name ORDER BY updated_ms DESC, metadata_path DESC) AS rn
-    FROM docs)
+newest AS (
+    SELECT * FROM docs
+    QUALIFY row_number() OVER (PARTITION BY table_name ORDER BY updated_ms DESC, metadata_path DESC) = 1)"""
+
+NEWEST_DOCUMENTS_SQL = f"""WITH {_NEWEST}
 SELECT table_name, metadata_path, make_timestamp(updated_ms * 1000) AS last_updated,
        CASE WHEN snapshot_id = -1 THEN NULL ELSE snapshot_id END AS current_snapshot_id
-FROM ranked WHERE rn = 1"""
+FROM newest"""
+
+CURRENT_LIVE_FILES_SQL = f"""WITH {_NEWEST},
+current_lists AS (
+    SELECT n.table_name, json_extract_string(s.value, '$."manifest-list"') AS manifest_list
+    FROM newest n, json_each(n.document, '$.snapshots') s
+    WHERE CAST(json_extract_string(s.value, '$."snapshot-id"') AS BIGINT) = n.snapshot_id),
+lists AS (SELECT DISTINCT manifest_list_path, manifest_path, added_snapshot_id FROM manifest_lists),
+entries AS (
+    SELECT c.table_name, e.data_file AS f, coalesce(e.snapshot_id, l.added_snapshot_id) AS entry_snapshot_id
+    FROM current_lists c
+    JOIN lists l ON l.manifest_list_path = c.manifest_list
+    JOIN manifest_entries e ON e.manifest_path = l.manifest_path
+    WHERE e.status IN (0, 1))
+-- a file listed live by several manifests is one file; disagreeing fields take their greatest value
+SELECT table_name, f.file_path AS file_path, max(f.content) AS content, max(f.file_format) AS file_format,
+       max(f.partition.event_date) AS event_date, max(f.record_count) AS record_count,
+       max(f.file_size_in_bytes) AS file_size_in_bytes, max(entry_snapshot_id) AS added_snapshot_id
+FROM entries GROUP BY table_name, f.file_path"""
+
+SNAPSHOT_MANIFESTS_SQL = f"""WITH {_NEWEST},
+snaps AS (
+    SELECT n.table_name, CAST(json_extract_string(s.value, '$."snapshot-id"') AS BIGINT) AS snapshot_id,
+           json_extract_string(s.value, '$."manifest-list"') AS manifest_list
+    FROM newest n, json_each(n.document, '$.snapshots') s),
+lists AS (SELECT DISTINCT * FROM manifest_lists)
+SELECT s.table_name, s.snapshot_id, l.manifest_path, l.content, l.added_snapshot_id, l.sequence_number,
+       l.manifest_length
+FROM snaps s JOIN lists l ON l.manifest_list_path = s.manifest_list"""

@@ -142,8 +142,13 @@ def parsed_ok(doc: str = "doc"):
 
 
 def read_manifest_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every manifest named by every manifest list, in one scan."""
-    return spark.read.schema(MANIFEST_LISTS_SCHEMA).parquet(table_path(tables_dir, "manifest_lists"))
+    """Every manifest named by every manifest list, in one scan.
+
+    A manifest list names each manifest once; rows repeated for the same
+    (list, manifest) pair are copies and are collapsed so joins do not fan out.
+    """
+    rows = spark.read.schema(MANIFEST_LISTS_SCHEMA).parquet(table_path(tables_dir, "manifest_lists"))
+    return rows.dropDuplicates(["manifest_list_path", "manifest_path"])
 
 
 def read_manifest_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -152,5 +157,6 @@ def read_manifest_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def read_descriptions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Catalog ``DESCRIBE FORMATTED`` output rows."""
-    return spark.read.schema(DESCRIPTIONS_SCHEMA).parquet(table_path(tables_dir, "table_descriptions"))
+    """Catalog ``DESCRIBE FORMATTED`` output rows, one per (table, row number)."""
+    rows = spark.read.schema(DESCRIPTIONS_SCHEMA).parquet(table_path(tables_dir, "table_descriptions"))
+    return rows.dropDuplicates(["table_name", "row_no"])

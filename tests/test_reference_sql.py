@@ -22,6 +22,8 @@ CASES = [
     (P.extract_quality_profile, P.EXTRACT_PROFILE_SQL, PATIENT_TABLES),
     (P.demographics_per_extract, P.DEMOGRAPHICS_SQL, PATIENT_TABLES),
     (W.latest_documents, W.NEWEST_DOCUMENTS_SQL, ["metadata_documents"]),
+    (W.table_live_files, W.CURRENT_LIVE_FILES_SQL, ["metadata_documents", "manifest_lists", "manifest_entries"]),
+    (W.snapshot_manifests, W.SNAPSHOT_MANIFESTS_SQL, ["metadata_documents", "manifest_lists"]),
 ]
 
 
