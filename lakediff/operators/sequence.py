@@ -23,15 +23,13 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from lakediff.operators.diff import align, labelled
 from lakediff.operators.ingest import assert_unique_keys
 from lakediff.operators.merge import ACTION, STAMP, sync_snapshot
-from lakediff.session import path_exists, remove_own_folder
+from lakediff.session import list_files, path_exists, remove_own_folder, touch
 from lakediff.sources.patients import read_target
 
-PROGRESS_SCHEMA = StructType([StructField("extract_no", IntegerType()), StructField("path", StringType())])
 
 
 def stamp_for(run_date: str, batch_no: int) -> str:
@@ -40,17 +38,23 @@ def stamp_for(run_date: str, batch_no: int) -> str:
 
 
 def completed_states(spark: SparkSession, out_dir: str) -> dict[int, str]:
-    """Recorded ``extract_no -> state folder`` of a sequence run, empty when new."""
-    log = f"{out_dir}/_progress"
-    if not path_exists(spark, log):
-        return {}
-    return {r.extract_no: r.path for r in spark.read.schema(PROGRESS_SCHEMA).parquet(log).collect()}
+    """Recorded ``extract_no -> state folder`` of a sequence run, empty when new.
+
+    The progress log is a folder of empty marker files, one per completed
+    state, named like the state's folder (``NN-<id>``). A marker is created
+    only after its state was fully written, so a state folder without one is
+    an unfinished attempt and is ignored.
+    """
+    found = {}
+    for name in list_files(spark, f"{out_dir}/_progress"):
+        number, _, tag = name.partition("-")
+        if number.isdigit() and tag:
+            found[int(number)] = f"{out_dir}/state/{name}"
+    return found
 
 
 def _record(spark: SparkSession, out_dir: str, extract_no: int, path: str) -> None:
-    spark.createDataFrame([(extract_no, path)], PROGRESS_SCHEMA).coalesce(1).write.mode("append").parquet(
-        f"{out_dir}/_progress"
-    )
+    touch(spark, f"{out_dir}/_progress/{path.rsplit('/', 1)[1]}")
 
 
 def sync_sequence(
