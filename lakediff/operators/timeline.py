@@ -55,10 +55,18 @@ def sync_timeline(
     carrying the removed row. ``prev_stamp`` is the ``sat_end_dts`` the key had in
     the previous state (for ``U``, ``D`` and kept rows). ``delivered`` is true
     when the key was in the clean extract of that version.
+
+    ``held`` lists ``(extract_no, key)`` of held keys. When it is None,
+    ``clean`` instead carries a boolean ``held`` column and its held rows are
+    the carry markers, so one per-extract key table feeds both without being
+    computed twice.
     """
     vals = [F.col(c) for c in cols]
     extra = extra or []
     extra_struct = F.struct(*[F.col(c) for c in extra]) if extra else F.lit(None).cast("string")
+    def typed_null(c: str):
+        return F.lit(None).cast(seed_state.schema[c].dataType)
+
     base = seed_state.select(
         F.lit(0).alias(V),
         F.col(key),
@@ -68,30 +76,28 @@ def sync_timeline(
         F.lit(True).alias("_delivered"),
     )
 
-    def typed_null(c: str):
-        return F.lit(None).cast(seed_state.schema[c].dataType)
-
-    deliveries = clean.select(
+    if held is None:
+        marked = clean
+    else:
+        marked = clean.select(V, key, *cols, *extra, F.lit(False).alias("held")).unionByName(
+            held.select(
+                V, key, *[typed_null(c).alias(c) for c in cols],
+                *[F.lit(None).cast(clean.schema[c].dataType).alias(c) for c in extra], F.lit(True).alias("held"),
+            )
+        )
+    is_held = F.coalesce(F.col("held"), F.lit(False))
+    deliveries = marked.select(
         F.col(V).cast("int").alias(V),
         F.col(key),
-        F.struct(*vals).alias("_vals"),
+        F.when(~is_held, F.struct(*vals)).alias("_vals"),
         typed_null(action_col).alias("_seed_action"),
         typed_null(stamp_col).alias("_seed_stamp"),
-        F.lit(True).alias("_delivered"),
-        extra_struct.alias("_extra"),
+        (~is_held).alias("_delivered"),
+        F.when(~is_held, extra_struct).alias("_extra"),
     )
     extra_type = deliveries.schema["_extra"].dataType
     base = base.withColumn("_extra", F.lit(None).cast(extra_type))
-    carries = held.select(
-        F.col(V).cast("int").alias(V),
-        F.col(key),
-        F.lit(None).cast(deliveries.schema["_vals"].dataType).alias("_vals"),
-        typed_null(action_col).alias("_seed_action"),
-        typed_null(stamp_col).alias("_seed_stamp"),
-        F.lit(False).alias("_delivered"),
-        F.lit(None).cast(extra_type).alias("_extra"),
-    )
-    decisions = base.unionByName(deliveries).unionByName(carries).filter(F.col(V) <= last_version)
+    decisions = base.unionByName(deliveries).filter(F.col(V) <= last_version)
 
     by_key = Window.partitionBy(key).orderBy(V)
     upto = by_key.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -131,20 +137,32 @@ def sync_timeline(
         "_prev_stamp", F.when(F.col("_change").isNull() | (F.col("_change") == "U"), F.lag("_stamp").over(by_key))
     )
 
-    present = s.select(
-        V, key, *[F.col(f"_vals.{c}").alias(c) for c in cols],
-        F.col("_action").alias(action_col), F.col("_stamp").alias(stamp_col),
-        F.col("_change").alias("change"), F.col("_prev_stamp").alias("prev_stamp"),
-        (F.col("_delivered") & (F.col(V) > 0)).alias("delivered"),
-        *[F.col(f"_extra.{c}").alias(c) for c in extra],
+    # Present rows and deletions come out of the same pass: every state row
+    # yields itself, plus its deletion at the next version when it has no
+    # successor there, so the windows above run once.
+    def row(version, change, prev_stamp, delivered, extras):
+        return F.struct(
+            version.alias(V), *[F.col(f"_vals.{c}").alias(c) for c in cols],
+            F.col("_action").alias(action_col), F.col("_stamp").alias(stamp_col),
+            change.alias("change"), prev_stamp.alias("prev_stamp"), delivered.alias("delivered"),
+            *[e.alias(c) for c, e in zip(extra, extras)],
+        )
+
+    present = row(
+        F.col(V), F.col("_change"), F.col("_prev_stamp"), F.col("_delivered") & (F.col(V) > 0),
+        [F.col(f"_extra.{c}") for c in extra],
+    )
+    gone = row(
+        F.col(V) + 1, F.lit("D"), F.col("_stamp"), F.lit(False),
+        [F.lit(None).cast(extra_type[c].dataType) for c in extra],
     )
-    deletes = s.filter("_gone_next").select(
-        (F.col(V) + 1).alias(V), key, *[F.col(f"_vals.{c}").alias(c) for c in cols],
-        F.col("_action").alias(action_col), F.col("_stamp").alias(stamp_col),
-        F.lit("D").alias("change"), F.col("_stamp").alias("prev_stamp"), F.lit(False).alias("delivered"),
-        *[F.lit(None).cast(extra_type[c].dataType).alias(c) for c in extra],
+    rows = F.when(F.col("_gone_next"), F.array(present, gone)).otherwise(F.array(present))
+    out = s.select(key, F.explode(rows).alias("_r"))
+    return out.select(
+        F.col(f"_r.{V}").alias(V), key, *[F.col(f"_r.{c}").alias(c) for c in cols],
+        F.col(f"_r.{action_col}").alias(action_col), F.col(f"_r.{stamp_col}").alias(stamp_col),
+        "_r.change", "_r.prev_stamp", "_r.delivered", *[F.col(f"_r.{c}").alias(c) for c in extra],
     )
-    return present.unionByName(deletes)
 
 
 def states_of(timeline: DataFrame, key: str, cols: list[str]) -> DataFrame:

@@ -234,13 +234,8 @@ def sync_all_extracts_compat(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def timeline(spark: SparkSession, tables_dir: str, extra: list[str] | None = None) -> DataFrame:
     """Every state and change of the safe sequence, from one window pass."""
-    raw = read_extracts(spark, tables_dir)
-    keys = ingest.key_table(raw)
-    clean = keys.filter(~F.col("held"))
-    held = keys.filter(F.col("held")).select("extract_no", KEY)
-    return sync_timeline(
-        seed_state(spark, tables_dir), clean, held, KEY, TRACKED, LAST_EXTRACT, RUN_DATE, extra=extra
-    )
+    keys = ingest.key_table(read_extracts(spark, tables_dir))
+    return sync_timeline(seed_state(spark, tables_dir), keys, None, KEY, TRACKED, LAST_EXTRACT, RUN_DATE, extra=extra)
 
 
 def _history_table(spark: SparkSession, tables_dir: str) -> DataFrame:
