@@ -282,7 +282,8 @@ def sync_log(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count_if(ch == "D").alias("deleted"),
         F.count_if(ch.isNull() & F.col("delivered")).alias("unchanged"),
         F.count_if(ch.isNull() | (ch != "D")).alias("rows_after"),
-        F.count_distinct(F.when(ch.isin("U", "D"), F.col("prev_stamp"))).alias("_left"),
+        # wrapped in a struct so a NULL change date (its own partition) is counted too
+        F.count_distinct(F.when(ch.isin("U", "D"), F.struct("prev_stamp"))).alias("_left"),
     )
     held = ingest.held_keys(read_extracts(spark, tables_dir)).groupBy("extract_no").agg(F.count(F.lit(1)).alias("held"))
     grid = spark.range(1, LAST_EXTRACT + 1).select(F.col("id").cast("int").alias("extract_no"))

@@ -30,7 +30,7 @@ def test_change_log_replay_rebuilds_a_state(spark, tables):
     tables_dir, history = tables
     got = as_bag(P.resolve_change_log(spark, tables_dir, 20).collect())
     want = as_bag(history.filter(F.col("extract_no") == 20).drop("extract_no").collect())
-    assert got == want
+    assert got == want, [(n, got[n][-1], want[n][-1]) for n in want if got[n] != want[n]]
 
 
 def test_fold_resumes_after_a_stop(spark, tables):
@@ -43,3 +43,37 @@ def test_fold_resumes_after_a_stop(spark, tables):
     final = P.run_sync_sequence(spark, tables_dir, run)
     last = as_bag(history.filter(F.col("extract_no") == 31).drop("extract_no").collect())
     assert as_bag(final.collect()) == last
+
+
+def test_sync_log_matches_step_by_step_diffs(spark, tables):
+    """Brute force: label each extract against the fold's previous state, one extract at a time."""
+    from lakediff.operators import ingest
+    from lakediff.operators.diff import diff_snapshots
+    from lakediff.operators.sequence import completed_states
+    from lakediff.sources.patients import read_extracts
+
+    tables_dir, _ = tables
+    if not tables_dir.endswith("odd"):
+        pytest.skip("the brute force runs on the odd tables only")
+    run = new_run_dir(spark, "sync-log-test")
+    P.run_sync_sequence(spark, tables_dir, run)
+    states = completed_states(spark, run)
+    clean = P.ingest_extracts(spark, tables_dir).cache()
+    held = ingest.held_keys(read_extracts(spark, tables_dir)).cache()
+    want = {}
+    for n in range(1, 32):
+        prev = P.read_target(spark, states[n - 1])
+        b = clean.filter(F.col("extract_no") == n).select("patientid", "age", "gender", "ethnicity")
+        h = held.filter(F.col("extract_no") == n).select("patientid")
+        lab = diff_snapshots(prev, b, ["patientid"], ["age", "gender", "ethnicity"], held=h)
+        lab = lab.join(prev.select("patientid", "sat_end_dts"), "patientid", "left")
+        counts = {r["action"]: r["n"] for r in lab.groupBy("action").agg(F.count(F.lit(1)).alias("n")).collect()}
+        left = {r[0] for r in lab.filter(F.col("action").isin("U", "D")).select("sat_end_dts").distinct().collect()}
+        stamp = f"2024-{1 + (n >= 31):02d}-{(n + 1) if n < 31 else 1:02d}"
+        entered = {stamp} if counts.get("I", 0) + counts.get("U", 0) else set()
+        want[n] = (
+            counts.get("I", 0), counts.get("U", 0), counts.get("D", 0), counts.get(None, 0), h.count(),
+            P.read_target(spark, states[n]).count(), len(left | entered),
+        )
+    got = {r[0]: tuple(r[1:]) for r in P.sync_log(spark, tables_dir).collect()}
+    assert got == want, [(n, got[n][-1], want[n][-1]) for n in want if got[n] != want[n]]
