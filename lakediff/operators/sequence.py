@@ -21,7 +21,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakediff.operators.diff import align, labelled
@@ -103,6 +103,16 @@ def sync_sequence(
     return done[last]
 
 
+# Folder name Spark gives the partition of NULL values.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
+def _partition_in(values: list) -> Column:
+    """Rows whose partition value is in ``values``; a None entry selects the NULL partition."""
+    cond = F.col(STAMP).isin([v for v in values if v is not None])
+    return cond | F.col(STAMP).isNull() if None in values else cond
+
+
 def touched_partitions(labelled_changes: DataFrame, stamp: str) -> DataFrame:
     """Partition values rows leave (``U``/``D``: their old stamp) or enter (``I``/``U``)."""
     leave = labelled_changes.filter(F.col("action").isin("U", "D")).select(F.col(f"old_{STAMP}").alias(STAMP))
@@ -143,13 +153,14 @@ def sync_by_partition_rewrite(
         touched = [r[STAMP] for r in touched_partitions(lab, stamp).collect()]
         if not touched:
             continue
+        in_touched = _partition_in(touched)
         before = {
             r[STAMP]: r["n"]
-            for r in current.filter(F.col(STAMP).isin(touched)).groupBy(STAMP).agg(F.count(F.lit(1)).alias("n")).collect()
+            for r in current.filter(in_touched).groupBy(STAMP).agg(F.count(F.lit(1)).alias("n")).collect()
         }
         nxt = sync_snapshot(current, batch, [key], cols, stamp, "safe", held=keep)
         stage = f"{out_dir}/stage/{n:02d}"
-        nxt.filter(F.col(STAMP).isin(touched)).write.partitionBy(STAMP).parquet(stage)
+        nxt.filter(in_touched).write.partitionBy(STAMP).parquet(stage)
         staged = read_target(spark, stage)
         after = {r[STAMP]: r["n"] for r in staged.groupBy(STAMP).agg(F.count(F.lit(1)).alias("n")).collect()}
         (
@@ -160,7 +171,7 @@ def sync_by_partition_rewrite(
         )
         for p in touched:
             if after.get(p, 0) == 0:
-                remove_own_folder(spark, f"{table}/{STAMP}={p}")
+                remove_own_folder(spark, f"{table}/{STAMP}={NULL_PARTITION if p is None else p}")
         rows = [(n, p, int(before.get(p, 0)), int(after.get(p, 0))) for p in touched]
         spark.createDataFrame(rows, "extract_no int, sat_end_dts string, rows_before bigint, rows_after bigint").coalesce(
             1

@@ -77,3 +77,22 @@ def test_sync_log_matches_step_by_step_diffs(spark, tables):
         )
     got = {r[0]: tuple(r[1:]) for r in P.sync_log(spark, tables_dir).collect()}
     assert got == want, [(n, got[n][-1], want[n][-1]) for n in want if got[n] != want[n]]
+
+
+def test_partition_rewrite_reports_partitions_and_ends_at_the_final_state(spark, tables):
+    from lakediff.operators.sequence import sync_by_partition_rewrite
+
+    tables_dir, history = tables
+    run = new_run_dir(spark, "rewrite-test")
+    ing = P.ingest_to(spark, tables_dir, run)
+    table, report = sync_by_partition_rewrite(
+        spark, P.seed_state(spark, tables_dir), ing.clean(), ing.held(), P.EXTRACTS, P.RUN_DATE, run,
+        "patientid", P.TRACKED,
+    )
+    last = as_bag(history.filter(F.col("extract_no") == 31).drop("extract_no").collect())
+    assert as_bag(P.read_target(spark, table).collect()) == last
+    sizes = {(r[0], r[1]): r[2] for r in history.groupBy("extract_no", "sat_end_dts").count().collect()}
+    rows = report.collect()
+    assert rows
+    for n, part, before, after in rows:
+        assert (before, after) == (sizes.get((n - 1, part), 0), sizes.get((n, part), 0)), (n, part)
