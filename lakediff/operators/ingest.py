@@ -76,14 +76,19 @@ def held_keys(extracts: DataFrame) -> DataFrame:
     return extract_key_status(extracts).filter(F.col("held")).select(*EXTRACT_KEYS)
 
 
-def quarantined_rows(extracts: DataFrame) -> DataFrame:
+def quarantined_rows(extracts: DataFrame, held: DataFrame | None = None) -> DataFrame:
     """Every rejected input row, unchanged, with a ``reason``.
 
     ``null_key`` for a NULL key; ``conflicting_key`` for every row of a held key.
-    Repeated input rows are kept as often as they occur.
+    Repeated input rows are kept as often as they occur. ``held`` is the
+    ``(extract_no, patientid)`` list of held keys when it was already written
+    (the key table's ``held`` rows), so the extracts are not aggregated again;
+    without it the list is computed here.
     """
+    if held is None:
+        held = held_keys(extracts)
     null_rows = extracts.filter(F.col(KEY).isNull()).withColumn("reason", F.lit("null_key"))
-    conflict_rows = extracts.join(held_keys(extracts), EXTRACT_KEYS, "left_semi").withColumn(
+    conflict_rows = extracts.join(held.select(*EXTRACT_KEYS), EXTRACT_KEYS, "left_semi").withColumn(
         "reason", F.lit("conflicting_key")
     )
     return null_rows.unionByName(conflict_rows)

@@ -95,7 +95,7 @@ def ingest_extracts(spark: SparkSession, tables_dir: str) -> DataFrame:
     NULL keys are written to the quarantine table beside them."""
     run = new_run_dir(spark, "ingest")
     ing = ingest_to(spark, tables_dir, run)
-    ingest.quarantined_rows(read_extracts(spark, tables_dir)).write.parquet(f"{run}/quarantine")
+    ingest.quarantined_rows(read_extracts(spark, tables_dir), ing.held()).write.parquet(f"{run}/quarantine")
     return ing.clean()
 
 

@@ -106,6 +106,10 @@ def test_ingest_collapses_repeats_and_holds_conflicts(spark):
     assert clean == [(1, 10, 30, 1, 1), (1, 11, None, 1, 1), (2, 12, 41, 1, 1)]
     reasons = sorted((r.reason, r.patientid or 0) for r in ingest.quarantined_rows(raw).collect())
     assert reasons == [("conflicting_key", 12), ("conflicting_key", 12), ("null_key", 0)]
+    # the held rows of the written key table give the same quarantine
+    written = ingest.key_table(raw).filter("held")
+    again = sorted((r.reason, r.patientid or 0) for r in ingest.quarantined_rows(raw, written).collect())
+    assert again == reasons
 
 
 def _fold(spark, seed, extracts, held, last):
