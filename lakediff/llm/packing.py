@@ -31,6 +31,9 @@ _NOT_PLAIN = re.compile("[^\\x00-\\u012f\\u0131-\\u017f]|<\\|")
 _SPACE, _LETTER, _NUMBER, _OTHER = range(4)
 _KINDS = np.array([_SPACE if i in (*range(9, 14), 0x20, 0x85, 0xA0) else {"L": _LETTER, "N": _NUMBER}.get(unicodedata.category(chr(i))[0], _OTHER)
                    for i in range(_PLAIN_END)], np.uint8)
+#: The letter that the vocabulary has for each byte: its own, or one past the others.
+_PRINTED = {*range(33, 127), *range(161, 173), *range(174, 256)}
+_LETTERS = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _PRINTED)}
 #: Endings that the tokenizer takes together with the apostrophe before them.
 _ENDINGS = ("s", "t", "re", "ve", "m", "ll", "d")
 
@@ -74,11 +77,11 @@ class WordTokenizer:
         def new(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             ids: list[int] = []
             length = np.zeros(len(words), np.int64)
-            for k in range(0, len(words), 4096):
-                batch = [joined[a:b] for a, b in zip(first[words[k:k + 4096]].tolist(), last[words[k:k + 4096]].tolist())]
-                for i, x in enumerate(self._library.encode_batch_fast(batch, add_special_tokens=False), k):
-                    length[i] = len(x.ids)
-                    ids += x.ids
+            merge = self._library.model.tokenize
+            for i, (a, b) in enumerate(zip(first[words].tolist(), last[words].tolist())):
+                found = merge(joined[a:b].encode().decode("latin-1").translate(_LETTERS))
+                length[i] = len(found)
+                ids += [x.id for x in found]
             return np.array(ids, np.int32), length
 
         ids, count = self._cache.encode(mixed(SpanHashes(codes).of(first, last)), new)
