@@ -4,8 +4,8 @@ Two lines are one edit apart when one character is replaced, added or left out.
 Leaving out each character in turn gives a line's deletion neighbourhood; lines
 one edit apart share a member of it, so hashes of the members turn the search
 into an equality join. To keep the neighbourhoods few, lines first leave out a
-whole third at a time: only lines that agree in the rest with another line have
-the characters of that third left out one by one. Everything is built from
+whole half at a time: only lines that agree in the other half with another line
+have the characters of that half left out one by one. Everything is built from
 Spark's own functions.
 """
 
@@ -14,8 +14,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakediff.session import new_run_dir
+
 _LOWEST = -(1 << 63)
-_PARTS = 3
+_PARTS = 2
 
 
 def _bare(line: Column) -> Column:
@@ -28,20 +30,20 @@ def _mark(line_no: Column, line: Column) -> Column:
 
 
 def _bounds(slot: int) -> tuple[str, str, str]:
-    """SQL for the length that counts, and where the left-out third begins and ends.
+    """SQL for the length that counts, and where the left-out half begins and ends.
     Slots from ``_PARTS`` on see the line as the longer one of two."""
     length = "n" if slot < _PARTS else "(n - 1)"
     part = slot % _PARTS
     return length, f"cast(floor({length} * {part} / {_PARTS}) as int)", f"cast(floor({length} * {part + 1} / {_PARTS}) as int)"
 
 
-def _outer_hashes() -> Column:
-    """For each slot, the hash of a line without that third."""
+def _outer_hashes() -> list[Column]:
+    """For each slot, the hash of a line without that half."""
     found = []
     for slot in range(2 * _PARTS):
         length, first, last = _bounds(slot)
-        found.append(F.expr(f"xxhash64({length}, {slot % _PARTS}, left(line, {first}), right(line, {length} - {last}))"))
-    return F.array(*found)
+        found.append(F.expr(f"xxhash64({length}, {slot % _PARTS}, left(line, {first}), substring(line, {last} + {1 if slot < _PARTS else 2}))"))
+    return found
 
 
 def _inner_hashes() -> Column:
@@ -66,19 +68,30 @@ def repeated_lines(docs: DataFrame, near_chars: int = 20) -> DataFrame:
     Returns ``id`` and ``mark`` (of the line in its text). Blank lines never count
     as repeated; lines under ``near_chars`` characters only if they are the same.
     """
-    lines = docs.select("id", F.posexplode(F.split("text", "\n")).alias("line_no", "line")).withColumn("line", _bare(F.col("line"))).where("line != ''")
-    place = F.struct("id", "line_no")
-    known = lines.select("id", "line_no", F.xxhash64("line").alias("hash"), F.xxhash64(F.lit(1), "line").alias("check"))
-    first = known.groupBy("hash", "check").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
-    same = known.join(first, ["hash", "check"]).where(place > F.col("first")).select("id", "line_no", F.xxhash64("line_no", "hash").alias("mark"))
+    folder = new_run_dir(docs.sparkSession, "repeated-lines")
 
-    keyed = lines.withColumn("n", F.length("line")).where(F.col("n") >= near_chars).select("id", "line_no", F.xxhash64("line").alias("line_hash"), F.posexplode(_outer_hashes()).alias("slot", "outer"))
-    shared = keyed.groupBy("outer").agg(F.min("line_hash").alias("a"), F.max("line_hash").alias("b")).where("a != b").select("outer")
-    slots = keyed.join(shared, "outer").groupBy("id").agg(F.collect_set(F.struct("line_no", "slot")).alias("slots"))
+    def kept(rows: DataFrame, name: str) -> DataFrame:
+        """``rows``, written once for all that use them."""
+        rows.write.parquet(f"{folder}/{name}")
+        return docs.sparkSession.read.schema(rows.schema).parquet(f"{folder}/{name}")
+
+    lines = docs.select("id", F.posexplode(F.split("text", "\n")).alias("line_no", "line")).withColumn("line", _bare(F.col("line"))).where("line != ''").withColumn("n", F.length("line"))
+    place = F.struct("id", "line_no")
+    # Slot -1 has the whole line, for equal ones; the others are for lines one edit apart.
+    whole = F.xxhash64(F.lit(-2), "line")
+    keys = F.when(F.col("n") >= near_chars, F.array(whole, *_outer_hashes())).otherwise(F.array(whole))
+    keyed = lines.select("id", "line_no", F.xxhash64("line").alias("line_hash"), F.posexplode(keys).alias("slot", "outer")).withColumn("slot", F.col("slot") - 1)
+    shared = keyed.groupBy("outer").agg(F.min("line_hash").alias("a"), F.max("line_hash").alias("b"), F.min("id").alias("first_id"), F.max("slot").alias("s"), F.count("*").alias("n"))
+    hits = kept(keyed.join(shared.where("a != b or s = -1 and n > 1").select("outer", "first_id"), "outer"), "hits")
+    equal = hits.where("slot = -1")
+    own = Window.partitionBy("outer", "id")  # repeats inside the first document that has the line
+    inner = equal.where("id = first_id").withColumn("first_no", F.min("line_no").over(own)).where("line_no > first_no").drop("first_no")
+    same = equal.where("id > first_id").union(inner).select("id", "line_no", F.xxhash64("line_no", "line_hash").alias("mark"))
+    slots = hits.where("slot >= 0").groupBy("id").agg(F.collect_set(F.struct("line_no", "slot")).alias("slots"))
 
     near = docs.join(slots, "id").select("id", F.split("text", "\n").alias("lines"), F.explode("slots").alias("s"))
     near = near.select("id", "s.*", _bare(F.element_at("lines", F.col("s.line_no") + 1)).alias("line")).join(same.select("id", "line_no"), ["id", "line_no"], "left_anti")
-    near = near.withColumn("n", F.length("line"))
+    near = kept(near, "near").withColumn("n", F.length("line"))
     members = near.select("id", "line_no", F.explode(_inner_hashes()).alias("m")).select("id", "line_no", "m.*").distinct()
     group = Window.partitionBy("hash")  # different lines that differ in one character: few
     earliest = lambda side: F.min(F.when(F.col("side") == side, place)).over(group)
