@@ -28,9 +28,9 @@ def text_size(docs: DataFrame) -> int:
     return docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
 
 
-def in_chunks(docs: DataFrame, size: int, *more: Column) -> DataFrame:
-    """``docs`` as (chunk, doc_id, text, *more), in chunks of about ``CHUNK_BYTES``."""
-    n = max(1, math.ceil(size / CHUNK_BYTES))
+def in_chunks(docs: DataFrame, size: int, *more: Column, parts: int = 1) -> DataFrame:
+    """``docs`` as (chunk, doc_id, text, *more), in chunks of about ``CHUNK_BYTES / parts``."""
+    n = max(1, math.ceil(size * parts / CHUNK_BYTES))
     return docs.select(F.pmod(F.xxhash64("doc_id"), F.lit(n)).cast("int").alias("chunk"), "doc_id", F.coalesce("text", F.lit("")).alias("text"), *more)
 
 

@@ -99,8 +99,8 @@ def drop_repeats(docs: DataFrame, length: int = 50, trigger: int = 16) -> DataFr
     the same id don't count against each other.
     """
     size = exchange.text_size(docs)
-    buckets, width = max(1, math.ceil(size / exchange.BUCKET_BYTES)), exchange.key_bytes(size)
-    chunks = exchange.in_chunks(docs, size, F.coalesce("doc_id", F.lit(_LOWEST)).alias("place"))
+    buckets, width = max(1, math.ceil(size * 4 / exchange.BUCKET_BYTES)), exchange.key_bytes(size)  # phrases need more room than keys
+    chunks = exchange.in_chunks(docs, size, F.coalesce("doc_id", F.lit(_LOWEST)).alias("place"), parts=2)
 
     def ask(table: pa.Table) -> pa.Table:
         place, data, offsets = _sorted_docs(table)
