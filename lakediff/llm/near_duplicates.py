@@ -2,7 +2,8 @@
 
 Two sets with a Jaccard similarity of at least ``s`` share one of their rarest
 shingles (the first ``1 - s`` of a set and one more, in an order that is the same
-for all). For each such shingle the smallest set that has it is the leader of
+for all). Most documents have enough shingles of their own there and are done as
+soon as shingles are counted. For each remaining such shingle the smallest set that has it is the leader of
 the others, and every pair that could be alike meets in the group of a leader.
 A group is searched by T-occurrence: from a set's inverted lists, the short ones
 are merged and counted, the long ones are only probed for what could still reach
@@ -13,19 +14,15 @@ so large groups of copies take one pass. Links are joined to components.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakediff.llm import exchange
 from lakediff.llm.spans import mixed, shingle_sets, slabs, text_bytes
 from lakediff.session import new_run_dir
 
-_COUNTERS = 1 << 20
-_SLICES = 16
-
 
 def needed_overlap(a, b, percent: int):
     """Least number of common elements of sets of ``a`` and ``b`` elements with
@@ -33,11 +30,11 @@ def needed_overlap(a, b, percent: int):
     return -(-percent * (a + b) // (100 + percent))
 
 
-def _sets(batches: Iterator[pa.RecordBatch], column: int, size: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-    for batch in batches:
-        data, offsets = text_bytes(batch.column(column))
-        for a, b in slabs(offsets):
-            yield batch.slice(a, b - a), *shingle_sets(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a], size)
+def _sets(texts: pa.ChunkedArray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The shingle sets of texts, one after the other, and where each begins."""
+    data, offsets = text_bytes(texts)
+    found = [shingle_sets(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a], size) for a, b in slabs(offsets)]
+    return np.concatenate([x for x, _ in found]), np.concatenate([[0], np.cumsum(np.concatenate([np.diff(at) for _, at in found]))])
 
 
 def _name_of_set(found: np.ndarray, at: np.ndarray) -> np.ndarray:
@@ -46,28 +43,6 @@ def _name_of_set(found: np.ndarray, at: np.ndarray) -> np.ndarray:
     return mixed(total[at[1:]] - total[at[:-1]] + np.diff(at).astype(np.uint64)).view(np.int64)
 
 
-def _frequency_levels(docs: DataFrame, size: int) -> np.ndarray:
-    """How common shingles are, as a power of two above the average, by the first 20
-    bits of their hash: a table of fixed size, whatever the corpus."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(_COUNTERS, np.int64)
-        for _, found, _ in _sets(batches, 0, size):
-            total += np.bincount((found >> np.uint64(44)).astype(np.int64), minlength=_COUNTERS)
-        parts = total.reshape(_SLICES, -1)
-        yield pa.RecordBatch.from_arrays([pa.array(range(_SLICES), pa.int32()), pa.array([x.astype("<i8").tobytes() for x in parts], pa.binary())], ["part", "counts"])
-
-    def add(table: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(x, "<i8") for x in table["counts"].to_pylist())
-        return pa.table({"part": table["part"][:1], "counts": pa.array([total.tobytes()], pa.binary())})
-
-    rows = docs.select("text").mapInArrow(count, "part int, counts binary").groupBy("part").applyInArrow(add, "part int, counts binary").collect()
-    if not rows:
-        return np.zeros(_COUNTERS, np.uint8)
-    total = np.concatenate([np.frombuffer(r.counts, "<i8") for r in sorted(rows, key=lambda r: r.part)])
-    return np.log2(np.maximum(total / max(total.mean(), 1), 1)).astype(np.uint8)
-
-
 class SetIndex:
     """Sets of hashes with inverted lists for search by overlap."""
 
@@ -180,41 +155,50 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 80,
     spark = docs.sparkSession
     folder = new_run_dir(spark, "near-duplicates")
     docs = docs.select("doc_id", "text").where("doc_id is not null")
-    levels = spark.sparkContext.broadcast(_frequency_levels(docs, shingle))
-
-    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, found, at in _sets(batches, 1, shingle):
-            n = np.diff(at)
-            text = np.repeat(np.arange(len(n)), n)
-            level = levels.value[(found >> np.uint64(44)).astype(np.int64)]
-            order = np.lexsort((found, level, text))
-            prefix = np.where(n > 0, n - -(-percent * n // 100) + 1, 0)
-            keep = np.arange(len(found)) - np.repeat(at[:-1], n) < np.repeat(prefix, n)
-            rare = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(prefix)]), pa.int32()), pa.array(found[order][keep].view(np.int64)))
-            yield pa.RecordBatch.from_arrays([part.column(0), pa.array(n, pa.int64()), pa.array(_name_of_set(found, at)), rare], ["doc_id", "n", "name", "rare"])
-
-    docs.mapInArrow(sign, "doc_id long, n long, name long, rare array<long>").write.parquet(f"{folder}/signed")
-    signed = spark.read.schema("doc_id long, n long, name long, rare array<long>").parquet(f"{folder}/signed")
+    size = exchange.text_size(docs)
+    buckets, width = max(1, math.ceil(size / exchange.BUCKET_BYTES)), exchange.key_bytes(size)
+    chunks = exchange.in_chunks(docs, size).groupBy("chunk")
+
+    def ask(table: pa.Table) -> pa.Table:
+        keys, counts = np.unique(_sets(table["text"], shingle)[0], return_counts=True)
+        return exchange.sent(table["chunk"][0].as_py(), keys, counts, buckets, width)
+
+    def sign(table: pa.Table, found: pa.Table) -> pa.Table:
+        if not table.num_rows:
+            return pa.table({"doc_id": pa.array([], pa.int64()), "n": pa.array([], pa.int64()), "name": pa.array([], pa.int64()), "rare": pa.array([], pa.list_(pa.int64())), "shingles": pa.array([], pa.binary())})
+        sets, at = _sets(table["text"], shingle)
+        n = np.diff(at)
+        keys, place = np.unique(sets, return_inverse=True)
+        documents = np.frombuffer(b"".join(exchange.answers(found)), np.uint8)[place]
+        order = np.lexsort((sets, documents, np.repeat(np.arange(len(n)), n)))
+        prefix = np.where(n > 0, n - -(-percent * n // 100) + 1, 0)
+        shared = (np.arange(len(sets)) - np.repeat(at[:-1], n) < np.repeat(prefix, n)) & (documents[order] > 1)
+        edges = np.concatenate([[0], np.cumsum(shared)])[at]
+        rare = pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(sets[order][shared].view(np.int64)))
+        names = _name_of_set(sets, at)
+        first = np.zeros(len(n), bool)
+        first[np.unique(names, return_index=True)[1]] = True
+        whole = [sets[a:b].astype("<u8").tobytes() if keep else None for a, b, keep in zip(at, at[1:], first & (np.diff(edges) > 0))]
+        return pa.table({"doc_id": table["doc_id"], "n": n, "name": names, "rare": rare, "shingles": pa.array(whole, pa.binary())})
+
+    kind = "doc_id long, n long, name long, rare array<long>, shingles binary"
+    known = exchange.summed(chunks.applyInArrow(ask, exchange.ASKED), lambda total: np.minimum(total, 255).astype(np.uint8))
+    chunks.cogroup(known.groupBy("chunk")).applyInArrow(sign, kind).write.parquet(f"{folder}/signed")
+    signed = spark.read.schema(kind).parquet(f"{folder}/signed")
     rare = signed.select("name", F.explode("rare").alias("token"))
     leaders = rare.groupBy("token").agg(F.min("name").alias("leader"), F.max("name").alias("last")).where("leader != last").drop("last")
     rare.join(leaders, "token").select("leader", "name").distinct().write.parquet(f"{folder}/members")
     members = spark.read.schema("leader long, name long").parquet(f"{folder}/members")
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, found, at in _sets(batches, 0, shingle):
-            yield pa.RecordBatch.from_arrays([pa.array(_name_of_set(found, at)), pa.array(np.diff(at), pa.int64()), pa.array([found[a:b].astype("<u8").tobytes() for a, b in zip(at, at[1:])], pa.binary())], ["name", "n", "shingles"])
-
-    sources = signed.where("n > 0").groupBy("name").agg(F.min("doc_id").alias("doc_id")).join(members.select("name").distinct(), "name", "left_semi").select("doc_id").distinct()
-    docs.join(sources, "doc_id", "left_semi").select("text").mapInArrow(read, "name long, n long, shingles binary").dropDuplicates(["name"]).write.parquet(f"{folder}/sets")
-    sets = spark.read.schema("name long, n long, shingles binary").parquet(f"{folder}/sets")
+    sets = signed.where("shingles is not null").select("name", "shingles").dropDuplicates(["name"])
 
-    sizes = members.join(sets.select("name", "n"), "name").groupBy("leader").agg(F.ceil(F.sum("n") / block_shingles).cast("int").alias("blocks"))
+    sizes = members.join(signed.where("shingles is not null").select("name", "n").distinct(), "name").groupBy("leader").agg(F.ceil(F.sum("n") / block_shingles).cast("int").alias("blocks"))
     placed = members.join(sizes, "leader").withColumn("own", F.pmod(F.xxhash64("name"), F.col("blocks")).cast("int"))
     every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     one = placed.where("name != leader").select("leader", "name", "blocks", F.col("own").alias("block"))
     lead = placed.where("name = leader").select("leader", "name", "blocks", every.alias("block"))
     kind = "leader long, a long, b long"
-    search = lambda rows: rows.join(sets.select("name", "shingles"), "name").groupBy("leader", "block").applyInArrow(_search(percent), kind)
+    search = lambda rows: rows.join(sets, "name").groupBy("leader", "block").applyInArrow(_search(percent), kind)
     search(one.union(lead).withColumn("asks", F.lit(True))).write.parquet(f"{folder}/links")
     links = spark.read.schema(kind).parquet(f"{folder}/links")
     left = links.where("b is null").select("leader", F.col("a").alias("name")).distinct()
