@@ -92,7 +92,7 @@ def repeated_lines(docs: DataFrame, near_chars: int = 20) -> DataFrame:
     near = docs.join(slots, "id").select("id", F.split("text", "\n").alias("lines"), F.explode("slots").alias("s"))
     near = near.select("id", "s.*", _bare(F.element_at("lines", F.col("s.line_no") + 1)).alias("line")).join(same.select("id", "line_no"), ["id", "line_no"], "left_anti")
     near = kept(near, "near").withColumn("n", F.length("line"))
-    members = near.select("id", "line_no", F.explode(_inner_hashes()).alias("m")).select("id", "line_no", "m.*").distinct()
+    members = near.select("id", "line_no", F.explode(_inner_hashes()).alias("m")).select("id", "line_no", "m.*")
     group = Window.partitionBy("hash")  # different lines that differ in one character: few
     earliest = lambda side: F.min(F.when(F.col("side") == side, place)).over(group)
     other = F.when(F.col("side") == 0, earliest(0)).when(F.col("side") == 1, earliest(2)).otherwise(earliest(1))
