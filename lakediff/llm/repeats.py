@@ -70,7 +70,8 @@ class Parse:
             start, end = edge[:-1], edge[1:]
             keep = inside[start]
             start, end = start[keep], end[keep]
-            found.append((start + base, end + base, runs[place[start].astype(np.int64)], mixed(sums.of(start, end - 1 + length)), np.searchsorted(offsets, start + base, "right") - 1))
+            # Triggers are small hashes; mixed once more, they spread over all buckets.
+            found.append((start + base, end + base, mixed(runs[place[start].astype(np.int64)] + np.uint64(1)), mixed(sums.of(start, end - 1 + length)), np.searchsorted(offsets, start + base, "right") - 1))
         return cls(*(np.concatenate(x) for x in zip(*found)))
 
 
