@@ -82,7 +82,7 @@ def header(parsed: DataFrame) -> DataFrame:
         current_snapshot_id().alias("current_snapshot_id"),
         millis_ts(F.col("doc.`last-updated-ms`")).alias("last_updated"),
         F.col("doc.location").alias("location"),
-        F.coalesce(F.size(F.col("doc.snapshots")), F.lit(0)).cast("int").alias("snapshot_count"),
+        F.when(F.col("doc.snapshots").isNull(), 0).otherwise(F.size(F.col("doc.snapshots"))).cast("int").alias("snapshot_count"),
         *[F.try_element_at(props, F.lit(k)).alias(name) for k, name in HEADER_PROPERTIES],
     )
 
@@ -230,7 +230,7 @@ def table_history(latest: DataFrame) -> DataFrame:
     d = with_ancestor_ids(latest)
     log = d.select("table_name", "doc", "_ancestors", F.explode(F.col("doc.`snapshot-log`")).alias("l"))
     sid = F.col("l.`snapshot-id`")
-    parent = F.element_at(F.filter(F.col("doc.snapshots"), lambda s: s["snapshot-id"] == sid), 1)["parent-snapshot-id"]
+    parent = F.get(F.filter(F.col("doc.snapshots"), lambda s: s["snapshot-id"] == sid), F.lit(0))["parent-snapshot-id"]
     return log.select(
         "table_name",
         millis_ts(F.col("l.`timestamp-ms`")).alias("made_current_at"),
@@ -246,7 +246,7 @@ def snapshot_as_of(latest: DataFrame, instant: str) -> DataFrame:
     The greatest ``timestamp-ms`` not after the instant wins; equal times go to
     the element later in the log. Evaluated inside each document row.
     """
-    t_ms = F.unix_millis(F.to_timestamp(F.lit(instant)))
+    t_ms = F.unix_millis(F.to_timestamp(F.lit(f"{instant}+00:00")))
     log = latest.select(
         "table_name", t_ms.alias("_t"), F.posexplode(F.col("doc.`snapshot-log`")).alias("pos", "l")
     )

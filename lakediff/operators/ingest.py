@@ -30,34 +30,39 @@ def _value_range(df: DataFrame, group: list[str], values: list[str]) -> DataFram
     return df.groupBy(*group).agg(F.min(record).alias("_lo"), F.max(record).alias("_hi"))
 
 
-def extract_key_status(extracts: DataFrame) -> DataFrame:
-    """``(extract_no, patientid, _lo, _hi, site_code, held)`` for every non-NULL key delivered.
+def extract_key_status(extracts: DataFrame, with_site: bool = False) -> DataFrame:
+    """``(extract_no, patientid, age, gender, ethnicity, held)`` for every non-NULL key delivered.
 
-    ``site_code`` is the smallest site among the key's rows in that extract.
+    A key is held when any attribute has two values, or a value beside NULL, in one
+    extract. Numbers alone are compared, so Spark hashes instead of sorting; the
+    smallest ``site_code`` of the key's rows is added only ``with_site``.
     """
-    record = F.struct(*[F.col(c) for c in TRACKED])
+    site = [F.min("site_code").alias("site_code")] if with_site else []
     ranges = (
         extracts.filter(F.col(KEY).isNotNull())
         .groupBy(*EXTRACT_KEYS)
-        .agg(F.min(record).alias("_lo"), F.max(record).alias("_hi"), F.min("site_code").alias("site_code"))
+        .agg(
+            F.count(F.lit(1)).alias("_rows"),
+            *[f(c).alias(f"_{name}_{c}") for c in TRACKED for name, f in (("min", F.min), ("max", F.max), ("count", F.count))],
+            *site,
+        )
     )
-    return ranges.withColumn("held", ~F.col("_lo").eqNullSafe(F.col("_hi")))
+    differs = [
+        (F.col(f"_count_{c}") > 0) & ((F.col(f"_min_{c}") != F.col(f"_max_{c}")) | (F.col(f"_count_{c}") < F.col("_rows")))
+        for c in TRACKED
+    ]
+    held = F.coalesce(reduce(lambda a, b: a | b, differs), F.lit(False)).alias("held")
+    return ranges.select(*EXTRACT_KEYS, *[F.col(f"_min_{c}").alias(c) for c in TRACKED], *(["site_code"] if with_site else []), held)
 
 
-def key_table(extracts: DataFrame) -> DataFrame:
-    """Flat ``(extract_no, patientid, age, gender, ethnicity, site_code, held)``.
+def key_table(extracts: DataFrame, with_site: bool = False) -> DataFrame:
+    """Flat ``(extract_no, patientid, age, gender, ethnicity, held)``, and ``site_code`` if asked for.
 
     The one aggregate the ingest writes: clean rows are ``held = false`` (their
     values as delivered), held keys are ``held = true`` (values NULL).
     """
-    status = extract_key_status(extracts)
-    return status.select(
-        "extract_no",
-        KEY,
-        *[F.when(~F.col("held"), F.col(f"_lo.{c}")).alias(c) for c in TRACKED],
-        "site_code",
-        "held",
-    )
+    status = extract_key_status(extracts, with_site)
+    return status.withColumns({c: F.when(~F.col("held"), F.col(c)) for c in TRACKED})
 
 
 def clean_extracts(extracts: DataFrame) -> DataFrame:
@@ -65,10 +70,7 @@ def clean_extracts(extracts: DataFrame) -> DataFrame:
 
     Repeats and re-deliveries collapse; sentinel values are kept as delivered.
     """
-    status = extract_key_status(extracts)
-    return status.filter(~F.col("held")).select(
-        "extract_no", KEY, *[F.col(f"_lo.{c}").alias(c) for c in TRACKED]
-    )
+    return extract_key_status(extracts).filter(~F.col("held")).select("extract_no", KEY, *TRACKED)
 
 
 def held_keys(extracts: DataFrame) -> DataFrame:

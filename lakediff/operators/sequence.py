@@ -41,20 +41,34 @@ def completed_states(spark: SparkSession, out_dir: str) -> dict[int, str]:
     """Recorded ``extract_no -> state folder`` of a sequence run, empty when new.
 
     The progress log is a folder of empty marker files, one per completed
-    state, named like the state's folder (``NN-<id>``). A marker is created
+    state, named like the state's folder (``NN-<turn>-<id>``). A marker is created
     only after its state was fully written, so a state folder without one is
-    an unfinished attempt and is ignored.
+    an unfinished attempt and is ignored. A marker ``reopened-<turn>-NN`` makes
+    states from ``NN`` on that were written in earlier turns void.
     """
+    names = [name.split("-") for name in list_files(spark, f"{out_dir}/_progress")]
+    reopened = [(int(turn), int(n)) for kind, turn, n in (x for x in names if len(x) == 3) if kind == "reopened"]
     found = {}
-    for name in list_files(spark, f"{out_dir}/_progress"):
-        number, _, tag = name.partition("-")
-        if number.isdigit() and tag:
-            found[int(number)] = f"{out_dir}/state/{name}"
+    for number, turn, tag in (x for x in names if len(x) == 3 and x[0].isdigit()):
+        if all(int(turn) >= t or int(number) < n for t, n in reopened):
+            found[int(number)] = f"{out_dir}/state/{number}-{turn}-{tag}"
     return found
 
 
-def _record(spark: SparkSession, out_dir: str, extract_no: int, path: str) -> None:
-    touch(spark, f"{out_dir}/_progress/{path.rsplit('/', 1)[1]}")
+def _turn(spark: SparkSession, out_dir: str) -> int:
+    return max([0, *(int(x.split("-")[1]) for x in list_files(spark, f"{out_dir}/_progress") if x.startswith("reopened-"))])
+
+
+def reopen(spark: SparkSession, out_dir: str, extract_no: int) -> None:
+    """Has the next run apply ``extract_no`` and all later extracts again, from the state before."""
+    touch(spark, f"{out_dir}/_progress/reopened-{_turn(spark, out_dir) + 1}-{extract_no:02d}")
+
+
+def _write_state(spark: SparkSession, out_dir: str, extract_no: int, state: DataFrame, turn: int) -> str:
+    name = f"{extract_no:02d}-{turn}-{uuid.uuid4().hex[:8]}"
+    state.hint("rebalance", STAMP).write.partitionBy(STAMP).parquet(f"{out_dir}/state/{name}")
+    touch(spark, f"{out_dir}/_progress/{name}")
+    return f"{out_dir}/state/{name}"
 
 
 def sync_sequence(
@@ -81,11 +95,9 @@ def sync_sequence(
     if validate and not done:
         assert_unique_keys(seed_state, [key], "seed state")
         assert_unique_keys(clean, ["extract_no", key], "extract")
+    turn = _turn(spark, out_dir)
     if 0 not in done:
-        path = f"{out_dir}/state/00-{uuid.uuid4().hex[:8]}"
-        seed_state.select(key, *cols, ACTION, STAMP).write.partitionBy(STAMP).parquet(path)
-        _record(spark, out_dir, 0, path)
-        done[0] = path
+        done[0] = _write_state(spark, out_dir, 0, seed_state.select(key, *cols, ACTION, STAMP), turn)
     last = 0
     for n in sorted(extract_numbers):
         if n in done:
@@ -95,10 +107,7 @@ def sync_sequence(
         batch = clean.filter(F.col("extract_no") == n).select(key, *cols)
         keep = held.filter(F.col("extract_no") == n).select(key)
         nxt = sync_snapshot(state, batch, [key], cols, stamp_for(run_date, n), mode, held=keep)
-        path = f"{out_dir}/state/{n:02d}-{uuid.uuid4().hex[:8]}"
-        nxt.write.partitionBy(STAMP).parquet(path)
-        _record(spark, out_dir, n, path)
-        done[n] = path
+        done[n] = _write_state(spark, out_dir, n, nxt, turn)
         last = n
     return done[last]
 

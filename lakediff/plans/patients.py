@@ -9,6 +9,8 @@ missing from it is deleted. Extract *n* stamps ``2024-01-01`` plus *n* days.
 
 from __future__ import annotations
 
+import uuid
+
 from dataclasses import dataclass
 from functools import reduce
 
@@ -28,7 +30,7 @@ from lakediff.operators.sequence import (
 )
 from lakediff.operators.tables import create_partitioned_table, insert_select
 from lakediff.operators.timeline import change_log, states_of, sync_timeline
-from lakediff.session import new_run_dir, path_exists
+from lakediff.session import list_subfolders, new_run_dir, path_exists
 from lakediff.sources.patients import (
     KEY,
     TARGET_SCHEMA,
@@ -48,7 +50,7 @@ TARGET_PROPERTIES = {
     "write.update.mode": "copy-on-write",
     "write.merge.mode": "copy-on-write",
 }
-KEY_TABLE_SCHEMA = "extract_no int, patientid bigint, age int, gender int, ethnicity int, site_code string, held boolean"
+KEY_TABLE_SCHEMA = "extract_no int, patientid bigint, age int, gender int, ethnicity int, held boolean"
 
 
 @dataclass
@@ -64,20 +66,27 @@ class Ingested:
     def clean(self) -> DataFrame:
         return self.table().filter(~F.col("held")).select("extract_no", KEY, *TRACKED)
 
-    def clean_with_site(self) -> DataFrame:
-        return self.table().filter(~F.col("held")).select("extract_no", KEY, *TRACKED, "site_code")
-
     def held(self) -> DataFrame:
         return self.table().filter(F.col("held")).select("extract_no", KEY)
 
 
 def ingest_to(spark: SparkSession, tables_dir: str, run_dir: str) -> Ingested:
     """Writes the one-row-per-key extract table (clean rows and held keys)."""
-    path = f"{run_dir}/extract_keys"
-    ingest.key_table(read_extracts(spark, tables_dir)).write.partitionBy("extract_no").parquet(path)
+    path = f"{run_dir}/extract_keys/{uuid.uuid4().hex[:8]}"
+    keys = ingest.key_table(read_extracts(spark, tables_dir)).hint("rebalance", "extract_no")
+    keys.write.partitionBy("extract_no").parquet(path)
     return Ingested(spark, path)
 
 
+def ingested(spark: SparkSession, tables_dir: str, run_dir: str) -> Ingested:
+    """The extract table of an earlier run in ``run_dir``, or a new one. A table that a
+    stopped run left unfinished is ignored."""
+    for name in sorted(list_subfolders(spark, f"{run_dir}/extract_keys")):
+        if path_exists(spark, f"{run_dir}/extract_keys/{name}/_SUCCESS"):
+            return Ingested(spark, f"{run_dir}/extract_keys/{name}")
+    return ingest_to(spark, tables_dir, run_dir)
+
+
 def lazy_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean extracts as a lazy plan, for jobs that read them once."""
     return ingest.clean_extracts(read_extracts(spark, tables_dir))
@@ -203,9 +212,7 @@ def sync_first_extract_compat(spark: SparkSession, tables_dir: str) -> DataFrame
 def _sequence(spark: SparkSession, tables_dir: str, mode: str, out_dir: str | None = None,
               upto: int = LAST_EXTRACT) -> str:
     run = out_dir or new_run_dir(spark, f"sync-{mode}")
-    ing = Ingested(spark, f"{run}/extract_keys")
-    if not path_exists(spark, f"{ing.path}/_SUCCESS"):
-        ing = ingest_to(spark, tables_dir, run)
+    ing = ingested(spark, tables_dir, run)
     numbers = [n for n in EXTRACTS if n <= upto]
     return sync_sequence(
         spark, seed_state(spark, tables_dir), ing.clean(), ing.held(), numbers, RUN_DATE, run, KEY, TRACKED, mode
@@ -234,7 +241,7 @@ def sync_all_extracts_compat(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def timeline(spark: SparkSession, tables_dir: str, extra: list[str] | None = None) -> DataFrame:
     """Every state and change of the safe sequence, from one window pass."""
-    keys = ingest.key_table(read_extracts(spark, tables_dir))
+    keys = ingest.key_table(read_extracts(spark, tables_dir), with_site="site_code" in (extra or []))
     return sync_timeline(seed_state(spark, tables_dir), keys, None, KEY, TRACKED, LAST_EXTRACT, RUN_DATE, extra=extra)
 
 
@@ -546,7 +553,7 @@ def train_on_pinned_extract(spark: SparkSession, tables_dir: str, pinned: int =
     """
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
-    from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+    from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
     from pyspark.ml.functions import vector_to_array
 
     states = _history_table(spark, tables_dir)
@@ -555,8 +562,7 @@ def train_on_pinned_extract(spark: SparkSession, tables_dir: str, pinned: int =
     data = pinned_rows.join(final_keys, KEY, "left").select(
         KEY,
         F.when(F.col("age").between(0, 120), F.col("age")).otherwise(F.lit(None)).cast("double").alias("_age"),
-        F.coalesce(F.col("gender"), F.lit(2)).alias("_gender"),
-        F.coalesce(F.when(F.col("ethnicity").between(0, 20), F.col("ethnicity")), F.lit(21)).alias("_eth"),
+        *[F.coalesce(F.col(c).cast("string"), F.lit("missing")).alias(f"_{c}") for c in ("gender", "ethnicity")],
         F.coalesce(F.col("_in_final"), F.lit(0.0)).alias("retained"),
     )
     data = data.withColumn("_age_known", F.col("_age").isNotNull().cast("double")).withColumn(
@@ -564,7 +570,8 @@ def train_on_pinned_extract(spark: SparkSession, tables_dir: str, pinned: int =
     )
     pipeline = Pipeline(
         stages=[
-            OneHotEncoder(inputCols=["_gender", "_eth"], outputCols=["_g1", "_e1"], handleInvalid="keep"),
+            StringIndexer(inputCols=["_gender", "_ethnicity"], outputCols=["_g", "_e"], stringOrderType="alphabetAsc"),
+            OneHotEncoder(inputCols=["_g", "_e"], outputCols=["_g1", "_e1"], handleInvalid="keep"),
             VectorAssembler(inputCols=["_age", "_age_known", "_g1", "_e1"], outputCol="features"),
             LogisticRegression(featuresCol="features", labelCol="retained", maxIter=50, regParam=0.01),
         ]

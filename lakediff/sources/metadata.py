@@ -36,16 +36,12 @@ SNAPSHOT_SCHEMA = StructType(
         StructField("timestamp-ms", LongType()),
         StructField("summary", MapType(StringType(), StringType())),
         StructField("manifest-list", StringType()),
-        StructField("schema-id", IntegerType()),
     ]
 )
 
 DOCUMENT_SCHEMA = StructType(
     [
-        StructField("format-version", IntegerType()),
-        StructField("table-uuid", StringType()),
         StructField("location", StringType()),
-        StructField("last-sequence-number", LongType()),
         StructField("last-updated-ms", LongType()),
         StructField("properties", MapType(StringType(), StringType())),
         StructField("current-snapshot-id", LongType()),

@@ -4,8 +4,10 @@ Rows stream in by arrival, not by extract: a file of extract 3 may land days
 after extract 7. Each micro-batch is appended to a landing table partitioned
 by ``extract_no`` (written under the batch id, so a replayed batch overwrites
 its own output instead of duplicating it). An extract is applied only as a
-whole, once it can no longer change: when the highest arrival time seen has
-passed the extract's due date by more than the lateness allowance. Complete
+whole, once it is not likely to change: when the highest arrival time seen has
+passed the extract's due date by more than the lateness allowance. Rows that
+come later still count: if they tell anything new about an applied extract, it
+and all after it are applied again from the state before. Complete
 extracts are applied in order with the same resumable fold as the batch job,
 whose progress log records every applied extract, so a restart neither skips
 nor repeats one. Repeated files change nothing, because ingest collapses
@@ -22,23 +24,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from lakediff.operators import ingest
-from lakediff.operators.sequence import sync_sequence
+from lakediff.operators.sequence import completed_states, reopen, sync_sequence
 from lakediff.session import new_run_dir, path_exists
 from lakediff.sources.patients import EXTRACT_SCHEMA, KEY, TRACKED, read_target
 
 RUN_DATE = "2024-01-01"
 LAST_EXTRACT = 31
 LATENESS_DAYS = 7
-HWM_SCHEMA = "batch_id long, high_water timestamp"
+HWM_SCHEMA = "batch_id long, high_water long"
 LANDING_SCHEMA = StructType([*EXTRACT_SCHEMA.fields, StructField("batch_id", LongType())])
 
 
-def complete_extracts(high_water: dt.datetime | None, run_date: str, last: int, lateness_days: int) -> list[int]:
-    """Extracts whose lateness window closed before ``high_water`` (UTC)."""
+def complete_extracts(high_water: int | None, run_date: str, last: int, lateness_days: int) -> list[int]:
+    """Extracts whose lateness window closed before ``high_water`` (microseconds since 1970, UTC)."""
     if high_water is None:
         return []
-    start = dt.datetime.fromisoformat(run_date)
-    return [n for n in range(1, last + 1) if start + dt.timedelta(days=n + 1 + lateness_days) <= high_water]
+    days = (high_water / 86_400_000_000) - (dt.date.fromisoformat(run_date) - dt.date(1970, 1, 1)).days
+    return [n for n in range(1, last + 1) if n + 1 + lateness_days <= days]
 
 
 class ExtractSync:
@@ -71,13 +73,26 @@ class ExtractSync:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         out = f"{self.landing}/batch_id={batch_id}"
         batch.write.mode("overwrite").partitionBy("extract_no").parquet(out)
-        top = batch.agg(F.max("received_at")).first()[0]
+        self._reopen(batch_id)
+        top = batch.agg(F.unix_micros(F.max("received_at"))).first()[0]
         self.spark.createDataFrame([(batch_id, top)], HWM_SCHEMA).write.mode("overwrite").parquet(
             f"{self.hwm}/batch_id={batch_id}"
         )
         high = self.spark.read.schema(HWM_SCHEMA).parquet(self.hwm).agg(F.max("high_water")).first()[0]
         self._apply(complete_extracts(high, self.run_date, self.last, self.lateness_days))
 
+    def _reopen(self, batch_id: int) -> None:
+        """Voids the states that rows of this batch change after the fact."""
+        applied = [n for n in completed_states(self.spark, self.run) if n > 0]
+        if not applied:
+            return
+        rows = self._landed().filter(F.col("extract_no").isin(applied) & F.col(KEY).isNotNull())
+        told = lambda rows: rows.select("extract_no", KEY, *TRACKED)
+        new = told(rows.filter(F.col("batch_id") == batch_id)).subtract(told(rows.filter(F.col("batch_id") != batch_id)))
+        first = new.agg(F.min("extract_no")).first()[0]
+        if first is not None:
+            reopen(self.spark, self.run, first)
+
     def finish(self) -> str:
         """Applies every extract after the input has ended; the final state's folder."""
         if path_exists(self.spark, self.landing):
@@ -90,15 +105,20 @@ class ExtractSync:
                              self.run_date, self.run, KEY, TRACKED, "safe")
 
 
-def run_extract_stream(spark: SparkSession, landing_dir: str, seed: DataFrame, run_dir: str) -> DataFrame:
+def run_extract_stream(spark: SparkSession, landing_dir: str, seed: DataFrame, run_dir: str,
+                       last: int = LAST_EXTRACT, files_per_batch: int | None = None) -> DataFrame:
     """Streams every extract file landing in ``landing_dir`` through
     :class:`ExtractSync`, starting from the target rows ``seed``, then finishes.
 
     Rerunning with the same ``run_dir`` resumes from the stream checkpoint and
-    the sequence's progress log.
+    the sequence's progress log. ``last`` is the last extract to apply; a
+    micro-batch takes all files that are there unless ``files_per_batch`` is given.
     """
-    sink = ExtractSync(spark, seed, run_dir)
-    stream = spark.readStream.schema(EXTRACT_SCHEMA).option("maxFilesPerTrigger", 1).parquet(landing_dir)
+    sink = ExtractSync(spark, seed, run_dir, last=last)
+    reader = spark.readStream.schema(EXTRACT_SCHEMA)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    stream = reader.parquet(landing_dir)
     query = (
         stream.writeStream.foreachBatch(sink)
         .option("checkpointLocation", f"{run_dir}/_checkpoint")
