@@ -14,13 +14,13 @@ import uuid
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from lakediff.functions.rows import any_differs, batch_start, legacy_digest
 from lakediff.operators import audit, history, ingest
 from lakediff.operators.diff import change_details as _change_details
 from lakediff.operators.diff import diff_snapshots, row_checksums as _row_checksums
-from lakediff.operators.merge import sync_snapshot
+from lakediff.operators.merge import merge_changes, sync_snapshot
 from lakediff.operators.sequence import (
     completed_states,
     resolve_changes,
@@ -264,13 +264,36 @@ def state_as_of_extract(spark: SparkSession, tables_dir: str, extract_no: int =
     return states.filter(F.col("extract_no") == extract_no).select(KEY, *TRACKED, "action", "sat_end_dts")
 
 
-def extract_change_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every I / U / D of the sequence with its values and change date, appended as a log table."""
-    run = new_run_dir(spark, "change-log")
-    change_log(timeline(spark, tables_dir), KEY, TRACKED, RUN_DATE).write.partitionBy("extract_no").parquet(f"{run}/log")
+def _written_log(spark: SparkSession, tables_dir: str, run_dir: str) -> DataFrame:
+    """The change log of the sequence as a table partitioned by extract."""
+    log = change_log(timeline(spark, tables_dir), KEY, TRACKED, RUN_DATE).hint("rebalance", "extract_no")
+    log.write.partitionBy("extract_no").parquet(f"{run_dir}/log")
     return spark.read.schema(
         "patientid bigint, action string, age int, gender int, ethnicity int, change_date string, extract_no int"
-    ).parquet(f"{run}/log").select("extract_no", KEY, "action", *TRACKED, "change_date")
+    ).parquet(f"{run_dir}/log").select("extract_no", KEY, "action", *TRACKED, "change_date")
+
+
+def extract_change_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every I / U / D of the sequence with its values and change date, appended as a log table."""
+    return _written_log(spark, tables_dir, new_run_dir(spark, "change-log"))
+
+
+def merge_change_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A second copy of the target, kept current by merging each extract's change rows into it.
+
+    A change set with a missing or repeated key is refused before anything is merged.
+    Each merged state is a table of its own, partitioned by change date, so a step
+    never overwrites what it reads.
+    """
+    run = new_run_dir(spark, "merge-feed")
+    log = _written_log(spark, tables_dir, run)
+    ingest.assert_unique_keys(log, ["extract_no", KEY], "change set")
+    copy = seed_state(spark, tables_dir)
+    for n in EXTRACTS:
+        merged = merge_changes(copy, log.filter(F.col("extract_no") == n), [KEY], TRACKED, stamp_for(RUN_DATE, n))
+        merged.hint("rebalance", "sat_end_dts").write.partitionBy("sat_end_dts").parquet(f"{run}/copy/{n:02d}")
+        copy = read_target(spark, f"{run}/copy/{n:02d}")
+    return copy
 
 
 def resolve_change_log(spark: SparkSession, tables_dir: str, upto: int = 20) -> DataFrame:
@@ -318,6 +341,40 @@ def rewrite_changed_partitions(spark: SparkSession, tables_dir: str) -> DataFram
     return report
 
 
+def write_mode_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per extract, the rows that copy-on-write and merge-on-read would write.
+
+    Copy-on-write writes every date partition that rows leave or enter as a whole;
+    merge-on-read appends new values and deletes, which pile up until compaction.
+    One aggregate by (extract, partition) gives both; a NULL date is a partition too.
+    """
+    change = F.col("change")
+    put, left = F.coalesce(change.isin("I", "U"), F.lit(False)), F.coalesce(change.isin("U", "D"), F.lit(False))
+    stays = F.coalesce(change != "D", F.lit(True))
+
+    def seen(partition: str, rows, puts, lefts):
+        return F.struct(F.col(partition).alias("partition"), rows.cast("long").alias("rows"),
+                        puts.cast("long").alias("put"), lefts.cast("long").alias("left"))
+
+    after = F.when(stays, seen("sat_end_dts", F.lit(1), put, F.lit(0)))
+    before = F.when(left, seen("prev_stamp", F.lit(0), F.lit(0), F.lit(1)))
+    moves = timeline(spark, tables_dir).filter(F.col("extract_no") > 0).select(
+        "extract_no", F.explode(F.array_compact(F.array(after, before))).alias("m")
+    )
+    partitions = moves.groupBy("extract_no", "m.partition").agg(
+        F.sum("m.rows").alias("rows"), F.sum("m.put").alias("put"), F.sum("m.left").alias("left")
+    )
+    per = partitions.groupBy("extract_no").agg(
+        F.sum(F.when(F.col("put") + F.col("left") > 0, F.col("rows"))).alias("cow_rows_written"),
+        F.sum("put").alias("mor_rows_written"),
+        F.sum("left").alias("mor_deletes_written"),
+    )
+    grid = spark.range(1, LAST_EXTRACT + 1).select(F.col("id").cast("int").alias("extract_no"))
+    filled = grid.join(per, "extract_no", "left").na.fill(0)
+    # One row per extract by now.
+    return filled.withColumn("mor_deletes_pending", F.sum("mor_deletes_written").over(Window.orderBy("extract_no")))
+
+
 def compat_missed_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per extract, keys whose values changed but the digest rule applied no update, and why.
 
@@ -450,6 +507,15 @@ def target_partition_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def sync_all_extracts_partitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The partitions of the stored final table with their rows.
+
+    Only the partition column is read, whose values are the table's folders. Each
+    state is stored afresh, so a partition that lost all its rows has no folder.
+    """
+    return sync_all_extracts(spark, tables_dir).groupBy("sat_end_dts").agg(F.count(F.lit(1)).alias("rows"))
+
+
 def site_change_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per site and extract, delivered keys that were new, updated or unchanged."""
     t = timeline(spark, tables_dir, extra=["site_code"]).filter(F.col("delivered"))
