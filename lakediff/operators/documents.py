@@ -160,7 +160,7 @@ def snapshot_counters(snaps: DataFrame) -> DataFrame:
 
 
 def ancestry(doc: str = "doc") -> Column:
-    """Array of ``struct(snapshot_id, depth)`` from the current snapshot back through
+    """Array of ``struct(snapshot_id, depth, sequence_number)`` from the current snapshot back through
     listed parents, evaluated inside the document row.
 
     The walk takes at most ``size(snapshots)`` steps, so a cycle in damaged
@@ -174,18 +174,19 @@ def ancestry(doc: str = "doc") -> Column:
 
     init = F.struct(
         F.when(F.size(listed(start)) > 0, start).alias("cur"),
-        F.array().cast("array<struct<snapshot_id:bigint,depth:int>>").alias("path"),
+        F.array().cast("array<struct<snapshot_id:bigint,depth:int,sequence_number:bigint>>").alias("path"),
     )
 
     def step(acc, i):
         cur = acc["cur"]
         seen = F.exists(acc["path"], lambda p: p["snapshot_id"] == cur)
         take = cur.isNotNull() & ~seen
-        path = F.when(
-            take,
-            F.concat(acc["path"], F.array(F.struct(cur.alias("snapshot_id"), F.size(acc["path"]).alias("depth")))),
-        ).otherwise(acc["path"])
-        parent = F.element_at(listed(cur), 1)["parent-snapshot-id"]
+        found = F.get(listed(cur), F.lit(0))
+        place = F.struct(
+            cur.alias("snapshot_id"), F.size(acc["path"]).alias("depth"), found["sequence-number"].alias("sequence_number")
+        )
+        path = F.when(take, F.concat(acc["path"], F.array(place))).otherwise(acc["path"])
+        parent = found["parent-snapshot-id"]
         nxt = F.when(take & (F.size(listed(parent)) > 0), parent)
         return F.struct(nxt.alias("cur"), path.alias("path"))
 
@@ -195,16 +196,9 @@ def ancestry(doc: str = "doc") -> Column:
 
 def snapshot_lineage(latest: DataFrame) -> DataFrame:
     """``(table_name, snapshot_id, depth, sequence_number)`` from current back to the oldest listed ancestor."""
-    walk = latest.select("table_name", "doc", F.explode(ancestry()).alias("a"))
-    seq = walk.select(
-        "table_name",
-        F.col("a.snapshot_id").alias("snapshot_id"),
-        F.col("a.depth").alias("depth"),
-        F.element_at(
-            F.filter(F.col("doc.snapshots"), lambda s: s["snapshot-id"] == F.col("a.snapshot_id")), 1
-        )["sequence-number"].alias("sequence_number"),
+    return latest.select("table_name", F.explode(ancestry()).alias("a")).select(
+        "table_name", "a.snapshot_id", "a.depth", "a.sequence_number"
     )
-    return seq
 
 
 def with_ancestor_ids(latest: DataFrame) -> DataFrame:
@@ -215,8 +209,8 @@ def with_ancestor_ids(latest: DataFrame) -> DataFrame:
 def orphaned_snapshots(latest: DataFrame) -> DataFrame:
     """Listed snapshots off the current line of ancestry (rolled back or abandoned)."""
     d = with_ancestor_ids(latest)
-    s = d.select("table_name", "_ancestors", F.explode(F.col("doc.snapshots")).alias("s"))
-    return s.filter(~F.array_contains(F.col("_ancestors"), F.col("s.`snapshot-id`"))).select(
+    off_line = F.filter(F.col("doc.snapshots"), lambda s: ~F.array_contains(F.col("_ancestors"), s["snapshot-id"]))
+    return d.select("table_name", F.explode(off_line).alias("s")).select(
         "table_name",
         F.col("s.`snapshot-id`").alias("snapshot_id"),
         millis_ts(F.col("s.`timestamp-ms`")).alias("committed_at"),
@@ -228,16 +222,21 @@ def table_history(latest: DataFrame) -> DataFrame:
     """One row per snapshot-log element: when it became current, its parent, and
     whether it is on the current line of ancestry."""
     d = with_ancestor_ids(latest)
-    log = d.select("table_name", "doc", "_ancestors", F.explode(F.col("doc.`snapshot-log`")).alias("l"))
-    sid = F.col("l.`snapshot-id`")
-    parent = F.get(F.filter(F.col("doc.snapshots"), lambda s: s["snapshot-id"] == sid), F.lit(0))["parent-snapshot-id"]
-    return log.select(
-        "table_name",
-        millis_ts(F.col("l.`timestamp-ms`")).alias("made_current_at"),
-        sid.alias("snapshot_id"),
-        parent.alias("parent_id"),
-        F.coalesce(F.array_contains(F.col("_ancestors"), sid), F.lit(False)).alias("is_current_ancestor"),
+
+    def listed(i: Column) -> Column:
+        return F.get(F.filter(F.col("doc.snapshots"), lambda s: s["snapshot-id"] == i), F.lit(0))
+
+    # Finished inside the document's row, so that no exploded row carries the document.
+    log = F.transform(
+        F.col("doc.`snapshot-log`"),
+        lambda e: F.struct(
+            millis_ts(e["timestamp-ms"]).alias("made_current_at"),
+            e["snapshot-id"].alias("snapshot_id"),
+            listed(e["snapshot-id"])["parent-snapshot-id"].alias("parent_id"),
+            F.coalesce(F.array_contains(F.col("_ancestors"), e["snapshot-id"]), F.lit(False)).alias("is_current_ancestor"),
+        ),
     )
+    return d.select("table_name", F.inline(log))
 
 
 def snapshot_as_of(latest: DataFrame, instant: str) -> DataFrame:
