@@ -64,7 +64,9 @@ def credential_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     ordered = lambda spans, order, kind, start, end: F.transform(spans, lambda x: F.struct(x[start].alias("start"), order(x).alias("place"), kind(x).alias("kind"), x[end].alias("end")))
     base = ordered("found", lambda x: F.array_position(F.array(*map(F.lit, kinds)), x["kind"]), lambda x: x["kind"], "start", "end")
     live = ordered("live", lambda x: F.lit(len(kinds) + 1).cast("long"), lambda x: F.lit(secrets.LIVE), "value_start", "value_end")
-    rows = docs.select("doc_id", F.xxhash64("text").alias("row_hash")).join(found, ["doc_id", "row_hash"], "left")
+    rows = docs.select("doc_id", F.xxhash64("text").alias("row_hash")).alias("d")
+    found = found.select(F.col("doc_id").alias("found_id"), F.col("row_hash").alias("found_hash"), "found", "live").distinct()
+    rows = rows.join(found, F.col("doc_id").eqNullSafe(F.col("found_id")) & (F.col("row_hash") == F.col("found_hash")), "left")
     return rows.select("doc_id", *[count(kind).alias(f"n_{kind}") for kind in kinds], F.sha2(F.coalesce(written("found"), F.lit("")), 256).alias("base_sha256"),
                        F.coalesce(written(F.array_sort(F.concat(base, live))), F.lit("")).alias("spans"))
 

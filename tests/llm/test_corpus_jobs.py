@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import math
 import os
 import random
@@ -11,7 +12,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from lakediff.llm import exchange, fingerprints, language_model, lines, near_duplicates, packing, pieces, repeats, secrets, topk, toxicity
+from lakediff.llm import exchange, fingerprints, language_model, lines, near_duplicates, packing, pieces, queries, repeats, secrets, topk, toxicity
 
 RNG = random.Random(5)
 WORDS = ["".join(RNG.choice("abcdeé") for _ in range(RNG.randrange(1, 7))) for _ in range(60)]
@@ -155,3 +156,17 @@ def test_pieces_equal_the_library_and_packing_loses_nothing(spark, docs):
     for spans in used.values():
         assert all(a + n == b for (a, n), (b, _) in zip(sorted(spans), sorted(spans)[1:])) and sum(n for _, n in spans) <= 128
     assert sum(sum(n for _, n in s) < 128 for s in used.values()) <= frame.rdd.getNumPartitions()
+
+
+def test_every_row_keeps_its_credentials(spark, tmp_path):
+    """Also rows without an id and copies that two sources hold. All credentials are made up for the test."""
+    text = "é token = 'abc123xyz789' AKIA" + "A1" * 10 + " " + "0a" * 13 + " password=short"
+    rows = [(None, text, "a"), (1, text, "a"), (1, text, "b"), (2, None, "a"), (3, "no key here", None), (4, "", "b")]
+    spark.createDataFrame(rows, "doc_id long, text string, source string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = queries.credential_spans(spark, str(tmp_path)).collect()
+    spans = [("assign", 2, 23), ("access", 25, 49), ("hex", 50, 76)]  # the password is too short to count
+    assert [text[a:b] for _, a, b in spans] == ["token = 'abc123xyz789", "AKIA" + "A1" * 10, "0a" * 13]
+    digest = lambda spans: hashlib.sha256(",".join(f"{k}:{a}:{b}" for k, a, b in spans).encode()).hexdigest()
+    full, empty = (1, 1, 1, digest(spans)), (0, 0, 0, digest([]))
+    want = [(None, *full), (1, *full), (1, *full), (2, *empty), (3, *empty), (4, *empty)]
+    assert Counter((r.doc_id, r.n_assign, r.n_access, r.n_hex, r.base_sha256) for r in found) == Counter(want)
