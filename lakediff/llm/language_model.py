@@ -1,21 +1,18 @@
 """Scoring texts by a language model learned from the corpus.
 
-Single words are counted exactly. Counts of word pairs go into a Bloom filter on a
-logarithmic scale: a pair seen about 2^k times is entered under the levels 0 to k,
-and asking level by level until one is missing gives the count back. The filter
-has a fixed size, so that every worker can hold it; where a corpus has more pairs
-than fit, each part of the filter leaves out its lowest levels and the model falls
-back to single words there. A word's probability joins both, weighted by how often
-the word before it was seen.
+Single words and word pairs are all counted, pairs by hashes that at most one in a
+thousand shares with another. Each chunk of documents asks for the counts of its own
+words and pairs, so the counts are never gathered in one place and grow with the corpus. A word's probability joins both, weighted by how often the word
+before it was seen.
 """
 
 from __future__ import annotations
 
 import math
-import uuid
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,8 +21,6 @@ from lakediff.llm.spans import mixed, slabs, text_bytes, words
 
 #: Stands for the end of a text.
 END = np.uint64(0x5BD1E995_9E3779B1)
-_PROBES = 6
-_SCALE = np.uint64(0x9E3779B97F4A7C15)
 
 
 def tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -41,82 +36,7 @@ def pairs(token: np.ndarray, at: np.ndarray) -> np.ndarray:
     return mixed(before * np.uint64(3) + token)
 
 
-class PairFilter:
-    """Quantised pair counts in a Bloom filter made of ``parts`` of ``bits`` bits.
-
-    Each part holds the pairs of one range of hashes and knows its lowest level. Of a
-    hash, the highest ``width`` bytes count.
-    """
-
-    def __init__(self, parts: dict[int, tuple[int, bytes]], n_parts: int, bits: int, width: int):
-        self.bits = bits
-        self._unused = np.uint64(64 - 8 * width)
-        self.lowest = np.zeros(n_parts, np.int64)
-        self.data = np.zeros((n_parts, bits // 8), np.uint8)
-        for i, (lowest, data) in parts.items():
-            self.lowest[i], self.data[i] = lowest, np.frombuffer(data, np.uint8)
-
-    @staticmethod
-    def places(keys: np.ndarray, level: np.ndarray | int, bits: int):
-        """The bits in its part that stand for a key at a level."""
-        h = mixed(keys + (np.atleast_1d(level).astype(np.uint64) + np.uint64(1)) * _SCALE)
-        step = mixed(h) | np.uint64(1)
-        for i in range(_PROBES):
-            yield ((h + np.uint64(i) * step) % np.uint64(bits)).astype(np.int64)
-
-    @classmethod
-    def part(cls, keys: np.ndarray, counts: np.ndarray, bits: int) -> tuple[int, bytes]:
-        """The lowest level and the bits of a part with these counts."""
-        top = np.log2(counts).astype(np.int64)
-        held = np.cumsum(np.bincount(top, minlength=1)[::-1])[::-1]  # how many keys reach each level
-        load = np.cumsum(held[::-1])[::-1]  # entries if this is the lowest level
-        lowest = int(np.argmax(np.append(load, 0) * 12 <= bits))
-        data = np.zeros(bits, bool)
-        for level in range(lowest, len(held)):
-            for at in cls.places(keys[top >= level], level, bits):
-                data[at] = True
-        return lowest, np.packbits(data, bitorder="little").tobytes()
-
-    def counts(self, keys: np.ndarray) -> np.ndarray:
-        """The quantised count of each key; 0 where it isn't held."""
-        part = ((keys >> np.uint64(32)) * np.uint64(len(self.lowest)) >> np.uint64(32)).astype(np.int64)
-        keys = keys >> self._unused << self._unused if self._unused else keys
-        found = np.zeros(len(keys))
-        at, level = np.arange(len(keys)), self.lowest[part]
-        while len(at):
-            there = np.ones(len(at), bool)
-            for place in self.places(keys[at], level, self.bits):
-                there &= self.data[part[at], place >> 3] >> (place & 7).astype(np.uint8) & 1 == 1
-            at, level = at[there], level[there]
-            found[at] = 1.4 * 2.0**level - 0.4  # of the counts from 2^k on, about the mean
-            level = level + 1
-        return found
-
-
-def _pair_filter(docs: DataFrame, size: int, filter_bytes: int) -> tuple:
-    """What makes up the ``PairFilter`` of the texts of ``docs``."""
-    buckets, width = max(1, math.ceil(size / exchange.BUCKET_BYTES)), exchange.key_bytes(size)
-    bits = max(1, filter_bytes // buckets) * 8
-
-    def send(batches):
-        for batch in batches:
-            data, offsets = text_bytes(batch.column(0))
-            found = [pairs(*tokens(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a])) for a, b in slabs(offsets)]
-            if found:
-                keys, counts = np.unique(np.concatenate(found), return_counts=True)
-                yield from exchange.sent(0, keys, counts, buckets, width).to_batches()
-
-    def build(table: pa.Table) -> pa.Table:
-        keys, counts, _ = exchange.received(table)
-        keys, place = np.unique(keys, return_inverse=True)
-        lowest, data = PairFilter.part(keys, np.bincount(place, counts), bits)
-        return pa.table({"bucket": table["bucket"][:1], "lowest": pa.array([lowest], pa.int64()), "data": pa.array([data], pa.binary())})
-
-    rows = docs.select("text").mapInArrow(send, exchange.ASKED).groupBy("bucket").applyInArrow(build, "bucket int, lowest long, data binary")
-    return {r.bucket: (r.lowest, bytes(r.data)) for r in rows.collect()}, buckets, bits, width
-
-
-def score_documents(docs: DataFrame, learn: Column, filter_bytes: int = 32 << 20, prior: float = 20.0, add: float = 0.1) -> DataFrame:
+def score_documents(docs: DataFrame, learn: Column, prior: float = 20.0, add: float = 0.1) -> DataFrame:
     """Scores the texts of ``docs`` (doc_id, text) with a model of those rows where ``learn`` holds.
 
     Tokens are the words, with A to Z in lower case, and an end. Returns ``doc_id``,
@@ -124,68 +44,62 @@ def score_documents(docs: DataFrame, learn: Column, filter_bytes: int = 32 << 20
     that the model has seen), ``train_tokens``, ``base_score`` (log10 probability by
     single words, with ``add`` added to each count) and ``score`` (by pairs as well;
     ``prior`` is the weight of single words against the counts after a word).
-    ``filter_bytes`` bounds what is broadcast. NULL texts count as empty and have the
-    end alone; repeated rows stay and count each time.
+    NULL texts count as empty and have the end alone; repeated rows stay and count
+    each time.
     """
     size = exchange.text_size(docs)
     flag = F.coalesce(learn, F.lit(False))
     chunks = exchange.in_chunks(docs, size, flag.alias("learned"))
-    buckets = max(1, math.ceil(size / exchange.BUCKET_BYTES))
+    buckets, width = max(1, math.ceil(size / exchange.BUCKET_BYTES)), exchange.key_bytes(size)
 
     def own_tokens(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         data, offsets = text_bytes(table["text"])
         found = [tokens(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a]) for a, b in slabs(offsets)]
         return np.concatenate([x for x, _ in found]), np.concatenate([[0], np.cumsum(np.concatenate([np.diff(at) for _, at in found]))])
 
+    def asked(chunk: int, found: np.ndarray, learned: np.ndarray, width: int = 8) -> pa.Table:
+        keys, place = np.unique(found, return_inverse=True)
+        return exchange.sent(chunk, keys, np.bincount(place, learned), buckets, width)
+
     def ask(table: pa.Table) -> pa.Table:
-        token, at = own_tokens(table)
+        """Asks for words and, in buckets after theirs, for pairs."""
+        chunk, (token, at) = table["chunk"][0].as_py(), own_tokens(table)
         learned = np.repeat(table["learned"].to_numpy(), np.diff(at))
-        keys, place = np.unique(token, return_inverse=True)
-        return exchange.sent(table["chunk"][0].as_py(), keys, np.bincount(place, learned), buckets)
+        of_pairs = asked(chunk, pairs(token, at), learned, width)
+        return pa.concat_tables([asked(chunk, token, learned), of_pairs.set_column(0, "bucket", pc.add(of_pairs["bucket"], pa.scalar(buckets, pa.int32())))])
 
     def totals(table: pa.Table) -> pa.Table:
         keys, counts, _ = exchange.received(table)
         keys, place = np.unique(keys, return_inverse=True)
         return pa.table({"n": pa.array([int(counts.sum())]), "v": pa.array([int((np.bincount(place, counts) > 0).sum())])})
 
-    learnt = docs.select(F.lit(0).alias("chunk"), F.coalesce("text", F.lit("")).alias("text"), F.lit(True).alias("learned")).where(flag)
+    learnt = docs.select(F.coalesce("text", F.lit("")).alias("text")).where(flag)
 
     def count(batches):
         for batch in batches:
             if batch.num_rows:
-                yield from ask(pa.Table.from_batches([batch])).to_batches()
+                token, _ = own_tokens(pa.Table.from_batches([batch]))
+                yield from asked(0, token, np.ones(len(token))).to_batches()
 
     n, v = learnt.mapInArrow(count, exchange.ASKED).groupBy("bucket").applyInArrow(totals, "n long, v long").agg(F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.sum("v"), F.lit(0))).first()
-    held = docs.sparkSession.sparkContext.broadcast((uuid.uuid4().hex, _pair_filter(docs.where(flag), size, filter_bytes)))
 
     def score(table: pa.Table, found: pa.Table) -> pa.Table:
         if not table.num_rows:
             return pa.table({"doc_id": pa.array([], pa.int64()), "learned": pa.array([], pa.bool_()), "n_tokens": pa.array([], pa.int64()), "n_known": pa.array([], pa.int64()),
                              "train_tokens": pa.array([], pa.int64()), "base_score": pa.array([], pa.float64()), "score": pa.array([], pa.float64())})
         token, at = own_tokens(table)
-        _, place = np.unique(token, return_inverse=True)
-        count = np.frombuffer(b"".join(exchange.answers(found)), "<u4")[place].astype(float)
+        keys, place = np.unique(token, return_inverse=True)
+        _, pair_place = np.unique(pairs(token, at), return_inverse=True)
+        totals = np.frombuffer(b"".join(exchange.answers(found)), "<u4").astype(float)
+        count, pair = totals[place], totals[len(keys) + pair_place]
         single = (count + add) / (n + add * (v + 1))
         before = np.concatenate([[0.0], count[:-1]])
         ends = float(count[at[1] - 1])  # the last token of a text is its end
         before[at[:-1]] = ends
-        pair = _loaded(held).counts(pairs(token, at))
         both = (np.minimum(pair, before) + prior * single) / (before + prior)
         total = lambda x: np.add.reduceat(x, at[:-1])
         return pa.table({"doc_id": table["doc_id"], "learned": table["learned"], "n_tokens": np.diff(at), "n_known": total((count > 0).astype(np.int64)), "train_tokens": np.full(table.num_rows, n),
                          "base_score": total(np.log10(single)), "score": total(np.log10(both))})
 
-    asked = exchange.summed(chunks.groupBy("chunk").applyInArrow(ask, exchange.ASKED))
-    return chunks.groupBy("chunk").cogroup(asked.groupBy("chunk")).applyInArrow(score, "doc_id long, learned boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
-
-
-_filters: dict[str, PairFilter] = {}
-
-
-def _loaded(held) -> PairFilter:
-    """The filter of a broadcast, built once in each worker."""
-    name, parts = held.value
-    if name not in _filters:
-        _filters.clear()
-        _filters[name] = PairFilter(*parts)
-    return _filters[name]
+    known = exchange.summed(chunks.groupBy("chunk").applyInArrow(ask, exchange.ASKED))
+    return chunks.groupBy("chunk").cogroup(known.groupBy("chunk")).applyInArrow(score, "doc_id long, learned boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")

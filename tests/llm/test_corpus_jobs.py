@@ -87,6 +87,10 @@ def test_language_scores(docs):
     got = {r.doc_id: r for r in language_model.score_documents(docs, F.col("doc_id") % 10 != 0).collect()}
     for i, t in ROWS:
         assert got[i].base_score == pytest.approx(sum(math.log10((count[w] + 0.1) / (n + 0.1 * (v + 1))) for w in [*_words(t), None]))
+    before = lambda t: list(zip([None, *_words(t)], [*_words(t), None]))
+    pair = Counter(p for t in learned.values() for p in before(t))
+    for i, t in ROWS:  # the count of every pair, also the rarest, is exact
+        assert got[i].score == pytest.approx(sum(math.log10((pair[a, b] + 20 * (count[b] + 0.1) / (n + 0.1 * (v + 1))) / (count[a] + 20)) for a, b in before(t)))
     held = [r for r in got.values() if not r.learned]
     assert sum(r.score for r in held) > sum(r.base_score for r in held)
 
