@@ -1,8 +1,8 @@
 """Makes training sequences of a raw corpus, in five stages.
 
 Toxic documents go, lines that stand earlier go, one document of each group of
-near-duplicates stays, live credentials are masked, and the rest is packed into
-sequences. Each stage takes ``(spark, docs, tables_dir)`` and returns a DataFrame;
+near-duplicates stays, credentials are masked unless they are widely copied
+examples, and the rest is packed into sequences. Each stage takes ``(spark, docs, tables_dir)`` and returns a DataFrame;
 it is written as Parquet and read again before the next one.
 """
 

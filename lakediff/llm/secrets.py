@@ -1,9 +1,10 @@
 """Finding credentials in texts and telling live ones from copied examples.
 
 Patterns find candidates. Whether a candidate matters shows only across the
-corpus: a key from a tutorial is copied by many owners, a live one stays with
-its owner. So the hashes of all candidates are counted by distinct documents
-and owners, and those of one owner that look random are marked as live.
+corpus: a key from a tutorial is copied by many owners, a real one stays with
+few. So the owners of each candidate's hash are counted. What a large share of
+all owners has is an example; everything else is private, and live if it looks
+random.
 """
 
 from __future__ import annotations
@@ -46,13 +47,15 @@ def candidates(text: str) -> list[dict]:
     return [x for _, _, x in sorted(found, key=lambda x: x[:2])]
 
 
-def secret_spans(docs: DataFrame, owner: Column, most_owners: int = 1, most_copies: int = 20) -> DataFrame:
+def secret_spans(docs: DataFrame, owner: Column, example_share: float = 0.5) -> DataFrame:
     """The credentials in the texts of ``docs`` (doc_id, text).
 
     Returns ``doc_id``, ``row_hash`` (of the text, which tells rows with the same id
-    apart), ``found`` (every candidate with its place in code points) and ``live``
-    (the values that look random and that at most ``most_owners`` different owners
-    and ``most_copies`` different documents have). Only documents with candidates are returned; copies of a row count once.
+    apart), ``found`` (every candidate with its place in code points), ``private``
+    (the values that aren't examples) and ``live`` (those of them that look random).
+    An example is a value that several owners have, and at least ``example_share`` of
+    all owners in ``docs``; how many documents of an owner have it doesn't matter.
+    Only documents with candidates are returned; copies of a row count once.
     ``owner`` says to whom a row belongs; NULL is an owner like others.
     """
 
@@ -67,23 +70,25 @@ def secret_spans(docs: DataFrame, owner: Column, most_owners: int = 1, most_copi
     rows = docs.select("doc_id", "text", F.coalesce(owner.cast("string"), F.lit("")).alias("owner"), F.xxhash64("text").alias("row_hash"))
     found = rows.mapInArrow(scan, f"doc_id long, owner string, row_hash long, found {_SPANS}").distinct()
     values = found.select("doc_id", "row_hash", "owner", F.explode("found").alias("f")).select("doc_id", "row_hash", "owner", "f.secret", "f.value_start", "f.value_end", "f.random")
-    # Counted by owner first: a value that a third of all rows hold is a few rows then.
-    owners = values.where("random").select("secret", "owner", "doc_id", "row_hash").distinct().groupBy("secret", "owner").agg(F.count("*").alias("copies"))
-    owners = owners.groupBy("secret").agg(F.count("*").alias("owners"), F.sum("copies").alias("copies")).where((F.col("owners") <= most_owners) & (F.col("copies") <= most_copies)).select("secret")
-    live = values.where("random").join(owners, "secret").groupBy("doc_id", "row_hash").agg(F.array_sort(F.collect_set(F.struct("value_start", "value_end"))).alias("live"))
+    n_owners = rows.select("owner").distinct().count()
+    examples = values.select("secret", "owner").distinct().groupBy("secret").agg(F.count("*").alias("owners")).where((F.col("owners") > 1) & (F.col("owners") >= example_share * n_owners)).select("secret")
+    private = values.join(examples, "secret", "left_anti").groupBy("doc_id", "row_hash").agg(F.array_sort(F.collect_set(F.struct("value_start", "value_end", "random"))).alias("private"))
     key = lambda name: F.struct(F.coalesce(f"{name}.doc_id", F.lit(-1)), F.isnull(f"{name}.doc_id"), f"{name}.row_hash")
-    return found.alias("a").join(live.alias("b"), key("a") == key("b"), "left").select("a.doc_id", "a.row_hash", "a.found", F.coalesce("b.live", F.array().cast("array<struct<value_start:int,value_end:int>>")).alias("live"))
+    found = found.alias("a").join(private.alias("b"), key("a") == key("b"), "left").select("a.doc_id", "a.row_hash", "a.found", F.coalesce("b.private", F.array().cast("array<struct<value_start:int,value_end:int,random:boolean>>")).alias("private"))
+    places = lambda spans: F.transform(spans, lambda x: F.struct(x["value_start"].alias("value_start"), x["value_end"].alias("value_end")))
+    return found.select("doc_id", "row_hash", "found", places("private").alias("private"), places(F.filter("private", lambda x: x["random"])).alias("live"))
 
 
 def redact_secrets(docs: DataFrame, owner: Column, mask: str = "[SECRET]") -> DataFrame:
-    """``docs`` with each live credential replaced by ``mask``; all rows and columns stay."""
-    spans = secret_spans(docs, owner).where(F.size("live") > 0)
+    """``docs`` with each credential that isn't a widely copied example replaced by
+    ``mask``; all rows and columns stay."""
+    spans = secret_spans(docs, owner).where(F.size("private") > 0)
     key = lambda id_, hash_: F.struct(F.coalesce(id_, F.lit(-1)), F.isnull(id_), hash_)
-    spans = spans.select(key(F.col("doc_id"), F.col("row_hash")).alias("key"), "live").distinct()
+    spans = spans.select(key(F.col("doc_id"), F.col("row_hash")).alias("key"), "private").distinct()
     rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), key(docs["doc_id"], F.xxhash64(docs["text"])).alias("key")).join(spans, "key", "left")
     text = F.col("row.text")
-    start = lambda i: F.coalesce(F.array_max(F.transform(F.slice("live", 1, i), lambda x: x["value_end"])), F.lit(0))
-    # What stands before each live value, with the mask after it, and then the rest.
-    before = F.transform("live", lambda x, i: F.concat(F.substring(text, start(i) + 1, F.greatest(x["value_start"] - start(i), F.lit(0))), F.when(x["value_start"] >= start(i), F.lit(mask)).otherwise(F.lit(""))))
-    rest = F.substring(text, start(F.size("live")) + 1, F.length(text))
-    return rows.select(*[F.when(F.col("live").isNull(), text).otherwise(F.concat(F.array_join(before, ""), rest)).alias(c) if c == "text" else F.col(f"row.`{c}`") for c in docs.columns])
+    start = lambda i: F.coalesce(F.array_max(F.transform(F.slice("private", 1, i), lambda x: x["value_end"])), F.lit(0))
+    # What stands before each private value, with the mask after it, and then the rest.
+    before = F.transform("private", lambda x, i: F.concat(F.substring(text, start(i) + 1, F.greatest(x["value_start"] - start(i), F.lit(0))), F.when(x["value_start"] >= start(i), F.lit(mask)).otherwise(F.lit(""))))
+    rest = F.substring(text, start(F.size("private")) + 1, F.length(text))
+    return rows.select(*[F.when(F.col("private").isNull(), text).otherwise(F.concat(F.array_join(before, ""), rest)).alias(c) if c == "text" else F.col(f"row.`{c}`") for c in docs.columns])

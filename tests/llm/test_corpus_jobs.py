@@ -116,6 +116,18 @@ def test_only_uncopied_secrets_are_masked(spark):
     assert {r.doc_id: r.text for r in secrets.redact_secrets(frame, F.col("source")).collect()} == {1: "x password=[SECRET] y", 2: rows[1][1], 3: rows[2][1], 4: None}
 
 
+def test_only_values_of_many_owners_count_as_examples(spark):
+    """All credentials are made up for the test."""
+    shared, busy, plain, example = "q7Zk29xLm4Tp81Vd", "r8Yk29xLm4Tp81Ve", "sesame", "a1b2c3d4e5f6a7b8"
+    rows = [(i, f"page {i} token={example}", f"s{i}") for i in range(10)] + [(10, f"x token={shared}", "s0"), (11, f"y token={shared}", "s1"), (12, f"password: {plain}", "s2")]
+    rows += [(i, f"page {i} token={busy}", "s3") for i in range(20, 45)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    live = {r.doc_id for r in secrets.secret_spans(frame, F.col("source")).where(F.size("live") > 0).collect()}
+    assert live == {10, 11, *range(20, 45)}
+    want = {i: t if example in t else t.replace(shared, "[SECRET]").replace(busy, "[SECRET]").replace(plain, "[SECRET]") for i, t, _ in rows}
+    assert {r.doc_id: r.text for r in secrets.redact_secrets(frame, F.col("source")).collect()} == want
+
+
 def test_toxicity_learns_disguised_words(spark):
     rows = [(i, " ".join(RNG.choices(WORDS, k=30) + (["grobnik"] * 2 if i % 4 == 0 else [])), int(i % 4 == 0)) for i in range(240)]
     frame = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
