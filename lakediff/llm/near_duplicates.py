@@ -142,6 +142,18 @@ def components(links: DataFrame, folder: str) -> DataFrame:
         step, before = step + 1, now
 
 
+def _pairs_of_blocks(members: DataFrame, left: DataFrame, sized: DataFrame, block_shingles: int) -> DataFrame:
+    """Lets the members ``left`` (leader, name) over meet all ``members`` (leader, name,
+    blocks, block) of their group. They are dealt into parts of about ``block_shingles``
+    shingles, and each part meets each block on its own, by (leader, block, part)."""
+    parts = left.join(sized, "name").groupBy("leader").agg(F.ceil(F.sum("n") / block_shingles).cast("int").alias("parts"))
+    every = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+    met = members.join(parts, "leader").select("leader", "name", "blocks", "block", every("parts").alias("part"), F.lit(False).alias("asks"))
+    own = F.pmod(F.xxhash64("name"), F.col("parts")).cast("int")
+    asks = left.join(parts, "leader").join(members.select("leader", "blocks").distinct(), "leader").select("leader", "name", "blocks", every("blocks").alias("block"), own.alias("part"), F.lit(True).alias("asks"))
+    return met.union(asks).groupBy("leader", "name", "blocks", "block", "part").agg(F.max("asks").alias("asks"))
+
+
 def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 80, block_shingles: int = 1_000_000) -> DataFrame:
     """The near-duplicate groups of ``docs`` (doc_id, text).
 
@@ -192,19 +204,19 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 80,
 
     sets = signed.where("shingles is not null").select("name", "shingles").dropDuplicates(["name"])
 
-    sizes = members.join(signed.where("shingles is not null").select("name", "n").distinct(), "name").groupBy("leader").agg(F.ceil(F.sum("n") / block_shingles).cast("int").alias("blocks"))
+    sized = signed.where("shingles is not null").select("name", "n").distinct()
+    sizes = members.join(sized, "name").groupBy("leader").agg(F.ceil(F.sum("n") / block_shingles).cast("int").alias("blocks"))
     placed = members.join(sizes, "leader").withColumn("own", F.pmod(F.xxhash64("name"), F.col("blocks")).cast("int"))
     every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     one = placed.where("name != leader").select("leader", "name", "blocks", F.col("own").alias("block"))
     lead = placed.where("name = leader").select("leader", "name", "blocks", every.alias("block"))
     kind = "leader long, a long, b long"
-    search = lambda rows: rows.join(sets, "name").groupBy("leader", "block").applyInArrow(_search(percent), kind)
-    search(one.union(lead).withColumn("asks", F.lit(True))).write.parquet(f"{folder}/links")
+    search = lambda rows: rows.join(sets, "name").groupBy("leader", "block", "part").applyInArrow(_search(percent), kind)
+    search(one.union(lead).withColumns({"part": F.lit(0), "asks": F.lit(True)})).write.parquet(f"{folder}/links")
     links = spark.read.schema(kind).parquet(f"{folder}/links")
     left = links.where("b is null").select("leader", F.col("a").alias("name")).distinct()
     if left.limit(1).count():  # members of large groups that their leader doesn't reach meet the other blocks
-        asks = left.join(sizes, "leader").select("leader", "name", "blocks", every.alias("block"), F.lit(True).alias("asks"))
-        links = links.union(search(one.withColumn("asks", F.lit(False)).union(asks).groupBy("leader", "name", "blocks", "block").agg(F.max("asks").alias("asks"))))
+        links = links.union(search(_pairs_of_blocks(one, left, sized, block_shingles)))
     joined = components(links.where("b is not null").select("a", "b"), folder)
     rows = signed.select("doc_id", "n", "name").join(joined.toDF("name", "root"), "name", "left").withColumn("root", F.coalesce("root", "name"))
     smallest = rows.where("n > 0").groupBy("root").agg(F.min("doc_id").alias("component_id"))

@@ -80,6 +80,18 @@ def test_near_duplicate_groups_are_complete(docs, block):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found.collect()} == {i: (len(sets[i]), group[i]) for i in sets}
 
 
+def test_no_group_holds_more_than_two_blocks(spark):
+    """Of 400 sets that their leader doesn't reach, each meets each other one."""
+    members = spark.range(400).select(F.lit(-1).cast("long").alias("leader"), F.col("id").alias("name"), F.lit(8).alias("blocks"), F.pmod(F.xxhash64("id"), F.lit(8)).cast("int").alias("block"))
+    sized = members.select("name", F.lit(10).cast("long").alias("n"))
+    groups = {}
+    for r in near_duplicates._pairs_of_blocks(members, members.select("leader", "name"), sized, 500).collect():
+        groups.setdefault((r.block, r.part), []).append((r.name, r.asks))
+    largest = max(Counter(r.block for r in members.collect()).values())
+    assert max(map(len, groups.values())) <= 2 * largest < 200
+    assert len({(a, b) for g in groups.values() for a, asks in g if asks for b, _ in g}) == 400 * 400
+
+
 def test_language_scores(docs):
     learned = {i: t for i, t in ROWS if i % 10}
     count = Counter(w for t in learned.values() for w in [*_words(t), None])
