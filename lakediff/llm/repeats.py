@@ -6,7 +6,7 @@ trigger, so equal stretches have equal triggers wherever they stand. A phrase is
 made of the neighbouring stretches with the same trigger. First the triggers are
 counted over the corpus; most stand in one document only, and so does all their
 phrase. The other phrases form the dictionary, each chunk of documents sending a
-phrase once. Its suffixes, cut to ``length`` bytes, are sorted by trigger range;
+phrase once. Hashes of its ``length``-byte windows are sorted by trigger range;
 equal ones lie side by side there, and the parse, which knows the documents of
 each phrase, tells whether an earlier one has them.
 """
