@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakediff.llm import fingerprints, language_model, lines, near_duplicates, packing, pieces, repeats, secrets, topk, toxicity
+from lakediff.llm import centroids, collocations, fingerprints, language_model, lines, mixing, near_duplicates, packing, pieces, repeats, secrets, topk, toxicity
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -104,3 +104,20 @@ def fingerprinted_edits(spark: SparkSession, tables_dir: str) -> DataFrame:
 def without_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """``docs`` without toxic documents, by a lexicon from the folder's labels."""
     return toxicity.drop_toxic(docs, _lexicon(spark, docs, tables_dir))
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return collocations.find_collocations(_table(spark, tables_dir, "documents"), least=100, longest=5, best=2000)
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of each document a mix of one and a half corpus sizes takes."""
+    found = mixing.mix_sources(_table(spark, tables_dir, "documents"), weights=[3, 1, 2], share=1.5, passes=2)
+    return found.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size") + F.col("part")).alias("taken"), "source")
+
+
+def clustered_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each embedding's cluster after ten rounds of k-means with eight centroids."""
+    found = centroids.cluster_vectors(_table(spark, tables_dir, "embeddings"), clusters=8, rounds=10, dims=64)
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", F.sha2(F.array_join("centroid", ","), 256).alias("centroid_sha256"))
