@@ -33,7 +33,7 @@ from lakediff.llm import exchange
 from lakediff.llm.spans import LOWER, SpanHashes, mixed, slabs, text_bytes
 from lakediff.session import new_run_dir, remove_own_folder
 
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 #: Tiles of up to so many cells are counted as dense arrays.
 DENSE_CELLS = 1 << 22
 
@@ -301,7 +301,7 @@ def find_collocations(docs: DataFrame, least: int = 100, longest: int = 5, best:
         return spark.read.schema(rows.schema).parquet(f"{folder}/{name}")
 
     size = exchange.text_size(docs)
-    buckets, parts = max(1, math.ceil(size / exchange.BUCKET_BYTES)), max(1, math.ceil(size / exchange.BUCKET_BYTES / 64))
+    buckets, parts = max(1, math.ceil(size / exchange.BUCKET_BYTES)), max(1, math.ceil(size / exchange.BUCKET_BYTES / 16))
     blocks = written(word_blocks(docs, buckets), "blocks1")
     words = written(blocks.groupBy("lang").agg(F.sum("n").alias("n")), "sizes")
     counted = written(count_words(blocks, buckets, least), "counted1")
