@@ -8,7 +8,8 @@ crosses the edge gives its first words only.
 
 Keys of a source are cut into ranges, so that a source that holds most documents is
 summed up in many tasks: sums of whole ranges say where each range begins, and only
-within a range are documents put in order.
+within a range are documents put in order. There are about as many ranges as documents
+in a range.
 """
 
 from __future__ import annotations
@@ -20,8 +21,6 @@ from pyspark.sql import functions as F
 
 from lakediff.session import new_run_dir
 
-#: Documents in a range of keys, about.
-RANGE_ROWS = 20_000
 #: Characters that prose has few of; markup, tables and numbers have many.
 SYMBOLS = "0123456789|<>{}[]()#$%&*+=/\\@^_~"
 
@@ -78,7 +77,7 @@ def mix_sources(docs: DataFrame, weights: list[float], share: float = 1.5, passe
     docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), (-F.log(uniform) / weight).alias("key")).write.parquet(f"{folder}/sizes")
     rows = spark.read.schema("doc_id long, source string, size long, key double").parquet(f"{folder}/sizes")
 
-    ranges = max(1, math.ceil(rows.count() / RANGE_ROWS))
+    ranges = max(1, math.isqrt(rows.count()))
     rows = rows.withColumn("range", F.floor((1 - F.exp(-F.col("key"))) * ranges))
     sums = rows.groupBy("source", "range").agg(F.sum("size").alias("range_size"))
     targets = source_targets(sums.groupBy("source").agg(F.sum("range_size").alias("source_size")), weights, share, passes)

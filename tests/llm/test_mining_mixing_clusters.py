@@ -93,9 +93,7 @@ def _targets(sizes: dict, weights: list, share: float, passes: float) -> dict:
         full |= over
 
 
-@pytest.mark.parametrize("range_rows", [1_000_000, 7])
-def test_mix_meets_its_targets(docs, monkeypatch, range_rows):
-    monkeypatch.setattr(mixing, "RANGE_ROWS", range_rows)
+def test_mix_meets_its_targets(docs):
     mix = lambda d: mixing.mix_sources(d, [3, 1, 2]).collect()
     found = mix(docs)
     assert len(found) == len(ROWS)
