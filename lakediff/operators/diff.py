@@ -31,6 +31,31 @@ def row_checksums(df: DataFrame, keys: list[str], cols: list[str], extra: list[s
     return df.select(*extra, *keys, legacy_digest(*keys, *cols).alias("md5"))
 
 
+def compare_digests(target: DataFrame, extract: DataFrame, held: DataFrame, keys: list[str]) -> DataFrame:
+    """How two digest tables (``keys``, ``md5``) with unique keys compare, as one row of counts.
+
+    ``target_rows``, ``extract_rows`` and the NULL digests of either count whole tables. All
+    other keys but the ``held`` ones are in ``only_target``, in ``only_extract``, or on both
+    sides with digests that are the ``same``, ``different`` or, if one is NULL, ``undecided``.
+    """
+    t = target.select(*keys, F.col("md5").alias("_t"), F.lit(True).alias("_in_t"))
+    e = extract.select(*keys, F.col("md5").alias("_e"), F.lit(True).alias("_in_e"))
+    j = t.join(e, keys, "full").join(held.select(*keys, F.lit(True).alias("_held")), keys, "left")
+    in_t, in_e, free = F.col("_in_t").isNotNull(), F.col("_in_e").isNotNull(), F.col("_held").isNull()
+    both = free & in_t & in_e
+    return j.agg(
+        F.count_if(in_t).alias("target_rows"),
+        F.count_if(in_e).alias("extract_rows"),
+        F.count_if(in_t & F.col("_t").isNull()).alias("target_null_digests"),
+        F.count_if(in_e & F.col("_e").isNull()).alias("extract_null_digests"),
+        F.count_if(free & in_t & ~in_e).alias("only_target"),
+        F.count_if(free & in_e & ~in_t).alias("only_extract"),
+        F.count_if(both & (F.col("_t") == F.col("_e"))).alias("same"),
+        F.count_if(both & (F.col("_t") != F.col("_e"))).alias("different"),
+        F.count_if(both & (F.col("_t").isNull() | F.col("_e").isNull())).alias("undecided"),
+    )
+
+
 def align(
     old: DataFrame,
     new: DataFrame,

@@ -141,6 +141,23 @@ def snapshots(docs: DataFrame) -> DataFrame:
     )
 
 
+def current_snapshots(parsed: DataFrame) -> DataFrame:
+    """The current snapshot of each table's newest document, with that document's path,
+    location and update time.
+
+    Each document is cut down to these few columns before the newest is chosen, so
+    whole documents are never shuffled. Tables without a current snapshot are left out.
+    """
+    current = F.get(F.filter(F.col("doc.snapshots"), lambda s: s["snapshot-id"] == current_snapshot_id()), F.lit(0))
+    narrow = documents_ok(parsed).select("table_name", F.struct(
+        F.col("doc.`last-updated-ms`").alias("updated_ms"), "metadata_path", F.col("doc.location").alias("location"),
+        current["snapshot-id"].alias("snapshot_id"), current["parent-snapshot-id"].alias("parent_id"),
+        current["sequence-number"].alias("sequence_number"), current["manifest-list"].alias("manifest_list"),
+    ).alias("newest"))
+    newest = narrow.groupBy("table_name").agg(F.max("newest").alias("newest")).select("table_name", "newest.*")
+    return newest.where("snapshot_id is not null").withColumn("last_updated", millis_ts(F.col("updated_ms"))).drop("updated_ms")
+
+
 def table_snapshots(latest: DataFrame) -> DataFrame:
     """The contract view of :func:`snapshots` over latest documents."""
     return snapshots(latest).select(

@@ -10,7 +10,8 @@ for ``compat`` mode, where a missed update carries forward.
 
 ``sync_by_partition_rewrite`` is the copy-on-write variant: it keeps a single
 date-partitioned table and, per extract, stages and rewrites only the
-partitions rows leave or enter, then removes partitions left empty.
+partitions rows leave or enter, then removes partitions left empty. What it is
+about to do is recorded first, so a stopped run can be repeated.
 
 ``resolve_changes`` is the merge-on-read variant: the state as of an extract is
 the base plus the latest appended change per key.
@@ -20,6 +21,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +29,8 @@ from pyspark.sql import functions as F
 from lakediff.operators.diff import align, labelled
 from lakediff.operators.ingest import assert_unique_keys
 from lakediff.operators.merge import ACTION, STAMP, sync_snapshot
-from lakediff.session import list_files, path_exists, remove_own_folder, touch
+from lakediff.operators.tables import NULL_PARTITION
+from lakediff.session import list_files, list_subfolders, remove_own_folder, touch
 from lakediff.sources.patients import read_target
 
 
@@ -64,9 +67,36 @@ def reopen(spark: SparkSession, out_dir: str, extract_no: int) -> None:
     touch(spark, f"{out_dir}/_progress/reopened-{_turn(spark, out_dir) + 1}-{extract_no:02d}")
 
 
-def _write_state(spark: SparkSession, out_dir: str, extract_no: int, state: DataFrame, turn: int) -> str:
+CHANGES = "extract_no int, inserted bigint, updated bigint, deleted bigint, rows_after bigint"
+
+
+def _write_changes(spark: SparkSession, state: str, before: str | None, extract_no: int, stamp: str) -> None:
+    """Counts what the extract did to the state, in the state's own folder. Rows that an extract
+    inserts or updates carry its stamp; what is missing from the sum was deleted."""
+    own = F.col(STAMP) == stamp if before else F.lit(False)
+    found = read_target(spark, state).agg(
+        F.count_if(own & (F.col(ACTION) == "I")).alias("inserted"), F.count_if(own & (F.col(ACTION) == "U")).alias("updated"), F.count(F.lit(1)).alias("rows_after")
+    )
+    rows = read_target(spark, before or state).count()
+    deleted = F.lit(rows) + F.col("inserted") - F.col("rows_after")
+    found.select(F.lit(extract_no).alias("extract_no"), "inserted", "updated", deleted.alias("deleted"), "rows_after").write.parquet(f"{state}/_changes")
+
+
+def applied_changes(spark: SparkSession, out_dir: str) -> DataFrame:
+    """For each applied extract, the rows it inserted, updated and deleted and the rows after it,
+    from a sequence that ran with ``count_changes``."""
+    states = [path for n, path in completed_states(spark, out_dir).items() if n]
+    if not states:
+        return spark.createDataFrame([], CHANGES)
+    return spark.read.schema(CHANGES).parquet(*[f"{path}/_changes" for path in states])
+
+
+def _write_state(spark: SparkSession, out_dir: str, extract_no: int, state: DataFrame, turn: int, before: str | None = None, stamp: str | None = None) -> str:
+    """Writes a state, with ``stamp`` also what changed since ``before``, and commits both by one marker."""
     name = f"{extract_no:02d}-{turn}-{uuid.uuid4().hex[:8]}"
     state.hint("rebalance", STAMP).write.partitionBy(STAMP).parquet(f"{out_dir}/state/{name}")
+    if stamp:
+        _write_changes(spark, f"{out_dir}/state/{name}", before, extract_no, stamp)
     touch(spark, f"{out_dir}/_progress/{name}")
     return f"{out_dir}/state/{name}"
 
@@ -83,13 +113,15 @@ def sync_sequence(
     cols: list[str],
     mode: str = "safe",
     validate: bool = True,
+    count_changes: bool = False,
 ) -> str:
     """Apply ``extract_numbers`` in order to ``seed_state``; returns the final state's folder.
 
     ``clean`` holds ``extract_no``, the key and ``cols`` with one row per
     extract and key (ideally a table partitioned by ``extract_no``, so each step
     reads only its extract); ``held`` lists ``(extract_no, key)`` to keep.
-    Every state is written partitioned by ``sat_end_dts``.
+    Every state is written partitioned by ``sat_end_dts``; for ``count_changes`` see
+    :func:`applied_changes`.
     """
     done = completed_states(spark, out_dir)
     if validate and not done:
@@ -107,15 +139,11 @@ def sync_sequence(
         batch = clean.filter(F.col("extract_no") == n).select(key, *cols)
         keep = held.filter(F.col("extract_no") == n).select(key)
         nxt = sync_snapshot(state, batch, [key], cols, stamp_for(run_date, n), mode, held=keep)
-        done[n] = _write_state(spark, out_dir, n, nxt, turn)
+        done[n] = _write_state(spark, out_dir, n, nxt, turn, done[last], stamp_for(run_date, n) if count_changes else None)
         last = n
     return done[last]
 
 
-# Folder name Spark gives the partition of NULL values.
-NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-
-
 def _partition_in(values: list) -> Column:
     """Rows whose partition value is in ``values``; a None entry selects the NULL partition."""
     cond = F.col(STAMP).isin([v for v in values if v is not None])
@@ -129,6 +157,34 @@ def touched_partitions(labelled_changes: DataFrame, stamp: str) -> DataFrame:
     return leave.unionByName(enter).distinct()
 
 
+REWRITES = "extract_no int, sat_end_dts string, rows_before bigint, rows_after bigint"
+
+
+def _rewrites(spark: SparkSession, out_dir: str) -> dict[int, tuple[str, str]]:
+    """Recorded ``extract_no -> (rewrite, table)``. A record is an empty file that is created once
+    the new partitions and their report are complete, before the table changes."""
+    names = [name.split("-") for name in list_files(spark, f"{out_dir}/_rewrites")]
+    return {int(n): (f"{n}-{tag}", table) for n, tag, table in sorted(x for x in names if len(x) == 3)}
+
+
+def _rewrite_report(spark: SparkSession, out_dir: str, rewrites: list[str]) -> DataFrame:
+    if not rewrites:
+        return spark.createDataFrame([], REWRITES)
+    return spark.read.schema(REWRITES).parquet(*[f"{out_dir}/report/{name}" for name in rewrites])
+
+
+def _restored(spark: SparkSession, out_dir: str, seed_state: DataFrame) -> DataFrame:
+    """The rows after the last recorded rewrite: its new partitions, and the others as they are in
+    its table. What the rewrite may have left half done in the table is not read."""
+    done = _rewrites(spark, out_dir)
+    if not done:
+        return seed_state
+    rewrite, table = done[max(done)]
+    touched = [r[STAMP] for r in _rewrite_report(spark, out_dir, [rewrite]).select(STAMP).collect()]
+    in_touched = F.coalesce(_partition_in(touched), F.lit(False))
+    return read_target(spark, f"{out_dir}/table/{table}").filter(~in_touched).unionByName(read_target(spark, f"{out_dir}/stage/{rewrite}"))
+
+
 def sync_by_partition_rewrite(
     spark: SparkSession,
     seed_state: DataFrame,
@@ -142,18 +198,20 @@ def sync_by_partition_rewrite(
 ) -> tuple[str, DataFrame]:
     """Copy-on-write sync of one table; returns its folder and the partition report.
 
-    Per extract: label changes against the current table, find the touched
-    partitions (a list bounded by the number of distinct change dates), stage
-    their new contents in a fresh folder, count rows before and after, replace
-    exactly those partitions with a dynamic-overwrite write from the staged
-    copy, and remove partitions left empty. The staged copies stay, so a failed
-    step can be redone from them. The report has
+    Per extract: label changes against the current table, find the touched partitions (a list
+    bounded by the number of distinct change dates), write their new contents and a report of
+    them to fresh folders and record both. Only then are exactly these partitions replaced by
+    a dynamic-overwrite write from the staged copy, and those left empty removed.
+
+    A run that stops anywhere can be repeated with the same ``out_dir``: it restores the table
+    from the last record in a new folder and goes on with the next extract. The report has
     ``(extract_no, sat_end_dts, rows_before, rows_after)``.
     """
-    table = f"{out_dir}/table"
-    seed_state.select(key, *cols, ACTION, STAMP).write.partitionBy(STAMP).parquet(table)
-    report_dir = f"{out_dir}/_report"
-    for n in sorted(extract_numbers):
+    table_name = uuid.uuid4().hex[:8]
+    table = f"{out_dir}/table/{table_name}"
+    last = max(_rewrites(spark, out_dir), default=0)
+    _restored(spark, out_dir, seed_state).select(key, *cols, ACTION, STAMP).write.partitionBy(STAMP).parquet(table)
+    for n in sorted(n for n in extract_numbers if n > last):
         stamp = stamp_for(run_date, n)
         current = read_target(spark, table)
         batch = clean.filter(F.col("extract_no") == n).select(key, *cols)
@@ -163,34 +221,22 @@ def sync_by_partition_rewrite(
         if not touched:
             continue
         in_touched = _partition_in(touched)
-        before = {
-            r[STAMP]: r["n"]
-            for r in current.filter(in_touched).groupBy(STAMP).agg(F.count(F.lit(1)).alias("n")).collect()
-        }
+        count = F.count(F.lit(1))
+        before = dict(current.filter(in_touched).groupBy(STAMP).agg(count).collect())
+        rewrite = f"{n:02d}-{uuid.uuid4().hex[:8]}"
         nxt = sync_snapshot(current, batch, [key], cols, stamp, "safe", held=keep)
-        stage = f"{out_dir}/stage/{n:02d}"
-        nxt.filter(in_touched).write.partitionBy(STAMP).parquet(stage)
-        staged = read_target(spark, stage)
-        after = {r[STAMP]: r["n"] for r in staged.groupBy(STAMP).agg(F.count(F.lit(1)).alias("n")).collect()}
-        (
-            staged.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(STAMP)
-            .parquet(table)
-        )
-        for p in touched:
-            if after.get(p, 0) == 0:
-                remove_own_folder(spark, f"{table}/{STAMP}={NULL_PARTITION if p is None else p}")
-        rows = [(n, p, int(before.get(p, 0)), int(after.get(p, 0))) for p in touched]
-        spark.createDataFrame(rows, "extract_no int, sat_end_dts string, rows_before bigint, rows_after bigint").coalesce(
-            1
-        ).write.mode("append").parquet(report_dir)
-    report = spark.read.schema("extract_no int, sat_end_dts string, rows_before bigint, rows_after bigint").parquet(
-        report_dir
-    ) if path_exists(spark, report_dir) else spark.createDataFrame(
-        [], "extract_no int, sat_end_dts string, rows_before bigint, rows_after bigint"
-    )
-    return table, report
+        nxt.filter(in_touched).write.partitionBy(STAMP).parquet(f"{out_dir}/stage/{rewrite}")
+        staged = read_target(spark, f"{out_dir}/stage/{rewrite}")
+        after = dict(staged.groupBy(STAMP).agg(count).collect())
+        rows = [(n, p, before.get(p, 0), after.get(p, 0)) for p in touched]
+        spark.createDataFrame(rows, REWRITES).coalesce(1).write.parquet(f"{out_dir}/report/{rewrite}")
+        touch(spark, f"{out_dir}/_rewrites/{rewrite}-{table_name}")
+        staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(STAMP).parquet(table)
+        emptied = {NULL_PARTITION if p is None else p for p in touched if p not in after}
+        for name in list_subfolders(spark, table):
+            if unquote(name.partition("=")[2]) in emptied:
+                remove_own_folder(spark, f"{table}/{name}")
+    return table, _rewrite_report(spark, out_dir, [name for name, _ in _rewrites(spark, out_dir).values()])
 
 
 def resolve_changes(

@@ -9,8 +9,15 @@ run may still read; each run writes to its own fresh location instead.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lakediff.session import new_run_dir
+from lakediff.sources.metadata_folder import source_file
+
+# Folder name Spark gives the partition of NULL values.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 def _quote(name: str) -> str:
     return ".".join(f"`{p}`" for p in name.split("."))
@@ -61,10 +68,27 @@ def insert_select(spark: SparkSession, name: str, df: DataFrame, sort_by: list[s
     ordered.sortWithinPartitions(*part_cols, *sort_by).write.insertInto(name, overwrite=overwrite)
 
 
-def reload_table(spark: SparkSession, name: str, df: DataFrame) -> None:
-    """Truncates a staging table and refills it with ``df`` (the per-run digest table)."""
-    spark.sql(f"TRUNCATE TABLE {_quote(name)}")
-    df.select(*spark.table(name).columns).write.insertInto(name)
+def reload_table(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
+    """Empties a staging table and refills it with ``df``; returns the table.
+
+    The table is created at its first use and stays where it is from then on. ``df`` must
+    not read it, and a DataFrame of the table is good until the next refill.
+    """
+    if not spark.catalog.tableExists(name):
+        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
+        spark.sql(f"CREATE TABLE {_quote(name)} ({cols}) USING parquet LOCATION '{new_run_dir(spark, 'staging')}'")
+    df.select(*spark.table(name).columns).write.insertInto(name, overwrite=True)
+    return spark.table(name)
+
+
+def stored_partitions(spark: SparkSession, path: str, column: str) -> DataFrame:
+    """The partition folders of a stored table with the rows in their files: (``column``, ``rows``).
+
+    The value comes from the folder's name, as text; the files' own columns are not read.
+    """
+    files = spark.read.schema("_none int").parquet(path, recursiveFileLookup=True).select(source_file().alias("file"))
+    value = F.regexp_extract("file", f"/{column}=([^/]*)/[^/]*$", 1)
+    return files.groupBy(F.when(value != NULL_PARTITION, F.url_decode(F.replace(value, F.lit("+"), F.lit("%2B")))).alias(column)).agg(F.count(F.lit(1)).alias("rows"))
 
 
 def replace_view(spark: SparkSession, name: str, sql: str) -> None:

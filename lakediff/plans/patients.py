@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from lakediff.functions.rows import any_differs, batch_start, legacy_digest
 from lakediff.operators import audit, history, ingest
 from lakediff.operators.diff import change_details as _change_details
-from lakediff.operators.diff import diff_snapshots, row_checksums as _row_checksums
+from lakediff.operators.changelog import append_changes
+from lakediff.operators.diff import compare_digests, diff_snapshots, row_checksums as _row_checksums
 from lakediff.operators.merge import merge_changes, sync_snapshot
 from lakediff.operators.sequence import (
     completed_states,
@@ -28,7 +29,7 @@ from lakediff.operators.sequence import (
     sync_by_partition_rewrite,
     sync_sequence,
 )
-from lakediff.operators.tables import create_partitioned_table, insert_select
+from lakediff.operators.tables import create_partitioned_table, insert_select, reload_table, replace_view, stored_partitions
 from lakediff.operators.timeline import change_log, states_of, sync_timeline
 from lakediff.session import list_subfolders, new_run_dir, path_exists
 from lakediff.sources.patients import (
@@ -153,14 +154,31 @@ def _first(spark: SparkSession, tables_dir: str):
 
 def row_checksums(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Legacy digests of state 0 (as extract 0) and of every clean extract row,
-    written as a staging table that each run refills."""
-    run = new_run_dir(spark, "checksums")
+    in a staging table that each run empties and refills."""
     seed = seed_state(spark, tables_dir).withColumn("extract_no", F.lit(0))
     both = seed.select("extract_no", KEY, *TRACKED).unionByName(lazy_clean(spark, tables_dir))
-    _row_checksums(both, [KEY], TRACKED, extra=["extract_no"]).write.partitionBy("extract_no").parquet(f"{run}/checksums")
-    return spark.read.schema("extract_no int, patientid bigint, md5 string").parquet(f"{run}/checksums").select(
-        "extract_no", KEY, "md5"
-    )
+    return reload_table(spark, "row_digests", _row_checksums(both, [KEY], TRACKED, extra=["extract_no"]))
+
+
+def staged_digest_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the staged digests of target and extract compare before each merge of the digest-rule sync.
+
+    Each turn points one view at the next extract, refills both digest tables, counts and
+    merges. The queries behind the digest tables never change; only what the view shows does.
+    """
+    run = new_run_dir(spark, "staged-sync")
+    ing = ingested(spark, tables_dir, run)
+    ing.clean().createOrReplaceTempView("delivered_extracts")
+    seed, found = seed_state(spark, tables_dir), []
+    for n in EXTRACTS:
+        state = sync_sequence(spark, seed, ing.clean(), ing.held(), list(range(1, n)), RUN_DATE, run, KEY, TRACKED, "compat")
+        replace_view(spark, "current_extract", f"SELECT * FROM delivered_extracts WHERE extract_no = {n}")
+        target = reload_table(spark, "target_digests", _row_checksums(read_target(spark, state), [KEY], TRACKED))
+        extract = reload_table(spark, "extract_digests", _row_checksums(spark.table("current_extract"), [KEY], TRACKED))
+        held = ing.held().filter(F.col("extract_no") == n)
+        found.append((n, *compare_digests(target, extract, held, [KEY]).first()))
+    counts = ["target_rows", "extract_rows", "target_null_digests", "extract_null_digests", "only_target", "only_extract", "same", "different", "undecided"]
+    return spark.createDataFrame(found, ", ".join(["extract_no int", *[f"{c} bigint" for c in counts]]))
 
 
 def diff_first_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -213,9 +231,8 @@ def _sequence(spark: SparkSession, tables_dir: str, mode: str, out_dir: str | No
               upto: int = LAST_EXTRACT) -> str:
     run = out_dir or new_run_dir(spark, f"sync-{mode}")
     ing = ingested(spark, tables_dir, run)
-    numbers = [n for n in EXTRACTS if n <= upto]
     return sync_sequence(
-        spark, seed_state(spark, tables_dir), ing.clean(), ing.held(), numbers, RUN_DATE, run, KEY, TRACKED, mode
+        spark, seed_state(spark, tables_dir), ing.clean(), ing.held(), list(range(1, upto + 1)), RUN_DATE, run, KEY, TRACKED, mode
     )
 
 
@@ -273,9 +290,17 @@ def _written_log(spark: SparkSession, tables_dir: str, run_dir: str) -> DataFram
     ).parquet(f"{run_dir}/log").select("extract_no", KEY, "action", *TRACKED, "change_date")
 
 
+def append_change_log(spark: SparkSession, tables_dir: str, log_dir: str, upto: int = LAST_EXTRACT) -> DataFrame:
+    """Brings the change log in ``log_dir`` up to extract ``upto``; returns the whole log.
+
+    Extracts that it has are neither read nor written again."""
+    keys = ingest.key_table(read_extracts(spark, tables_dir))
+    return append_changes(spark, log_dir, seed_state(spark, tables_dir), keys, upto, RUN_DATE, KEY, TRACKED)
+
+
 def extract_change_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every I / U / D of the sequence with its values and change date, appended as a log table."""
-    return _written_log(spark, tables_dir, new_run_dir(spark, "change-log"))
+    """Every I / U / D of the sequence with its values and change date, appended to a new log."""
+    return append_change_log(spark, tables_dir, new_run_dir(spark, "change-log"))
 
 
 def merge_change_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -508,12 +533,8 @@ def target_partition_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sync_all_extracts_partitions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The partitions of the stored final table with their rows.
-
-    Only the partition column is read, whose values are the table's folders. Each
-    state is stored afresh, so a partition that lost all its rows has no folder.
-    """
-    return sync_all_extracts(spark, tables_dir).groupBy("sat_end_dts").agg(F.count(F.lit(1)).alias("rows"))
+    """The partitions of the stored final table with their rows, to check how it lies on disk."""
+    return stored_partitions(spark, _sequence(spark, tables_dir, "safe"), "sat_end_dts")
 
 
 def site_change_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from lakediff.operators import documents as D
 from lakediff.operators import manifests as M
+from lakediff.operators.compaction import compaction_groups
 from lakediff.session import new_run_dir
+from lakediff.sources.metadata_folder import read_metadata_folder
 from lakediff.sources.metadata import (
     parse_documents,
     read_descriptions,
@@ -265,6 +267,11 @@ def small_files_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.small_files(_live_current(spark, tables_dir))
 
 
+def compaction_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which small live data files of each table partition to rewrite together."""
+    return compaction_groups(_live_current(spark, tables_dir))
+
+
 def partition_file_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Live data files, records and bytes per table partition."""
     return M.partition_stats(_live_current(spark, tables_dir))
@@ -330,6 +337,22 @@ def reclaimable_files(spark: SparkSession, tables_dir: str, retain_days: int = R
     return M.reclaimable(_entries(spark, tables_dir, plan))
 
 
+def metadata_folder_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The file entries of each table's current snapshot, straight from a folder of metadata files.
+
+    Documents that can't be read are listed in a reject table. Of the documents with one
+    location the newest counts; a table without a current snapshot has no rows.
+    """
+    found = read_metadata_folder(spark, folder)
+    found.rejected.write.parquet(f"{new_run_dir(spark, 'metadata-folder')}/rejected")
+    current = D.current_snapshots(found.documents)
+    entries = M.file_entries(M.snapshot_manifests(current, found.manifest_lists), found.manifest_entries)
+    return entries.select(
+        "metadata_path", F.col("location"), "last_updated", "snapshot_id", "parent_id", "sequence_number",
+        "manifest_path", "file_path", "status", "content", "entry_snapshot_id",
+    ).distinct()
+
+
 # Reference SQL (DuckDB dialect) over the input tables ``metadata_documents``,
 # ``manifest_lists``, ``manifest_entries`` and ``table_descriptions``. Tests
 # compare each job with its statement; keep both in step.

@@ -18,13 +18,15 @@ extracts.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
 from lakediff.operators import ingest
-from lakediff.operators.sequence import completed_states, reopen, sync_sequence
+from lakediff.operators.sequence import applied_changes, completed_states, reopen, sync_sequence
 from lakediff.session import new_run_dir, path_exists
 from lakediff.sources.patients import EXTRACT_SCHEMA, KEY, TRACKED, read_target
 
@@ -68,7 +70,7 @@ class ExtractSync:
         clean = keys.filter(~F.col("held")).select("extract_no", KEY, *TRACKED)
         held = keys.filter(F.col("held")).select("extract_no", KEY)
         seed = ingest.seed_state(self.seed)
-        return sync_sequence(self.spark, seed, clean, held, numbers, self.run_date, self.run, KEY, TRACKED, "safe")
+        return sync_sequence(self.spark, seed, clean, held, numbers, self.run_date, self.run, KEY, TRACKED, "safe", count_changes=True)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         out = f"{self.landing}/batch_id={batch_id}"
@@ -102,7 +104,29 @@ class ExtractSync:
         seed = ingest.seed_state(self.seed)
         empty = self.spark.createDataFrame([], "extract_no int, patientid bigint, age int, gender int, ethnicity int")
         return sync_sequence(self.spark, seed, empty, empty.select("extract_no", KEY), list(range(1, self.last + 1)),
-                             self.run_date, self.run, KEY, TRACKED, "safe")
+                             self.run_date, self.run, KEY, TRACKED, "safe", count_changes=True)
+
+    def progress(self) -> DataFrame:
+        """One row per extract: the rows read from the stream, and what its one valid application did.
+
+        A replayed micro-batch overwrites its own rows, and the counts of an application lie in the
+        state that it wrote and count with it, so neither depends on where the stream stopped.
+        """
+        read = self._landed().groupBy("extract_no").agg(F.count(F.lit(1)).alias("rows_read")) if path_exists(self.spark, self.landing) else None
+        applied = applied_changes(self.spark, self.run)
+        if read is None:
+            return applied.select("extract_no", F.lit(0).cast("long").alias("rows_read"), "inserted", "updated", "deleted", "rows_after")
+        return applied.join(read, "extract_no", "left").select("extract_no", F.coalesce("rows_read", F.lit(0)).alias("rows_read"), "inserted", "updated", "deleted", "rows_after")
+
+
+def start_extract_stream(spark: SparkSession, landing_dir: str, sink: ExtractSync, files_per_batch: int | None = None) -> StreamingQuery:
+    """Starts streaming the files in ``landing_dir`` from where the last stream of the sink's folder
+    stopped; it ends with the files that are there. It may be stopped at any time."""
+    reader = spark.readStream.schema(EXTRACT_SCHEMA)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    stream = reader.parquet(landing_dir).writeStream.foreachBatch(sink)
+    return stream.option("checkpointLocation", f"{sink.run}/_checkpoint").trigger(availableNow=True).start()
 
 
 def run_extract_stream(spark: SparkSession, landing_dir: str, seed: DataFrame, run_dir: str,
@@ -115,20 +139,20 @@ def run_extract_stream(spark: SparkSession, landing_dir: str, seed: DataFrame, r
     micro-batch takes all files that are there unless ``files_per_batch`` is given.
     """
     sink = ExtractSync(spark, seed, run_dir, last=last)
-    reader = spark.readStream.schema(EXTRACT_SCHEMA)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    stream = reader.parquet(landing_dir)
-    query = (
-        stream.writeStream.foreachBatch(sink)
-        .option("checkpointLocation", f"{run_dir}/_checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    start_extract_stream(spark, landing_dir, sink, files_per_batch).awaitTermination()
     return read_target(spark, sink.finish())
 
 
+def extract_stream_progress(spark: SparkSession, landing_dir: str, seed: DataFrame, run_dir: str, last: int = LAST_EXTRACT,
+                            files_per_batch: int | None = None) -> DataFrame:
+    """Streams what is left of ``landing_dir`` like :func:`run_extract_stream` and returns the progress table, stored in ``run_dir``."""
+    run_extract_stream(spark, landing_dir, seed, run_dir, last, files_per_batch)
+    path = f"{run_dir}/progress/{uuid.uuid4().hex[:8]}"
+    progress = ExtractSync(spark, seed, run_dir, last=last).progress()
+    progress.write.parquet(path)
+    return spark.read.schema(progress.schema).parquet(path)
+
+
 def stream_extract_sync(spark: SparkSession, landing_dir: str, seed: DataFrame, run_dir: str | None = None) -> DataFrame:
     """Final target after streaming all extract files in ``landing_dir``, late and repeated ones included."""
     return run_extract_stream(spark, landing_dir, seed, run_dir or new_run_dir(spark, "stream-sync"))
