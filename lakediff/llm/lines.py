@@ -46,27 +46,33 @@ def _outer_hashes() -> list[Column]:
     return found
 
 
-def _inner_hashes() -> Column:
-    """The neighbourhood members of a line for its ``slot``: (hash, side). Lines of one
-    length meet with the same character left out (side 0); of two lengths, the
-    shorter line as it is (side 1) meets the longer with one left out (side 2)."""
+def _half() -> Column:
+    """The half of a line that its ``slot`` leaves out; of the longer of two lines with its extra character."""
     cases = F.when(F.lit(False), F.lit(None))
     for slot in range(2 * _PARTS):
         _, first, last = _bounds(slot)
-        if slot < _PARTS:
-            found = F.expr(f"transform(sequence({first}, {last} - 1), p -> struct(xxhash64(p, left(line, p), substring(line, p + 2)) as hash, 0 as side))")
-            found = F.concat(found, F.array(F.struct(F.expr("xxhash64(-1, line)").alias("hash"), F.lit(1).alias("side"))))
-        else:
-            found = F.expr(f"transform(sequence({first}, {last}), p -> struct(xxhash64(-1, concat(left(line, p), substring(line, p + 2))) as hash, 2 as side))")
-        cases = cases.when(F.col("slot") == slot, found)
+        cases = cases.when(F.col("slot") == slot, F.expr(f"substring(line, {first} + 1, {last} - {first} + {int(slot >= _PARTS)})"))
     return cases
 
 
-def repeated_lines(docs: DataFrame, near_chars: int = 20) -> DataFrame:
-    """The lines of ``docs`` (id, text) that stand earlier, by id and then position.
+def _inner_hashes() -> Column:
+    """The neighbourhood members of a line for its ``slot``: (hash, side). Lines with the same
+    ``outer`` hash agree in the other half, so only ``half`` is hashed. Lines of one length meet
+    with the same character left out (side 0); of two lengths, the shorter line as it is
+    (side 1) meets the longer with one left out (side 2)."""
+    left_out = lambda member: F.expr(f"transform(if(half = '', array(), sequence(0, length(half) - 1)), p -> {member})")
+    one_length = left_out("struct(xxhash64(outer, p, left(half, p), substring(half, p + 2)) as hash, 0 as side)")
+    shorter = F.array(F.struct(F.xxhash64("outer", "half").alias("hash"), F.lit(1).alias("side")))
+    longer = left_out("struct(xxhash64(outer, concat(left(half, p), substring(half, p + 2))) as hash, 2 as side)")
+    return F.when(F.col("slot") < _PARTS, F.concat(one_length, shorter)).otherwise(longer)
+
+
+def repeated_lines(docs: DataFrame) -> DataFrame:
+    """The lines of ``docs`` (id, text) that stand earlier, by id and then position,
+    as they are or one edit apart.
 
     Returns ``id`` and ``mark`` (of the line in its text). Blank lines never count
-    as repeated; lines under ``near_chars`` characters only if they are the same.
+    as repeated; all others do, however short.
     """
     folder = new_run_dir(docs.sparkSession, "repeated-lines")
 
@@ -79,8 +85,7 @@ def repeated_lines(docs: DataFrame, near_chars: int = 20) -> DataFrame:
     place = F.struct("id", "line_no")
     # Slot -1 has the whole line, for equal ones; the others are for lines one edit apart.
     whole = F.xxhash64(F.lit(-2), "line")
-    keys = F.when(F.col("n") >= near_chars, F.array(whole, *_outer_hashes())).otherwise(F.array(whole))
-    keyed = lines.select("id", "line_no", F.xxhash64("line").alias("line_hash"), F.posexplode(keys).alias("slot", "outer")).withColumn("slot", F.col("slot") - 1)
+    keyed = lines.select("id", "line_no", F.xxhash64("line").alias("line_hash"), F.posexplode(F.array(whole, *_outer_hashes())).alias("slot", "outer")).withColumn("slot", F.col("slot") - 1)
     shared = keyed.groupBy("outer").agg(F.min("line_hash").alias("a"), F.max("line_hash").alias("b"), F.min("id").alias("first_id"), F.max("slot").alias("s"), F.count("*").alias("n"))
     hits = kept(keyed.join(shared.where("a != b or s = -1 and n > 1").select("outer", "first_id"), "outer"), "hits")
     equal = hits.where("slot = -1")
@@ -91,7 +96,8 @@ def repeated_lines(docs: DataFrame, near_chars: int = 20) -> DataFrame:
 
     near = docs.join(slots, "id").select("id", F.split("text", "\n").alias("lines"), F.explode("slots").alias("s"))
     near = near.select("id", "s.*", _bare(F.element_at("lines", F.col("s.line_no") + 1)).alias("line")).join(same.select("id", "line_no"), ["id", "line_no"], "left_anti")
-    near = kept(near, "near").withColumn("n", F.length("line"))
+    near = near.withColumn("n", F.length("line")).withColumns({"half": _half(), "outer": F.element_at(F.array(*_outer_hashes()), F.col("slot") + 1)})
+    near = kept(near, "near")
     members = near.select("id", "line_no", F.explode(_inner_hashes()).alias("m")).select("id", "line_no", "m.*")
     group = Window.partitionBy("hash")  # different lines that differ in one character: few
     earliest = lambda side: F.min(F.when(F.col("side") == side, place)).over(group)
@@ -103,18 +109,35 @@ def repeated_lines(docs: DataFrame, near_chars: int = 20) -> DataFrame:
     return same.select("id", "mark").union(close)
 
 
-def drop_repeated_lines(docs: DataFrame, near_chars: int = 20) -> DataFrame:
+def _with_kept_lines(docs: DataFrame) -> DataFrame:
+    """Each row of ``docs`` as ``row`` (all columns but the text), its ``lines`` and those ``kept``."""
+    others = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"])
+    keyed = docs.select(others.alias("row"), "text", F.coalesce("doc_id", F.lit(_LOWEST)).alias("id"))
+    marks = repeated_lines(keyed.select("id", "text")).groupBy("id").agg(F.collect_set("mark").alias("marks"))
+    found = keyed.join(marks, "id", "left").withColumn("lines", F.split("text", "\n"))
+    kept = F.when(F.col("marks").isNull(), F.col("lines")).otherwise(F.filter("lines", lambda x, i: ~F.array_contains("marks", _mark(i, _bare(x)))))
+    return found.withColumn("kept", kept)
+
+
+def _columns(docs: DataFrame) -> list[Column]:
+    return [F.array_join("kept", "\n").alias("text") if c == "text" else F.col(f"row.`{c}`") for c in docs.columns]
+
+
+def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` (doc_id, text and any others) without lines that stand earlier.
 
     Earlier means in a document with a smaller ``doc_id`` (NULL is the smallest) or
-    higher up in the same one. Adds ``n_lines`` and ``n_removed``. Documents stay
-    even if nothing is left of them; NULL texts stay NULL. Rows with the same id
-    are seen as one document: the same line at the same place is no repeat.
+    higher up in the same one. Adds ``n_lines`` and ``n_removed``, in place of columns
+    with these names. Documents stay even if nothing is left of them; NULL texts stay
+    NULL. Rows with the same id are seen as one document: the same line at the same
+    place is no repeat.
     """
-    keyed = docs.withColumns({"n_lines": F.lit(0), "n_removed": F.lit(0)}).select(F.struct(*[docs[c] for c in docs.columns if c != "text"]).alias("row"), "text", F.coalesce("doc_id", F.lit(_LOWEST)).alias("id"))
-    marks = repeated_lines(keyed.select("id", "text"), near_chars).groupBy("id").agg(F.collect_set("mark").alias("marks"))
-    found = keyed.join(marks, "id", "left").withColumn("lines", F.split("text", "\n"))
-    kept = F.when(F.col("marks").isNull(), F.col("lines")).otherwise(F.filter("lines", lambda x, i: ~F.array_contains("marks", _mark(i, _bare(x)))))
-    found = found.withColumn("kept", kept)
-    columns = [F.array_join("kept", "\n").alias("text") if c == "text" else F.col(f"row.`{c}`") for c in docs.columns if c not in ("n_lines", "n_removed")]
-    return found.select(*columns, F.coalesce(F.size("lines"), F.lit(0)).cast("long").alias("n_lines"), (F.size("lines") - F.size("kept")).cast("long").alias("n_removed"))
+    columns = [x for c, x in zip(docs.columns, _columns(docs)) if c.lower() not in ("n_lines", "n_removed")]
+    return _with_kept_lines(docs).select(*columns, F.coalesce(F.size("lines"), F.lit(0)).cast("long").alias("n_lines"), (F.size("lines") - F.size("kept")).cast("long").alias("n_removed"))
+
+
+def drop_repeated_documents_and_lines(docs: DataFrame) -> DataFrame:
+    """``docs`` without lines that stand earlier, and without the documents of which these
+    leave nothing. The columns stay as they are; so do texts that were blank or NULL before."""
+    emptied = (F.size("kept") < F.size("lines")) & ~F.exists("kept", lambda x: _bare(x) != "")
+    return _with_kept_lines(docs).where(~F.coalesce(emptied, F.lit(False))).select(*_columns(docs))

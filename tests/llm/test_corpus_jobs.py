@@ -110,7 +110,7 @@ def test_language_scores(docs):
 def test_lines_one_edit_apart_go(spark):
     rows = [(1, "a line of some length here\nshort"), (2, "a line of some lenght here\na line of some length herz"), (3, "a line of same length here\nshort\nshorT\n\n"), (4, "a line of some length her"), (5, None), (None, "short")]
     got = {r.doc_id: r.text for r in lines.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
-    assert got == {None: "short", 1: "a line of some length here", 2: "a line of some lenght here", 3: "shorT\n\n", 4: "", 5: None}
+    assert got == {None: "short", 1: "a line of some length here", 2: "a line of some lenght here", 3: "\n", 4: "", 5: None}
 
 
 def test_nearest_vectors(spark):
