@@ -1,9 +1,10 @@
 """Makes training sequences of a raw corpus, in five stages.
 
-Toxic documents go, lines that stand earlier go, one document of each group of
-near-duplicates stays, credentials are masked unless they are widely copied
-examples, and the rest is packed into sequences. Each stage takes ``(spark, docs, tables_dir)`` and returns a DataFrame;
-it is written as Parquet and read again before the next one.
+Toxic documents go, lines that stand earlier go (and documents that have no others),
+one document of each group of near-duplicates stays, credentials are masked unless
+they are widely copied examples, and the rest is packed into sequences. Each stage
+takes ``(spark, docs, tables_dir)`` and returns a DataFrame; it is written as Parquet
+and read again before the next one.
 """
 
 from __future__ import annotations
@@ -22,8 +23,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents stay, with what is left of their text; ``n_chars`` follows it."""
-    kept = lines.drop_repeated_lines(docs)
+    """What is left of each text stays, and ``n_chars`` follows it; a document that only repeats others goes."""
+    kept = lines.drop_repeated_documents_and_lines(docs)
     return kept.select(*[F.length("text").cast("long").alias(c) if c == "n_chars" else F.col(c) for c in docs.columns])
 
 

@@ -224,7 +224,15 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 80,
 
 
 def keep_one_of_each(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` with one document of each near-duplicate group, the one with the
-    smallest ``doc_id``; rows without an id stay."""
-    groups = near_duplicate_groups(docs, shingle, percent)
-    return docs.join(groups.where("component_id != doc_id").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """``docs`` with one row of each near-duplicate group, the one with the smallest ``doc_id``
+    (NULL is the largest).
+
+    Rows are told apart by id and text: of rows that share an id, each belongs to the group of
+    its own text, and of rows with the same id and text one stays. Blank texts are in no group.
+    """
+    named = docs.select(F.xxhash64("doc_id", "text").alias("_row"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_kept"))
+    groups = near_duplicate_groups(named.select(F.col("_row").alias("doc_id"), "_kept.text"), shingle, percent).select(F.col("doc_id").alias("_row"), "component_id")
+    ids = named.select("_row", "_kept.doc_id").join(groups.distinct(), "_row")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", "_row"))
+    firsts = ids.groupBy("component_id").agg(first.alias("first")).select("first._row")
+    return named.join(firsts, "_row", "left_semi").dropDuplicates(["_row"]).select("_kept.*")
