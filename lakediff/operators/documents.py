@@ -10,6 +10,8 @@ the document itself.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -176,39 +178,46 @@ def snapshot_counters(snaps: DataFrame) -> DataFrame:
     )
 
 
-def ancestry(doc: str = "doc") -> Column:
-    """Array of ``struct(snapshot_id, depth, sequence_number)`` from the current snapshot back through
-    listed parents, evaluated inside the document row.
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` evaluated a single time, also where ``use`` needs it for every element of an array."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
 
-    The walk takes at most ``size(snapshots)`` steps, so a cycle in damaged
-    metadata cannot loop; a snapshot already on the path ends the walk.
-    """
+
+def _parents(doc: str) -> Column:
+    """A document's snapshots as parallel arrays: each snapshot's ``ids``, ``parents`` and ``numbers`` share a place."""
     snaps = F.coalesce(F.col(f"{doc}.snapshots"), F.array())
-    start = current_snapshot_id(doc)
+    field = lambda name: F.transform(snaps, lambda s: s[name])
+    return F.struct(field("snapshot-id").alias("ids"), field("parent-snapshot-id").alias("parents"), field("sequence-number").alias("numbers"))
 
-    def listed(i):
-        return F.filter(snaps, lambda s: s["snapshot-id"] == i)
 
-    init = F.struct(
-        F.when(F.size(listed(start)) > 0, start).alias("cur"),
-        F.array().cast("array<struct<snapshot_id:bigint,depth:int,sequence_number:bigint>>").alias("path"),
-    )
+def _place(of: Column, snapshot_id: Column) -> Column:
+    """Where a snapshot stands in :func:`_parents`, from 0; -1 if it isn't listed."""
+    return (F.array_position(of["ids"], snapshot_id) - 1).cast("int")
+
 
-    def step(acc, i):
-        cur = acc["cur"]
-        seen = F.exists(acc["path"], lambda p: p["snapshot_id"] == cur)
-        take = cur.isNotNull() & ~seen
-        found = F.get(listed(cur), F.lit(0))
-        place = F.struct(
-            cur.alias("snapshot_id"), F.size(acc["path"]).alias("depth"), found["sequence-number"].alias("sequence_number")
+def ancestry(doc: str = "doc") -> Column:
+    """Array of ``struct(snapshot_id, depth, sequence_number)`` from the current snapshot back through
+    listed parents, evaluated inside the document row.
+
+    The walk takes one step for each listed snapshot at most, so a cycle in damaged metadata
+    cannot loop; what it passes a second time is cut off.
+    """
+    empty = F.array().cast("array<struct<snapshot_id:bigint,depth:int,sequence_number:bigint>>")
+
+    def step(acc: Column, i: Column) -> Column:
+        known, at, path = acc["known"], acc["at"], acc["path"]
+        here = F.struct(F.get(known["ids"], at).alias("snapshot_id"), F.size(path).alias("depth"), F.get(known["numbers"], at).alias("sequence_number"))
+        return F.struct(
+            known.alias("known"),
+            F.when(at >= 0, _place(known, F.get(known["parents"], at))).alias("at"),
+            F.when(at >= 0, F.concat(path, F.array(here))).otherwise(path).alias("path"),
         )
-        path = F.when(take, F.concat(acc["path"], F.array(place))).otherwise(acc["path"])
-        parent = found["parent-snapshot-id"]
-        nxt = F.when(take & (F.size(listed(parent)) > 0), parent)
-        return F.struct(nxt.alias("cur"), path.alias("path"))
 
-    walked = F.aggregate(F.sequence(F.lit(1), F.greatest(F.size(snaps), F.lit(1))), init, step)
-    return walked["path"]
+    def walked(known: Column) -> Column:
+        start = F.struct(known.alias("known"), _place(known, current_snapshot_id(doc)).alias("at"), empty.alias("path"))
+        return F.aggregate(known["ids"], start, step, lambda acc: acc["path"])
+
+    return _once(_once(_parents(doc), walked), lambda path: F.slice(path, 1, F.size(F.array_distinct(F.transform(path, lambda p: p["snapshot_id"])))))
 
 
 def snapshot_lineage(latest: DataFrame) -> DataFrame:
@@ -218,16 +227,14 @@ def snapshot_lineage(latest: DataFrame) -> DataFrame:
     )
 
 
-def with_ancestor_ids(latest: DataFrame) -> DataFrame:
-    """Adds ``_ancestors``, the ids on the current line of ancestry."""
-    return latest.withColumn("_ancestors", F.transform(ancestry(), lambda a: a["snapshot_id"]))
+def _ancestor_ids() -> Column:
+    return F.transform(ancestry(), lambda a: a["snapshot_id"])
 
 
 def orphaned_snapshots(latest: DataFrame) -> DataFrame:
     """Listed snapshots off the current line of ancestry (rolled back or abandoned)."""
-    d = with_ancestor_ids(latest)
-    off_line = F.filter(F.col("doc.snapshots"), lambda s: ~F.array_contains(F.col("_ancestors"), s["snapshot-id"]))
-    return d.select("table_name", F.explode(off_line).alias("s")).select(
+    off_line = _once(_ancestor_ids(), lambda line: F.filter(F.col("doc.snapshots"), lambda s: ~F.array_contains(line, s["snapshot-id"])))
+    return latest.select("table_name", F.explode(off_line).alias("s")).select(
         "table_name",
         F.col("s.`snapshot-id`").alias("snapshot_id"),
         millis_ts(F.col("s.`timestamp-ms`")).alias("committed_at"),
@@ -238,22 +245,21 @@ def orphaned_snapshots(latest: DataFrame) -> DataFrame:
 def table_history(latest: DataFrame) -> DataFrame:
     """One row per snapshot-log element: when it became current, its parent, and
     whether it is on the current line of ancestry."""
-    d = with_ancestor_ids(latest)
-
-    def listed(i: Column) -> Column:
-        return F.get(F.filter(F.col("doc.snapshots"), lambda s: s["snapshot-id"] == i), F.lit(0))
 
     # Finished inside the document's row, so that no exploded row carries the document.
-    log = F.transform(
-        F.col("doc.`snapshot-log`"),
-        lambda e: F.struct(
-            millis_ts(e["timestamp-ms"]).alias("made_current_at"),
-            e["snapshot-id"].alias("snapshot_id"),
-            listed(e["snapshot-id"])["parent-snapshot-id"].alias("parent_id"),
-            F.coalesce(F.array_contains(F.col("_ancestors"), e["snapshot-id"]), F.lit(False)).alias("is_current_ancestor"),
-        ),
-    )
-    return d.select("table_name", F.inline(log))
+    def entries(known: Column) -> Column:
+        return F.transform(
+            F.col("doc.`snapshot-log`"),
+            lambda e: F.struct(
+                millis_ts(e["timestamp-ms"]).alias("made_current_at"),
+                e["snapshot-id"].alias("snapshot_id"),
+                F.get(known["listed"]["parents"], _place(known["listed"], e["snapshot-id"])).alias("parent_id"),
+                F.coalesce(F.array_contains(known["line"], e["snapshot-id"]), F.lit(False)).alias("is_current_ancestor"),
+            ),
+        )
+
+    log = _once(F.struct(_parents("doc").alias("listed"), _ancestor_ids().alias("line")), entries)
+    return latest.select("table_name", F.inline(log))
 
 
 def snapshot_as_of(latest: DataFrame, instant: str) -> DataFrame:

@@ -194,31 +194,30 @@ def delete_pressure(summary: DataFrame) -> DataFrame:
     )
 
 
-def files_between(snaps: DataFrame, files: DataFrame) -> DataFrame:
+def files_between(snaps: DataFrame, snap_manifests: DataFrame, entries: DataFrame) -> DataFrame:
     """Files each snapshot made live or retired compared with its listed parent.
 
-    The parent's live set is re-keyed under the child id with one join on the
-    (table, parent) edge, then a full outer join on (table, child, file)
-    compares the two sets.
+    A commit rewrites few manifests and keeps the others, so the manifests of both snapshots are
+    compared first, and only the entries of those on one side are looked at. A live file
+    of one side counts if the other side doesn't have it, neither in a manifest of its own nor
+    in one that both share; for that, the other manifests of just these files are looked up.
     """
-    edges = snaps.select("table_name", "snapshot_id", "parent_id")
+    edge, at = ["table_name", "snapshot_id"], ["table_name", "snapshot_id", "file_path"]
     listed = snaps.select("table_name", F.col("snapshot_id").alias("parent_id"))
-    edges = edges.join(listed, ["table_name", "parent_id"], "left_semi")
-    child = files.select("table_name", "snapshot_id", "file_path", F.col("content").alias("_c"), F.lit(True).alias("_in_child"))
-    parent = (
-        files.select("table_name", F.col("snapshot_id").alias("parent_id"), "file_path", F.col("content").alias("_p"))
-        .join(edges, ["table_name", "parent_id"])
-        .withColumn("_in_parent", F.lit(True))
-    )
-    child = child.join(edges, ["table_name", "snapshot_id"], "left_semi")
-    j = child.join(parent.drop("parent_id"), ["table_name", "snapshot_id", "file_path"], "full")
-    change = F.when(F.col("_in_parent").isNull(), F.lit("added")).when(F.col("_in_child").isNull(), F.lit("removed"))
-    out = j.select(
-        "table_name", "snapshot_id", "file_path", change.alias("change"), F.coalesce("_c", "_p").alias("content")
-    ).filter(F.col("change").isNotNull())
-    return out.join(edges, ["table_name", "snapshot_id"]).select(
-        "table_name", "snapshot_id", "parent_id", "file_path", "change", "content"
-    )
+    edges = snaps.select(*edge, "parent_id").join(listed, ["table_name", "parent_id"], "left_semi")
+    named = snap_manifests.select(*edge, "manifest_path")
+    own = named.join(edges.select(*edge), edge, "left_semi").withColumn("mine", F.lit(True))
+    parents = named.withColumnRenamed("snapshot_id", "parent_id").join(edges, ["table_name", "parent_id"]).select(*edge, "manifest_path", F.lit(False).alias("mine"))
+    sides = own.unionByName(parents).groupBy(*edge, "manifest_path").agg(F.max("mine").alias("mine"), (F.max("mine") != F.min("mine")).alias("shared"))
+
+    files = entries.filter(F.col("status").isin(0, 1)).select("manifest_path", F.col("data_file.file_path").alias("file_path"), F.col("data_file.content").alias("content"))
+    found = sides.filter("not shared").join(files, "manifest_path").groupBy(*at).agg(
+        F.max("mine").alias("mine"), F.min("mine").alias("only_mine"), F.max("content").alias("content")
+    ).filter("mine = only_mine")
+    elsewhere = found.select(*at).join(files.select("manifest_path", "file_path").distinct(), "file_path")
+    kept = elsewhere.join(sides.filter("shared"), [*edge, "manifest_path"], "left_semi").select(*at)
+    change = F.when(F.col("mine"), F.lit("added")).otherwise(F.lit("removed"))
+    return found.join(kept, at, "left_anti").join(edges, edge).select(*edge, "parent_id", "file_path", change.alias("change"), "content")
 
 
 def entry_counts(snaps: DataFrame, entries: DataFrame, snap_manifests: DataFrame) -> DataFrame:

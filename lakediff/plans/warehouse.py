@@ -295,8 +295,7 @@ def approx_file_size_quantiles(spark: SparkSession, tables_dir: str) -> DataFram
 def files_between_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Files each snapshot made live or retired compared with its parent."""
     snaps = _snaps(spark, tables_dir)
-    files = M.live_files(_entries(spark, tables_dir, snaps), ["table_name", "snapshot_id"])
-    return M.files_between(snaps, files)
+    return M.files_between(snaps, M.snapshot_manifests(snaps, read_manifest_lists(spark, tables_dir)), read_manifest_entries(spark, tables_dir))
 
 
 def snapshot_entry_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import json
+import time
 
 import pytest
+from pyspark.sql import functions as F
 
 from lakediff.operators import documents as D
 from lakediff.plans import warehouse as W
@@ -61,3 +63,19 @@ def test_stored_tables(spark, data_dir, folder):
         newest[r.table_name] = max(newest.get(r.table_name, (-1, "", None)), (doc["last-updated-ms"], r.metadata_path, doc), key=lambda x: x[:2])
     _check(D.latest_documents(parse_documents(read_documents(spark, f"{data_dir}/{folder}"))), {t: d for t, (_, _, d) in newest.items()})
     assert W.table_history(spark, f"{data_dir}/{folder}").columns == ["table_name", "made_current_at", "snapshot_id", "parent_id", "is_current_ancestor"]
+
+
+def test_long_history(spark):
+    """A long line of snapshots with a branch, whose parents go back past the oldest one listed."""
+    n = 4000
+    snaps = [{"snapshot-id": i, "parent-snapshot-id": i - 1, "sequence-number": i, "timestamp-ms": i} for i in range(1, n + 1)] + [{"snapshot-id": n + 1, "parent-snapshot-id": 5}]
+    text = json.dumps({"current-snapshot-id": n, "snapshots": snaps, "snapshot-log": [{"timestamp-ms": s["snapshot-id"], "snapshot-id": s["snapshot-id"]} for s in snaps]})
+    rows = spark.createDataFrame([("t", "p", text)], "table_name string, metadata_path string, document string")
+    latest = parse_documents(rows)
+    began = time.monotonic()
+    lineage = D.snapshot_lineage(latest).orderBy("depth").collect()
+    assert [(r.snapshot_id, r.depth) for r in lineage] == [(n - i, i) for i in range(n)]
+    assert [r.snapshot_id for r in D.orphaned_snapshots(latest).collect()] == [n + 1]
+    history = {r.snapshot_id: (r.parent_id, r.is_current_ancestor) for r in D.table_history(latest).collect()}
+    assert history == {i: (i - 1, True) for i in range(1, n + 1)} | {n + 1: (5, False)}
+    assert time.monotonic() - began < 60
