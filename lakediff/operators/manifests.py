@@ -284,6 +284,24 @@ def expired_only_manifests(lists: DataFrame, known: DataFrame) -> DataFrame:
     )
 
 
+def leaked_files(lists: DataFrame, entries: DataFrame, known: DataFrame, locations: DataFrame) -> DataFrame:
+    """Files that no manifest of a known manifest list has as live, with the table they lie under.
+
+    ``locations`` has ``table_name`` and ``location``. Each file is looked up under all folders above it,
+    so that tables are found by equality; the longest location wins, then the least name.
+    """
+    manifests = lists.join(known, "manifest_list_path", "left_semi").select("manifest_path").distinct()
+    files = entries.select("manifest_path", "status", "data_file.*").filter(F.col("file_path").isNotNull())
+    used = files.filter(F.col("status").isin(0, 1)).join(manifests, "manifest_path", "left_semi").select("file_path").distinct()
+    leaked = files.join(used, "file_path", "left_anti").groupBy("file_path").agg(*[F.max(c).alias(c) for c in ("content", "record_count", "file_size_in_bytes")])
+    parts = F.split("file_path", "/")
+    above = F.transform(F.sequence(F.lit(1), F.greatest(F.size(parts) - 1, F.lit(1))), lambda i: F.array_join(F.slice(parts, 1, i), "/"))
+    homes = leaked.select("file_path", F.explode(above).alias("location")).join(locations, "location").groupBy("file_path").agg(
+        F.min(F.struct((-F.length("location")).alias("shorter"), "table_name")).alias("home")
+    )
+    return leaked.join(homes, "file_path", "left").select("file_path", F.col("home.table_name").alias("table_name"), "content", "record_count", "file_size_in_bytes")
+
+
 def manifest_reuse(lists: DataFrame, entries: DataFrame) -> DataFrame:
     """How many lists share each manifest, and how many entries it holds."""
     per = lists.groupBy("manifest_path").agg(

@@ -505,6 +505,27 @@ def _file_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def early_apply_losses(spark: SparkSession, tables_dir: str, longest_wait: int = 6) -> DataFrame:
+    """Patients whom each extract would lack, and wrongly delete, if applied after 0 to ``longest_wait`` days.
+
+    A patient has arrived with the earliest row. Each key is reduced to the number of days
+    it took, so all waits are counted in one pass.
+    """
+    rows = read_extracts(spark, tables_dir).filter(F.col(KEY).isNotNull())
+    first = rows.groupBy("extract_no", KEY).agg(F.min("received_at").alias("at"))
+    took = F.floor((F.unix_micros("at") - F.unix_micros(batch_start(RUN_DATE, F.col("extract_no")))) / F.lit(86_400_000_000))
+    before = states_of(timeline(spark, tables_dir), KEY, TRACKED).select((F.col("extract_no") + 1).alias("extract_no"), KEY, F.lit(True).alias("stored"))
+    late = first.select("extract_no", KEY, took.alias("took")).filter("took > 0").join(before, ["extract_no", KEY], "left")
+    waits = range(longest_wait + 1)
+    counts = late.groupBy("extract_no").agg(F.array(*[
+        F.struct(F.lit(w).alias("wait_days"), F.count_if(F.col("took") > w).alias("missing"), F.count_if((F.col("took") > w) & F.col("stored")).alias("wrong")) for w in waits
+    ]).alias("w")).select("extract_no", F.inline("w"))
+    grid = spark.range(1, LAST_EXTRACT + 1).select(F.col("id").cast("int").alias("extract_no"), F.explode(F.array(*map(F.lit, waits))).alias("wait_days"))
+    return grid.join(counts, ["extract_no", "wait_days"], "left").select(
+        "extract_no", "wait_days", F.coalesce("missing", F.lit(0)).alias("missing_patients"), F.coalesce("wrong", F.lit(0)).alias("wrong_deletes")
+    )
+
+
 def redelivered_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Files whose rows arrived more than an hour apart (delivered twice)."""
     raw = read_extracts(spark, tables_dir)

@@ -323,6 +323,13 @@ def expired_only_manifests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.expired_only_manifests(read_manifest_lists(spark, tables_dir), known)
 
 
+def leaked_data_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files that no surviving document leads to as live, whose storage can be freed."""
+    docs = D.documents_ok(_parsed(spark, tables_dir))
+    locations = docs.select(F.col("doc.location").alias("location"), "table_name").distinct()
+    return M.leaked_files(read_manifest_lists(spark, tables_dir), read_manifest_entries(spark, tables_dir), M.known_manifest_lists(docs), locations)
+
+
 def manifest_reuse(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How widely each manifest is shared between manifest lists."""
     return M.manifest_reuse(read_manifest_lists(spark, tables_dir), read_manifest_entries(spark, tables_dir))

@@ -103,6 +103,7 @@ def test_manifests_and_clean_up(spark, tables):
     assert found(W.expired_only_manifests, "manifest_path", "lists") == as_bag([("m9", 1)])
     assert found(W.manifest_reuse, "manifest_path", "lists", "entries") == as_bag([("m1", 2, 1), ("m2", 2, 2), ("m3", 1, 3), ("m9", 1, 1)])
     assert found(W.manifest_entry_status_counts, "manifest_path", "added", "existing", "deleted", "delete_entries") == as_bag([("m1", 1, 0, 0, 0), ("m2", 2, 0, 0, 1), ("m3", 1, 1, 1, 0), ("m9", 1, 0, 0, 0)])
+    assert found(W.leaked_data_files, "file_path", "table_name", "record_count") == as_bag([("/a/data/gone", "x.a", 1)])
     assert W.reclaimable_files(spark, tables).count() == 0  # what snapshot 1 has, later ones still have
     assert found(W.small_files_report, "event_date", "files", "small_files") == as_bag([("d1", 2, 1), (None, 1, 1)])
     assert found(W.partition_file_stats, "event_date", "files", "records", "max_file_size") == as_bag([("d1", 2, 6, 9 * MB), (None, 1, None, MB)])
