@@ -210,7 +210,7 @@ def _sync_first(spark: SparkSession, tables_dir: str, mode: str) -> DataFrame:
     ingest.assert_unique_keys(s, [KEY], "seed state")
     ingest.assert_unique_keys(b, [KEY], "extract 1")
     out = f"{new_run_dir(spark, 'sync-first')}/state"
-    sync_snapshot(s, b, [KEY], TRACKED, stamp_for(RUN_DATE, 1), mode, held=h).write.partitionBy("sat_end_dts").parquet(out)
+    sync_snapshot(s, b, [KEY], TRACKED, stamp_for(RUN_DATE, 1), mode, held=h).hint("rebalance", "sat_end_dts").write.partitionBy("sat_end_dts").parquet(out)
     return read_target(spark, out)
 
 
@@ -256,15 +256,18 @@ def sync_all_extracts_compat(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_target(spark, _sequence(spark, tables_dir, "compat"))
 
 
-def timeline(spark: SparkSession, tables_dir: str, extra: list[str] | None = None) -> DataFrame:
-    """Every state and change of the safe sequence, from one window pass."""
-    keys = ingest.key_table(read_extracts(spark, tables_dir), with_site="site_code" in (extra or []))
-    return sync_timeline(seed_state(spark, tables_dir), keys, None, KEY, TRACKED, LAST_EXTRACT, RUN_DATE, extra=extra)
+def timeline(spark: SparkSession, tables_dir: str, extra: list[str] | None = None, upto: int = LAST_EXTRACT) -> DataFrame:
+    """Every state and change of the safe sequence up to an extract, from one window pass.
 
+    Later extracts can't change an earlier state, so they aren't read."""
+    rows = read_extracts(spark, tables_dir).filter(F.col("extract_no") <= upto)
+    keys = ingest.key_table(rows, with_site="site_code" in (extra or []))
+    return sync_timeline(seed_state(spark, tables_dir), keys, None, KEY, TRACKED, upto, RUN_DATE, extra=extra)
 
-def _history_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+
+def _history_table(spark: SparkSession, tables_dir: str, upto: int = LAST_EXTRACT) -> DataFrame:
     run = new_run_dir(spark, "history")
-    states_of(timeline(spark, tables_dir), KEY, TRACKED).write.partitionBy("extract_no").parquet(f"{run}/states")
+    states_of(timeline(spark, tables_dir, upto=upto), KEY, TRACKED).hint("rebalance", "extract_no").write.partitionBy("extract_no").parquet(f"{run}/states")
     return spark.read.schema(
         "patientid bigint, age int, gender int, ethnicity int, action string, sat_end_dts string, extract_no int"
     ).parquet(f"{run}/states")
@@ -277,7 +280,7 @@ def sync_state_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def state_as_of_extract(spark: SparkSession, tables_dir: str, extract_no: int = 15) -> DataFrame:
     """The target as it stood after ``extract_no`` (a pinned version)."""
-    states = states_of(timeline(spark, tables_dir), KEY, TRACKED)
+    states = states_of(timeline(spark, tables_dir, upto=extract_no), KEY, TRACKED)
     return states.filter(F.col("extract_no") == extract_no).select(KEY, *TRACKED, "action", "sat_end_dts")
 
 
@@ -323,7 +326,7 @@ def merge_change_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def resolve_change_log(spark: SparkSession, tables_dir: str, upto: int = 20) -> DataFrame:
     """State as of ``upto`` rebuilt from the seed plus appended change rows (merge-on-read)."""
-    log = change_log(timeline(spark, tables_dir), KEY, TRACKED, RUN_DATE)
+    log = change_log(timeline(spark, tables_dir, upto=upto), KEY, TRACKED, RUN_DATE)
     return resolve_changes(seed_state(spark, tables_dir), log, KEY, TRACKED, upto)
 
 
@@ -636,7 +639,7 @@ def patient_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def compare_states(spark: SparkSession, tables_dir: str, a: int = 10, b: int = 20) -> DataFrame:
     """Keys added, removed or changed between two saved states."""
-    states = _history_table(spark, tables_dir)
+    states = _history_table(spark, tables_dir, max(a, b))
     return history.compare_versions(
         states.filter(F.col("extract_no") == a), states.filter(F.col("extract_no") == b), KEY, TRACKED
     )
