@@ -103,14 +103,12 @@ def latest_documents(parsed: DataFrame) -> DataFrame:
     return best.select("table_name", "_best.metadata_path", "_best.doc")
 
 
-def latest_summary(latest: DataFrame) -> DataFrame:
-    """``(table_name, metadata_path, last_updated, current_snapshot_id)`` of latest documents."""
-    return latest.select(
-        "table_name",
-        "metadata_path",
-        millis_ts(F.col("doc.`last-updated-ms`")).alias("last_updated"),
-        current_snapshot_id().alias("current_snapshot_id"),
-    )
+def newest_summary(parsed: DataFrame) -> DataFrame:
+    """``(table_name, metadata_path, last_updated, current_snapshot_id)`` of each table's newest document.
+    Documents are cut down to these columns before the newest is chosen, so none is shuffled."""
+    narrow = F.struct(F.col("doc.`last-updated-ms`").alias("updated_ms"), "metadata_path", current_snapshot_id().alias("current_snapshot_id"))
+    newest = documents_ok(parsed).select("table_name", narrow.alias("newest")).groupBy("table_name").agg(F.max("newest").alias("newest"))
+    return newest.select("table_name", "newest.metadata_path", millis_ts(F.col("newest.updated_ms")).alias("last_updated"), "newest.current_snapshot_id")
 
 
 def snapshots(docs: DataFrame) -> DataFrame:

@@ -74,7 +74,7 @@ def parse_metadata_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def latest_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The newest surviving document of every table."""
-    return D.latest_summary(_latest(spark, tables_dir))
+    return D.newest_summary(_parsed(spark, tables_dir))
 
 
 def table_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -162,7 +162,7 @@ def description_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     desc = D.describe_properties(read_descriptions(spark, tables_dir)).select(
         "table_name", F.col("current_snapshot_id").alias("described_snapshot_id")
     )
-    latest = D.latest_summary(_latest(spark, tables_dir)).select(
+    latest = D.newest_summary(_parsed(spark, tables_dir)).select(
         "table_name", F.col("current_snapshot_id").alias("latest_snapshot_id")
     )
     j = desc.join(latest, "table_name")

@@ -6,7 +6,6 @@ import json
 import time
 
 import pytest
-from pyspark.sql import functions as F
 
 from lakediff.operators import documents as D
 from lakediff.plans import warehouse as W

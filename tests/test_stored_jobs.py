@@ -9,7 +9,6 @@ from collections import defaultdict
 from pathlib import Path
 
 import pytest
-from pyspark.sql import functions as F
 
 from conftest import as_bag
 from lakediff.operators import sequence
