@@ -29,9 +29,10 @@ def text_size(docs: DataFrame) -> int:
 
 
 def in_chunks(docs: DataFrame, size: int, *more: Column, parts: int = 1) -> DataFrame:
-    """``docs`` as (chunk, doc_id, text, *more), in chunks of about ``CHUNK_BYTES / parts``."""
+    """``docs`` as (chunk, doc_id, text, *more), in chunks of about ``CHUNK_BYTES / parts``.
+    Rows without an id are dealt by their text."""
     n = max(1, math.ceil(size * parts / CHUNK_BYTES))
-    return docs.select(F.pmod(F.xxhash64("doc_id"), F.lit(n)).cast("int").alias("chunk"), "doc_id", F.coalesce("text", F.lit("")).alias("text"), *more)
+    return docs.select(F.pmod(F.when(F.col("doc_id").isNull(), F.xxhash64("text")).otherwise(F.xxhash64("doc_id")), F.lit(n)).cast("int").alias("chunk"), "doc_id", F.coalesce("text", F.lit("")).alias("text"), *more)
 
 
 def cut(keys: np.ndarray, buckets: int) -> np.ndarray:
@@ -56,14 +57,19 @@ def sent(chunk: int, keys: np.ndarray, counts: np.ndarray, buckets: int, width:
                      "counts": pa.array([counts[at[i]:at[i + 1]].astype("<u4").tobytes() for i in full], pa.binary())})
 
 
+def whole_keys(high: bytes, width: int) -> np.ndarray:
+    """The keys of which the highest ``width`` bytes were sent; the others are 0."""
+    keys = np.zeros((len(high) // width, 8), np.uint8)
+    keys[:, 8 - width:] = np.frombuffer(high, np.uint8).reshape(-1, width)
+    return keys.view("<u8").ravel()
+
+
 def received(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """All keys and counts of a bucket, and where those of each row begin."""
     counts = table["counts"].to_pylist()
     at = np.cumsum([0, *(len(x) // 4 for x in counts)])
-    flat = np.frombuffer(b"".join(table["keys"].to_pylist()), np.uint8).reshape(at[-1], -1)
-    keys = np.zeros((at[-1], 8), np.uint8)
-    keys[:, 8 - flat.shape[1]:] = flat
-    return keys.view("<u8").ravel(), np.frombuffer(b"".join(counts), "<u4").astype(np.int64), at
+    high = b"".join(table["keys"].to_pylist())
+    return whole_keys(high, len(high) // at[-1]), np.frombuffer(b"".join(counts), "<u4").astype(np.int64), at
 
 
 def summed(asked: DataFrame, answer: Callable[[np.ndarray], np.ndarray] = lambda total: total.astype("<u4")) -> DataFrame:

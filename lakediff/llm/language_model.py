@@ -1,9 +1,11 @@
 """Scoring texts by a language model learned from the corpus.
 
-Single words and word pairs are all counted, pairs by hashes that at most one in a
-thousand shares with another. Each chunk of documents asks for the counts of its own
-words and pairs, so the counts are never gathered in one place and grow with the corpus. A word's probability joins both, weighted by how often the word
-before it was seen.
+Single words are counted exactly. How often each pair of words stands in the corpus
+goes into log-frequency Bloom filters, one for each range of pair hashes, so they
+grow with the corpus and leave no pair out. While the filters are small together, all
+workers get them; beyond that, documents send their pairs to the task that has the
+filter. Both ways probe the same bits. A word's probability joins both counts, weighted
+by how often the word before it was seen.
 """
 
 from __future__ import annotations
@@ -12,12 +14,12 @@ import math
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakediff.llm import exchange
+from lakediff.llm import count_filter, exchange
 from lakediff.llm.spans import mixed, slabs, text_bytes, words
+from lakediff.session import new_run_dir
 
 #: Stands for the end of a text.
 END = np.uint64(0x5BD1E995_9E3779B1)
@@ -36,7 +38,7 @@ def pairs(token: np.ndarray, at: np.ndarray) -> np.ndarray:
     return mixed(before * np.uint64(3) + token)
 
 
-def score_documents(docs: DataFrame, learn: Column, prior: float = 20.0, add: float = 0.1) -> DataFrame:
+def score_documents(docs: DataFrame, learn: Column, prior: float = 20.0, add: float = 0.1, broadcast_bytes: int = 64 << 20) -> DataFrame:
     """Scores the texts of ``docs`` (doc_id, text) with a model of those rows where ``learn`` holds.
 
     Tokens are the words, with A to Z in lower case, and an end. Returns ``doc_id``,
@@ -44,6 +46,7 @@ def score_documents(docs: DataFrame, learn: Column, prior: float = 20.0, add: fl
     that the model has seen), ``train_tokens``, ``base_score`` (log10 probability by
     single words, with ``add`` added to each count) and ``score`` (by pairs as well;
     ``prior`` is the weight of single words against the counts after a word).
+    Filters of more than ``broadcast_bytes`` together stay where they are built.
     NULL texts count as empty and have the end alone; repeated rows stay and count
     each time.
     """
@@ -61,27 +64,61 @@ def score_documents(docs: DataFrame, learn: Column, prior: float = 20.0, add: fl
         keys, place = np.unique(found, return_inverse=True)
         return exchange.sent(chunk, keys, np.bincount(place, learned), buckets, width)
 
-    def ask(table: pa.Table) -> pa.Table:
-        """Asks for words and, in buckets after theirs, for pairs."""
-        chunk, (token, at) = table["chunk"][0].as_py(), own_tokens(table)
-        learned = np.repeat(table["learned"].to_numpy(), np.diff(at))
-        of_pairs = asked(chunk, pairs(token, at), learned, width)
-        return pa.concat_tables([asked(chunk, token, learned), of_pairs.set_column(0, "bucket", pc.add(of_pairs["bucket"], pa.scalar(buckets, pa.int32())))])
+    kept_bits = np.uint64((1 << 64) - (1 << 64 - 8 * width))  # pair hashes travel without their lowest bytes
 
-    def totals(table: pa.Table) -> pa.Table:
+    def own_pairs(token: np.ndarray, at: np.ndarray) -> np.ndarray:
+        return pairs(token, at) & kept_bits
+
+    def ask(table: pa.Table) -> pa.Table:
+        token, at = own_tokens(table)
+        return asked(table["chunk"][0].as_py(), token, np.repeat(table["learned"].to_numpy(), np.diff(at)))
+
+    def counted(pick, width: int):
+        """Sends what ``pick`` makes of the tokens, added up over some megabytes of text."""
+        def count(batches):
+            for batch in batches:
+                for a, b in slabs(text_bytes(batch.column(0))[1], exchange.BUCKET_BYTES):
+                    found = pick(*own_tokens(pa.Table.from_batches([batch.slice(a, b - a)])))
+                    yield from asked(0, found, np.ones(len(found)), width).to_batches()
+        return learnt.mapInArrow(count, exchange.ASKED).groupBy("bucket")
+
+    def key_counts(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         keys, counts, _ = exchange.received(table)
         keys, place = np.unique(keys, return_inverse=True)
-        return pa.table({"n": pa.array([int(counts.sum())]), "v": pa.array([int((np.bincount(place, counts) > 0).sum())])})
+        return keys, np.bincount(place, counts)
+
+    def totals(table: pa.Table) -> pa.Table:
+        _, counts = key_counts(table)
+        return pa.table({"n": pa.array([int(counts.sum())]), "v": pa.array([len(counts)])})
+
+    def pair_filter(table: pa.Table) -> pa.Table:
+        return pa.table({"bucket": table["bucket"][:1], "filter": pa.array([count_filter.build(*key_counts(table))], pa.binary())})
 
     learnt = docs.select(F.coalesce("text", F.lit("")).alias("text")).where(flag)
+    n, v = counted(lambda token, at: token, 8).applyInArrow(totals, "n long, v long").agg(F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.sum("v"), F.lit(0))).first()
+    spark, folder = docs.sparkSession, new_run_dir(docs.sparkSession, "language-model")
+    counted(own_pairs, width).applyInArrow(pair_filter, "bucket int, filter binary").write.parquet(f"{folder}/filters")
+    filters = spark.read.schema("bucket int, filter binary").parquet(f"{folder}/filters")
+    known = exchange.summed(chunks.groupBy("chunk").applyInArrow(ask, exchange.ASKED))
+    small = (filters.agg(F.sum(F.octet_length("filter"))).first()[0] or 0) <= broadcast_bytes
+    held = spark.sparkContext.broadcast({r["bucket"]: bytes(r["filter"]) for r in filters.collect()}) if small else None
 
-    def count(batches):
-        for batch in batches:
-            if batch.num_rows:
-                token, _ = own_tokens(pa.Table.from_batches([batch]))
-                yield from asked(0, token, np.ones(len(token))).to_batches()
+    def probed(keys: np.ndarray) -> np.ndarray:
+        """The levels of sorted pair hashes, by the filters that every worker has."""
+        at = exchange.cut(keys, buckets)
+        return np.concatenate([count_filter.levels(held.value[i], keys[a:b]) if i in held.value else np.zeros(b - a, np.uint8) for i, (a, b) in enumerate(zip(at, at[1:]))])
 
-    n, v = learnt.mapInArrow(count, exchange.ASKED).groupBy("bucket").applyInArrow(totals, "n long, v long").agg(F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.sum("v"), F.lit(0))).first()
+    def ask_pairs(table: pa.Table) -> pa.Table:
+        found = np.unique(own_pairs(*own_tokens(table)))
+        return exchange.sent(table["chunk"][0].as_py(), found, np.zeros(0), buckets, width)
+
+    def answer_pairs(table: pa.Table, filters: pa.Table) -> pa.Table:
+        found = [exchange.whole_keys(x, width) for x in table["keys"].to_pylist()]
+        level = [count_filter.levels(filters["filter"][0].as_py(), keys) if filters.num_rows else np.zeros(len(keys), np.uint8) for keys in found]
+        return pa.table({"chunk": table["chunk"], "bucket": pa.array([buckets + i for i in table["bucket"].to_pylist()], pa.int32()), "found": pa.array([x.tobytes() for x in level], pa.binary())})
+
+    if not small:  # their answers follow those about words
+        known = known.union(chunks.groupBy("chunk").applyInArrow(ask_pairs, exchange.ASKED).groupBy("bucket").cogroup(filters.groupBy("bucket")).applyInArrow(answer_pairs, exchange.ANSWERS))
 
     def score(table: pa.Table, found: pa.Table) -> pa.Table:
         if not table.num_rows:
@@ -89,17 +126,17 @@ def score_documents(docs: DataFrame, learn: Column, prior: float = 20.0, add: fl
                              "train_tokens": pa.array([], pa.int64()), "base_score": pa.array([], pa.float64()), "score": pa.array([], pa.float64())})
         token, at = own_tokens(table)
         keys, place = np.unique(token, return_inverse=True)
-        _, pair_place = np.unique(pairs(token, at), return_inverse=True)
-        totals = np.frombuffer(b"".join(exchange.answers(found)), "<u4").astype(float)
-        count, pair = totals[place], totals[len(keys) + pair_place]
+        pair_keys, pair_place = np.unique(own_pairs(token, at), return_inverse=True)
+        answers = b"".join(exchange.answers(found))
+        count = np.frombuffer(answers, "<u4", len(keys)).astype(float)[place]
+        level = probed(pair_keys) if small else np.frombuffer(answers, np.uint8, offset=4 * len(keys))
+        pair = count_filter.COUNTS[level][pair_place]
         single = (count + add) / (n + add * (v + 1))
         before = np.concatenate([[0.0], count[:-1]])
-        ends = float(count[at[1] - 1])  # the last token of a text is its end
-        before[at[:-1]] = ends
+        before[at[:-1]] = count[at[1] - 1]  # the last token of a text is its end
         both = (np.minimum(pair, before) + prior * single) / (before + prior)
         total = lambda x: np.add.reduceat(x, at[:-1])
         return pa.table({"doc_id": table["doc_id"], "learned": table["learned"], "n_tokens": np.diff(at), "n_known": total((count > 0).astype(np.int64)), "train_tokens": np.full(table.num_rows, n),
                          "base_score": total(np.log10(single)), "score": total(np.log10(both))})
 
-    known = exchange.summed(chunks.groupBy("chunk").applyInArrow(ask, exchange.ASKED))
     return chunks.groupBy("chunk").cogroup(known.groupBy("chunk")).applyInArrow(score, "doc_id long, learned boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")

@@ -9,10 +9,11 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from lakediff.llm import exchange, fingerprints, language_model, lines, near_duplicates, packing, pieces, queries, repeats, secrets, topk, toxicity
+from lakediff.llm import count_filter, exchange, fingerprints, language_model, lines, near_duplicates, packing, pieces, queries, repeats, secrets, topk, toxicity
 
 RNG = random.Random(5)
 WORDS = ["".join(RNG.choice("abcdeé") for _ in range(RNG.randrange(1, 7))) for _ in range(60)]
@@ -92,19 +93,37 @@ def test_no_group_holds_more_than_two_blocks(spark):
     assert len({(a, b) for g in groups.values() for a, asks in g if asks for b, _ in g}) == 400 * 400
 
 
+def test_count_filter_never_forgets():
+    rng = np.random.default_rng(3)
+    keys, counts = np.unique(rng.integers(0, 1 << 62, 20_000).astype(np.uint64)), rng.zipf(1.7, 20_000).clip(1, 10**6)
+    stored = count_filter.build(keys, counts[:len(keys)])
+    true = np.searchsorted(count_filter.LEVELS, counts[:len(keys)], "right")
+    found = count_filter.levels(stored, keys)
+    assert (found >= true).all() and (found > true).mean() < 0.02
+    assert (count_filter.levels(stored, rng.integers(1 << 62, 1 << 63, 20_000).astype(np.uint64)) > 0).mean() < 0.02
+    assert count_filter.levels(count_filter.build(keys[:0], counts[:0]), keys).max() == 0
+
+
 def test_language_scores(docs):
+    """By filters for several ranges of pairs, sent to all workers or kept in place."""
     learned = {i: t for i, t in ROWS if i % 10}
     count = Counter(w for t in learned.values() for w in [*_words(t), None])
     n, v = sum(count.values()), len(count)
     got = {r.doc_id: r for r in language_model.score_documents(docs, F.col("doc_id") % 10 != 0).collect()}
+    assert got == {r.doc_id: r for r in language_model.score_documents(docs, F.col("doc_id") % 10 != 0, broadcast_bytes=0).collect()}
     for i, t in ROWS:
         assert got[i].base_score == pytest.approx(sum(math.log10((count[w] + 0.1) / (n + 0.1 * (v + 1))) for w in [*_words(t), None]))
     before = lambda t: list(zip([None, *_words(t)], [*_words(t), None]))
     pair = Counter(p for t in learned.values() for p in before(t))
-    for i, t in ROWS:  # the count of every pair, also the rarest, is exact
-        assert got[i].score == pytest.approx(sum(math.log10((pair[a, b] + 20 * (count[b] + 0.1) / (n + 0.1 * (v + 1))) / (count[a] + 20)) for a, b in before(t)))
+    level = lambda c: count_filter.COUNTS[np.searchsorted(count_filter.LEVELS, c, "right")]
+    score = lambda a, b: math.log10((min(level(pair[a, b]), count[a]) + 20 * (count[b] + 0.1) / (n + 0.1 * (v + 1))) / (count[a] + 20))
+    exact = [got[i].score == pytest.approx(sum(score(a, b) for a, b in before(t))) for i, t in ROWS]
+    assert sum(exact) > 0.6 * len(exact)  # the filter puts one pair in eighty a level too high
+    for i, t in ROWS:
+        assert sum(score(a, b) for a, b in before(t)) - 1e-6 <= got[i].score <= sum(score(a, b) for a, b in before(t)) + 0.06 * len(before(t)) + 1.5
     held = [r for r in got.values() if not r.learned]
     assert sum(r.score for r in held) > sum(r.base_score for r in held)
+    assert language_model.score_documents(docs.where("false"), F.lit(True)).count() == 0
 
 
 def test_lines_one_edit_apart_go(spark):
