@@ -3,8 +3,8 @@
 Single words are counted exactly. How often each pair of words stands in the corpus
 goes into log-frequency Bloom filters, one for each range of pair hashes, so they
 grow with the corpus and leave no pair out. While the filters are small together, all
-workers get them; beyond that, documents send their pairs to the task that has the
-filter. Both ways probe the same bits. A word's probability joins both counts, weighted
+workers get them; beyond that, each stays in the task that builds it, and documents
+ask there. Both ways probe the same bits. A word's probability joins both counts, weighted
 by how often the word before it was seen.
 """
 
@@ -14,12 +14,12 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakediff.llm import count_filter, exchange
 from lakediff.llm.spans import mixed, slabs, text_bytes, words
-from lakediff.session import new_run_dir
 
 #: Stands for the end of a text.
 END = np.uint64(0x5BD1E995_9E3779B1)
@@ -46,7 +46,7 @@ def score_documents(docs: DataFrame, learn: Column, prior: float = 20.0, add: fl
     that the model has seen), ``train_tokens``, ``base_score`` (log10 probability by
     single words, with ``add`` added to each count) and ``score`` (by pairs as well;
     ``prior`` is the weight of single words against the counts after a word).
-    Filters of more than ``broadcast_bytes`` together stay where they are built.
+    Filters that may take more than ``broadcast_bytes`` together stay where they are built.
     NULL texts count as empty and have the end alone; repeated rows stay and count
     each time.
     """
@@ -69,10 +69,6 @@ def score_documents(docs: DataFrame, learn: Column, prior: float = 20.0, add: fl
     def own_pairs(token: np.ndarray, at: np.ndarray) -> np.ndarray:
         return pairs(token, at) & kept_bits
 
-    def ask(table: pa.Table) -> pa.Table:
-        token, at = own_tokens(table)
-        return asked(table["chunk"][0].as_py(), token, np.repeat(table["learned"].to_numpy(), np.diff(at)))
-
     def counted(pick, width: int):
         """Sends what ``pick`` makes of the tokens, added up over some megabytes of text."""
         def count(batches):
@@ -96,29 +92,34 @@ def score_documents(docs: DataFrame, learn: Column, prior: float = 20.0, add: fl
 
     learnt = docs.select(F.coalesce("text", F.lit("")).alias("text")).where(flag)
     n, v = counted(lambda token, at: token, 8).applyInArrow(totals, "n long, v long").agg(F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.sum("v"), F.lit(0))).first()
-    spark, folder = docs.sparkSession, new_run_dir(docs.sparkSession, "language-model")
-    counted(own_pairs, width).applyInArrow(pair_filter, "bucket int, filter binary").write.parquet(f"{folder}/filters")
-    filters = spark.read.schema("bucket int, filter binary").parquet(f"{folder}/filters")
-    known = exchange.summed(chunks.groupBy("chunk").applyInArrow(ask, exchange.ASKED))
-    small = (filters.agg(F.sum(F.octet_length("filter"))).first()[0] or 0) <= broadcast_bytes
-    held = spark.sparkContext.broadcast({r["bucket"]: bytes(r["filter"]) for r in filters.collect()}) if small else None
+    small = n * count_filter.BITS_PER_MEMBER / 8 <= broadcast_bytes  # no pair has more members than occurrences
+    filters = counted(own_pairs, width).applyInArrow(pair_filter, "bucket int, filter binary").collect() if small else []
+    held = docs.sparkSession.sparkContext.broadcast({r["bucket"]: bytes(r["filter"]) for r in filters})
 
     def probed(keys: np.ndarray) -> np.ndarray:
         """The levels of sorted pair hashes, by the filters that every worker has."""
         at = exchange.cut(keys, buckets)
         return np.concatenate([count_filter.levels(held.value[i], keys[a:b]) if i in held.value else np.zeros(b - a, np.uint8) for i, (a, b) in enumerate(zip(at, at[1:]))])
 
-    def ask_pairs(table: pa.Table) -> pa.Table:
-        found = np.unique(own_pairs(*own_tokens(table)))
-        return exchange.sent(table["chunk"][0].as_py(), found, np.zeros(0), buckets, width)
-
-    def answer_pairs(table: pa.Table, filters: pa.Table) -> pa.Table:
-        found = [exchange.whole_keys(x, width) for x in table["keys"].to_pylist()]
-        level = [count_filter.levels(filters["filter"][0].as_py(), keys) if filters.num_rows else np.zeros(len(keys), np.uint8) for keys in found]
-        return pa.table({"chunk": table["chunk"], "bucket": pa.array([buckets + i for i in table["bucket"].to_pylist()], pa.int32()), "found": pa.array([x.tobytes() for x in level], pa.binary())})
+    def ask(table: pa.Table) -> pa.Table:
+        """Asks for words and, in buckets after theirs, for pairs whose filters stay in place."""
+        chunk, (token, at) = table["chunk"][0].as_py(), own_tokens(table)
+        learned = np.repeat(table["learned"].to_numpy(), np.diff(at))
+        of_words = asked(chunk, token, learned)
+        if small:
+            return of_words
+        of_pairs = asked(chunk, own_pairs(token, at), learned, width)
+        return pa.concat_tables([of_words, of_pairs.set_column(0, "bucket", pc.add(of_pairs["bucket"], pa.scalar(buckets, pa.int32())))])
+
+    def answer(table: pa.Table) -> pa.Table:
+        keys, counts, at = exchange.received(table)
+        keys, place = np.unique(keys, return_inverse=True)
+        found = np.bincount(place, counts).astype("<u4")
+        if table["bucket"][0].as_py() >= buckets:
+            found = count_filter.levels(count_filter.build(keys[found > 0], found[found > 0]), keys)
+        return pa.table({"chunk": table["chunk"], "bucket": table["bucket"], "found": pa.array([found[place[a:b]].tobytes() for a, b in zip(at, at[1:])], pa.binary())})
 
-    if not small:  # their answers follow those about words
-        known = known.union(chunks.groupBy("chunk").applyInArrow(ask_pairs, exchange.ASKED).groupBy("bucket").cogroup(filters.groupBy("bucket")).applyInArrow(answer_pairs, exchange.ANSWERS))
+    known = chunks.groupBy("chunk").applyInArrow(ask, exchange.ASKED).groupBy("bucket").applyInArrow(answer, exchange.ANSWERS)
 
     def score(table: pa.Table, found: pa.Table) -> pa.Table:
         if not table.num_rows:
