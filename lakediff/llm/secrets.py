@@ -2,8 +2,8 @@
 
 Patterns find candidates. Whether a candidate matters shows only across the
 corpus: a key from a tutorial is copied by many owners, a real one stays with
-few. So the owners of each candidate's hash are counted. What a large share of
-all owners has is an example; everything else is private, and live if it looks
+few. So the owners and the documents of each candidate's hash are counted. What
+is widely copied is an example; everything else is private, and live if it looks
 random.
 """
 
@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakediff.session import new_run_dir
+
 #: Kind, pattern, group that holds the secret, and its least length there.
 PATTERNS = (
     ("assign", re.compile(r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII), 2, 6),
@@ -47,14 +49,20 @@ def candidates(text: str) -> list[dict]:
     return [x for _, _, x in sorted(found, key=lambda x: x[:2])]
 
 
-def secret_spans(docs: DataFrame, owner: Column, example_share: float = 0.5) -> DataFrame:
+def least_copies(number: int) -> float:
+    """In how many of ``number`` owners or documents a value is widely copied. One more is
+    asked for whenever their number doubles: 9 of 300, 20 of a million."""
+    return max(2.0, math.log2(max(number, 1)))
+
+
+def secret_spans(docs: DataFrame, owner: Column) -> DataFrame:
     """The credentials in the texts of ``docs`` (doc_id, text).
 
     Returns ``doc_id``, ``row_hash`` (of the text, which tells rows with the same id
     apart), ``found`` (every candidate with its place in code points), ``private``
     (the values that aren't examples) and ``live`` (those of them that look random).
-    An example is a value that several owners have, and at least ``example_share`` of
-    all owners in ``docs``; how many documents of an owner have it doesn't matter.
+    An example is a value that both ``least_copies`` of all owners and ``least_copies`` of
+    all documents have, so neither many documents of one owner nor a few of two suffice.
     Only documents with candidates are returned; copies of a row count once.
     ``owner`` says to whom a row belongs; NULL is an owner like others.
     """
@@ -68,10 +76,14 @@ def secret_spans(docs: DataFrame, owner: Column, example_share: float = 0.5) ->
             yield pa.RecordBatch.from_arrays([part.column(0), part.column(2), part.column(3), pa.array([found[i] for i in keep], kind)], ["doc_id", "owner", "row_hash", "found"])
 
     rows = docs.select("doc_id", "text", F.coalesce(owner.cast("string"), F.lit("")).alias("owner"), F.xxhash64("text").alias("row_hash"))
-    found = rows.mapInArrow(scan, f"doc_id long, owner string, row_hash long, found {_SPANS}").distinct()
+    schema, folder = f"doc_id long, owner string, row_hash long, found {_SPANS}", new_run_dir(docs.sparkSession, "credentials")
+    rows.mapInArrow(scan, schema).write.parquet(f"{folder}/found")  # texts are scanned once
+    found = docs.sparkSession.read.schema(schema).parquet(f"{folder}/found").distinct()
     values = found.select("doc_id", "row_hash", "owner", F.explode("found").alias("f")).select("doc_id", "row_hash", "owner", "f.secret", "f.value_start", "f.value_end", "f.random")
-    n_owners = rows.select("owner").distinct().count()
-    examples = values.select("secret", "owner").distinct().groupBy("secret").agg(F.count("*").alias("owners")).where((F.col("owners") > 1) & (F.col("owners") >= example_share * n_owners)).select("secret")
+    all_owners = rows.groupBy("owner").agg(F.count("*").alias("n")).agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
+    holders = values.groupBy("secret", "owner").agg(F.count_distinct(F.struct("doc_id", "row_hash")).alias("documents"))
+    copies = holders.groupBy("secret").agg(F.count("*").alias("owners"), F.sum("documents").alias("documents"))
+    examples = copies.where((F.col("owners") >= least_copies(all_owners[0])) & (F.col("documents") >= least_copies(all_owners[1]))).select("secret")
     private = values.join(examples, "secret", "left_anti").groupBy("doc_id", "row_hash").agg(F.array_sort(F.collect_set(F.struct("value_start", "value_end", "random"))).alias("private"))
     key = lambda name: F.struct(F.coalesce(f"{name}.doc_id", F.lit(-1)), F.isnull(f"{name}.doc_id"), f"{name}.row_hash")
     found = found.alias("a").join(private.alias("b"), key("a") == key("b"), "left").select("a.doc_id", "a.row_hash", "a.found", F.coalesce("b.private", F.array().cast("array<struct<value_start:int,value_end:int,random:boolean>>")).alias("private"))

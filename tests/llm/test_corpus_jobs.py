@@ -159,6 +159,14 @@ def test_only_values_of_many_owners_count_as_examples(spark):
     assert {r.doc_id: r.text for r in secrets.redact_secrets(frame, F.col("source")).collect()} == want
 
 
+def test_examples_need_few_of_many_owners(spark):
+    """A value that 100 of 300 owners hold is an example, one that two hold isn't. Both are made up for the test."""
+    copied, shared = "a1b2c3d4e5f6a7b8", "q7Zk29xLm4Tp81Vd"
+    rows = [(i, f"page {i} token={copied if i < 100 else shared if i < 102 else 'none'}", f"s{i}") for i in range(300)]
+    found = secrets.secret_spans(spark.createDataFrame(rows, "doc_id long, text string, source string"), F.col("source"))
+    assert {r.doc_id for r in found.where(F.size("live") > 0).collect()} == {100, 101}
+
+
 def test_toxicity_learns_disguised_words(spark):
     rows = [(i, " ".join(RNG.choices(WORDS, k=30) + (["grobnik"] * 2 if i % 4 == 0 else [])), int(i % 4 == 0)) for i in range(240)]
     frame = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
