@@ -154,6 +154,15 @@ def _pairs_of_blocks(members: DataFrame, left: DataFrame, sized: DataFrame, bloc
     return met.union(asks).groupBy("leader", "name", "blocks", "block", "part").agg(F.max("asks").alias("asks"))
 
 
+def _attached(rows: DataFrame, key: str, found: DataFrame, by: str, parts: int = 64) -> DataFrame:
+    """``rows`` with the columns of ``found``, which has one row for each ``key``. Rows are dealt
+    into ``parts`` by a hash of ``by``; each part fetches a key once, so no task gets all rows of
+    a frequent one."""
+    rows = rows.withColumn("part", F.pmod(F.xxhash64(by), F.lit(parts)))
+    fetched = rows.select(key, "part").distinct().join(found, key)
+    return rows.join(fetched, [key, "part"], "left").drop("part")
+
+
 def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 80, block_shingles: int = 1_000_000) -> DataFrame:
     """The near-duplicate groups of ``docs`` (doc_id, text).
 
@@ -218,9 +227,10 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 80,
     if left.limit(1).count():  # members of large groups that their leader doesn't reach meet the other blocks
         links = links.union(search(_pairs_of_blocks(one, left, sized, block_shingles)))
     joined = components(links.where("b is not null").select("a", "b"), folder)
-    rows = signed.select("doc_id", "n", "name").join(joined.toDF("name", "root"), "name", "left").withColumn("root", F.coalesce("root", "name"))
-    smallest = rows.where("n > 0").groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    return rows.join(smallest, "root", "left").select("doc_id", F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
+    names = signed.where("n > 0").groupBy("name").agg(F.min("doc_id").alias("least")).join(joined.toDF("name", "root"), "name", "left").withColumn("root", F.coalesce("root", "name"))
+    smallest = names.groupBy("root").agg(F.min("least").alias("component_id"))
+    rows = _attached(signed.select("doc_id", "n", "name"), "name", _attached(names, "root", smallest, "name").select("name", "component_id"), "doc_id")
+    return rows.select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
 def keep_one_of_each(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
