@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakediff.sources.metadata import parsed_ok
@@ -284,6 +284,21 @@ def snapshot_as_of(latest: DataFrame, instant: str) -> DataFrame:
     )
 
 
+def day_end_snapshots(latest: DataFrame) -> DataFrame:
+    """``(table_name, day, snapshot_id)``: the snapshot current at the end of every UTC day, from
+    the first element of a table's snapshot log to the document's last update.
+
+    The greatest ``timestamp-ms`` of a day wins; equal times go to the element later in the log.
+    """
+    day = lambda ms: F.date_from_unix_date(F.floor(ms / 86_400_000).cast("int"))
+    log = latest.select("table_name", day(F.col("doc.`last-updated-ms`")).alias("last_day"), F.posexplode(F.col("doc.`snapshot-log`")).alias("pos", "l"))
+    log = log.select("table_name", "last_day", "pos", F.col("l.`timestamp-ms`").alias("ms"), F.col("l.`snapshot-id`").alias("snapshot_id"))
+    ends = log.withColumn("day", day(F.col("ms"))).where("day <= last_day").groupBy("table_name", "last_day", "day").agg(F.max_by("snapshot_id", F.struct("ms", "pos")).alias("snapshot_id"))
+    following = F.lead("day").over(Window.partitionBy("table_name").orderBy("day"))
+    until = F.coalesce(F.date_sub(following, 1), F.col("last_day"))
+    return ends.withColumn("until", until).select("table_name", F.explode(F.sequence("day", "until")).alias("day"), "snapshot_id")
+
+
 def metadata_log(parsed: DataFrame) -> DataFrame:
     """``(metadata_path, position, logged_at, metadata_file)`` for every document's log."""
     return documents_ok(parsed).select(

@@ -14,7 +14,7 @@ before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakediff.operators.documents import summary_long
@@ -97,9 +97,10 @@ def live(entries: DataFrame) -> DataFrame:
     return entries.filter(F.col("status_code").isin(0, 1))
 
 
-def live_files(entries: DataFrame, group: list[str]) -> DataFrame:
+def live_files(entries: DataFrame, group: list[str], more: tuple[str, ...] = ()) -> DataFrame:
     """Live files per ``group`` + ``file_path``: one row per file even when several
-    manifests list it; where entries disagree, the greatest value of each field."""
+    manifests list it; where entries disagree, the greatest value of each field.
+    ``more`` names further columns of the entries to keep."""
     return live(entries).groupBy(*group, "file_path").agg(
         F.max("content_code").alias("content"),
         F.max("file_format").alias("file_format"),
@@ -107,6 +108,7 @@ def live_files(entries: DataFrame, group: list[str]) -> DataFrame:
         F.max("record_count").alias("record_count"),
         F.max("file_size_in_bytes").alias("file_size_in_bytes"),
         F.max("entry_snapshot_id").alias("added_snapshot_id"),
+        *[F.max(c).alias(c) for c in more],
     )
 
 
@@ -194,6 +196,50 @@ def delete_pressure(summary: DataFrame) -> DataFrame:
     )
 
 
+def deletes_per_data_file(files: DataFrame) -> DataFrame:
+    """For each live data file, the delete files that readers apply to it and what these hold.
+
+    A position delete file applies to the data files of its table and partition that are not
+    newer, an equality delete file to those that are older. ``files`` are live files with their
+    ``data_sequence_number``. Delete files are first added up by sequence number, and the sums
+    run over the numbers of a partition, so no data file is paired with single delete files.
+    """
+    place, number = ["table_name", "event_date"], "data_sequence_number"
+    position, equality = F.col("content") == 1, F.col("content") == 2
+    records, size = F.coalesce("record_count", F.lit(0)), F.coalesce("file_size_in_bytes", F.lit(0))
+    per_kind = {"files": F.lit(1), "records": records, "bytes": size}
+    own = files.groupBy(*place, number).agg(
+        *[F.sum(F.when(kind, value).otherwise(0)).alias(f"{name}_{what}") for name, kind in (("position", position), ("equality", equality)) for what, value in per_kind.items()]
+    )
+    later = Window.partitionBy(*place).orderBy(F.desc(number))
+    reach = {"position": later.rangeBetween(Window.unboundedPreceding, 0), "equality": later.rangeBetween(Window.unboundedPreceding, -1)}
+    total = lambda name, what: F.coalesce(F.sum(f"{name}_{what}").over(reach[name]), F.lit(0))
+    sums = own.select(
+        *[F.col(c).alias(f"_{c}") for c in (*place, number)],
+        total("position", "files").alias("position_delete_files"),
+        total("equality", "files").alias("equality_delete_files"),
+        (total("position", "records") + total("equality", "records")).alias("delete_records"),
+        (total("position", "bytes") + total("equality", "bytes")).alias("delete_bytes"),
+    )
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in (*place, number)]
+    return files.filter(F.col("content") == 0).join(sums, same).select(
+        "table_name", "file_path", "event_date", "record_count", "position_delete_files", "equality_delete_files", "delete_records", "delete_bytes"
+    )
+
+
+def daily_storage(days: DataFrame, snaps: DataFrame, files: DataFrame) -> DataFrame:
+    """``days`` (table_name, day, snapshot_id) with the live files, records and bytes of each
+    snapshot: 0 for one of ``snaps`` without ``files``, NULL for one that is no longer listed."""
+    key = ["table_name", "snapshot_id"]
+    totals = files.groupBy(*key).agg(
+        F.count(F.lit(1)).alias("live_files"),
+        F.sum(F.when(F.col("content") == 0, F.col("record_count"))).alias("live_records"),
+        F.sum("file_size_in_bytes").alias("live_bytes"),
+    )
+    known = snaps.select(*key).distinct().join(totals, key, "left").fillna(0, ["live_files", "live_records", "live_bytes"])
+    return days.join(known, key, "left").select("table_name", "day", "snapshot_id", "live_files", "live_records", "live_bytes")
+
+
 def files_between(snaps: DataFrame, snap_manifests: DataFrame, entries: DataFrame) -> DataFrame:
     """Files each snapshot made live or retired compared with its listed parent.
 

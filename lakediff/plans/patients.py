@@ -22,6 +22,7 @@ from lakediff.operators.diff import change_details as _change_details
 from lakediff.operators.changelog import append_changes
 from lakediff.operators.diff import compare_digests, diff_snapshots, row_checksums as _row_checksums
 from lakediff.operators.merge import merge_changes, sync_snapshot
+from lakediff.operators.repair import outdated_rows, repaired, wrong_since
 from lakediff.operators.sequence import (
     completed_states,
     resolve_changes,
@@ -428,6 +429,26 @@ def compat_missed_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return j.filter(differ & ~applied).select("extract_no", KEY, reason.alias("reason"))
 
 
+def repair_compat_target(spark: SparkSession, tables_dir: str, repaired_dir: str | None = None) -> DataFrame:
+    """Finds the patients that the original digest rule left with outdated values, since when, and
+    what is right, and writes the repaired target to ``repaired_dir`` (a new folder by default).
+
+    Only the rows of these patients are compared in earlier versions."""
+    run = new_run_dir(spark, "repair")
+    _sequence(spark, tables_dir, "compat", run)
+    kept = completed_states(spark, run)
+    right = _history_table(spark, tables_dir)
+    final = read_target(spark, kept[LAST_EXTRACT])
+    found = outdated_rows(final, right.filter(F.col("extract_no") == LAST_EXTRACT).drop("extract_no"), [KEY], TRACKED)
+    found.write.parquet(f"{run}/outdated")
+    outdated = spark.read.schema(found.schema).parquet(f"{run}/outdated")
+    keys = outdated.select(KEY)
+    earlier = reduce(DataFrame.unionByName, [read_target(spark, kept[n]).join(keys, KEY, "left_semi").withColumn("extract_no", F.lit(n)) for n in EXTRACTS])
+    since = wrong_since(earlier, right.join(keys, KEY, "left_semi"), KEY, TRACKED, LAST_EXTRACT)
+    repaired(final, outdated, KEY).hint("rebalance", "sat_end_dts").write.partitionBy("sat_end_dts").parquet(repaired_dir or f"{run}/target")
+    return outdated.join(since, KEY).select(KEY, *[f"wrong_{c}" for c in TRACKED], *TRACKED, "action", "sat_end_dts", "wrong_since")
+
+
 # ---------------------------------------------------------------- audits and profiles
 
 

@@ -282,6 +282,21 @@ def delete_file_pressure(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.delete_pressure(_storage(spark, tables_dir))
 
 
+def delete_files_per_data_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What readers of each live data file must apply from delete files, to rewrite the worst first."""
+    entries = _entries(spark, tables_dir, _current(spark, tables_dir))
+    return M.deletes_per_data_file(M.live_files(entries, ["table_name"], more=("data_sequence_number",)))
+
+
+def daily_table_storage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Live files, records and bytes of every table at the end of every day. Only the manifests of
+    snapshots that were current at some day's end are read."""
+    latest = _latest(spark, tables_dir)
+    days = D.day_end_snapshots(latest)
+    snaps = D.snapshots(latest).join(days.select("table_name", "snapshot_id").distinct(), ["table_name", "snapshot_id"], "left_semi")
+    return M.daily_storage(days, snaps, M.live_files(_entries(spark, tables_dir, snaps), ["table_name", "snapshot_id"]))
+
+
 def warehouse_storage_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Storage rolled up to databases."""
     return M.storage_rollup(_storage(spark, tables_dir))

@@ -65,6 +65,19 @@ def test_losses_of_applying_early(spark, tables):
     assert {k: v for k, v in found.items() if v != (0, 0)} == {(1, 0): (1, 1), (1, 1): (1, 1), (1, 2): (1, 1), (2, 0): (1, 1)}
 
 
+def test_repair_finds_what_the_digest_rule_missed(spark, tmp_path):
+    """The rule misses values that were or become NULL. Patient 2 is right again in the end; 3 is wrong twice."""
+    age = {1: lambda n: 30 if n < 5 else None, 2: lambda n: None if n == 7 else 40, 3: lambda n: None if n == 10 or n >= 20 else 50, 4: lambda n: 20}
+    seed = [(k, None if k == 4 else of(0), 1, 1, "I", "2024-01-01") for k, of in age.items()]
+    spark.createDataFrame(seed, TARGET_SCHEMA).write.parquet(f"{tmp_path}/patient_seed.parquet")
+    spark.createDataFrame([_row(n, k, of(n), 1, 1) for n in range(1, 32) for k, of in age.items()], EXTRACT_SCHEMA).coalesce(1).write.parquet(f"{tmp_path}/patient_extracts.parquet")
+    repaired = f"{shared_dir(spark)}/repaired-{uuid.uuid4().hex[:8]}"
+    found = P.repair_compat_target(spark, str(tmp_path), repaired).select("patientid", "wrong_age", "age", "action", "sat_end_dts", "wrong_since")
+    assert as_bag(found.collect()) == as_bag([(1, 30, None, "U", "2024-01-06", 5), (3, 50, None, "U", "2024-01-21", 20), (4, None, 20, "U", "2024-01-02", 1)])
+    stored = as_bag(spark.read.schema(TARGET_SCHEMA).parquet(repaired).select("patientid", "age", "action").collect())
+    assert stored == as_bag([(1, None, "U"), (2, 40, "I"), (3, None, "U"), (4, 20, "U")])
+
+
 def test_delivered_files_load_once(spark, tmp_path):
     run = f"{shared_dir(spark)}/load-{uuid.uuid4().hex[:8]}"
 

@@ -6,10 +6,13 @@ import datetime as dt
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import as_bag
+from lakediff.operators.documents import day_end_snapshots
+from lakediff.operators.manifests import daily_storage, deletes_per_data_file
 from lakediff.plans import warehouse as W
-from lakediff.sources.metadata import DESCRIPTIONS_SCHEMA, DOCUMENTS_TABLE_SCHEMA, MANIFEST_ENTRIES_SCHEMA, MANIFEST_LISTS_SCHEMA
+from lakediff.sources.metadata import DESCRIPTIONS_SCHEMA, DOCUMENT_SCHEMA, DOCUMENTS_TABLE_SCHEMA, MANIFEST_ENTRIES_SCHEMA, MANIFEST_LISTS_SCHEMA
 
 DAY = 86_400_000
 MB = 1 << 20
@@ -110,3 +113,34 @@ def test_manifests_and_clean_up(spark, tables):
     assert found(W.delete_file_pressure, "table_name", "delete_files", "delete_ratio") == as_bag([("x.a", 1, 0.5)])
     assert found(W.warehouse_storage_rollup, "database", "tables", "data_files") == as_bag([("x", 1, 3)])
     assert W.compaction_plan(spark, tables).count() == 0  # one small file in each partition
+
+
+def test_storage_by_day_and_deletes_by_file(spark, tables):
+    found = lambda job, *columns: _found(spark, tables, job, *columns)
+    days = [(_time(d).date(), 1, 1, 5, MB) for d in range(10, 20)] + [(_time(20).date(), 2, 3, 6, 11 * MB), (_time(21).date(), 3, 4, 6, 12 * MB)]
+    assert found(W.daily_table_storage, "day", "snapshot_id", "live_files", "live_records", "live_bytes") == as_bag(days)
+    per_file = [("/a/data/one", 1, 0, 3, MB), ("/a/data/two", 1, 0, 3, MB), ("/a/data/new", 0, 0, 0, 0)]
+    assert found(W.delete_files_per_data_file, "file_path", "position_delete_files", "equality_delete_files", "delete_records", "delete_bytes") == as_bag(per_file)
+
+
+def test_deletes_apply_by_sequence_number(spark):
+    """Every data file against every delete file of its partition, one by one."""
+    files = [("t", f"f{i}", i % 3, "d" if i % 2 else None, i, 10 + i if i % 5 else None, i * 7 % 11) for i in range(60)]
+    frame = spark.createDataFrame(files, "table_name string, file_path string, content int, event_date string, record_count long, file_size_in_bytes long, data_sequence_number long")
+    want = []
+    for _, path, content, day, records, _, number in files:
+        if content == 0:
+            own = [f for f in files if f[3] == day and (f[2] == 1 and f[6] >= number or f[2] == 2 and f[6] > number)]
+            want.append(("t", path, day, records, sum(f[2] == 1 for f in own), sum(f[2] == 2 for f in own), sum(f[4] for f in own), sum(f[5] or 0 for f in own)))
+    assert as_bag(deletes_per_data_file(frame).collect()) == as_bag(want)
+
+
+def test_day_ends_after_a_rollback_and_an_unlisted_snapshot(spark):
+    log = [(10 * DAY + 5, 1), (10 * DAY + 9, 2), (10 * DAY + 9, 3), (12 * DAY, 1), (15 * DAY, 9)]
+    document = json.dumps({"last-updated-ms": 13 * DAY, "snapshot-log": [{"timestamp-ms": t, "snapshot-id": i} for t, i in log]})
+    latest = spark.createDataFrame([("t", document)], "table_name string, text string").select("table_name", F.from_json("text", DOCUMENT_SCHEMA).alias("doc"))
+    days = day_end_snapshots(latest)
+    assert [(r.day, r.snapshot_id) for r in days.orderBy("day").collect()] == [(_time(10).date(), 3), (_time(11).date(), 3), (_time(12).date(), 1), (_time(13).date(), 1)]
+    files = spark.createDataFrame([], "table_name string, snapshot_id long, content int, record_count long, file_size_in_bytes long")
+    stored = daily_storage(days, spark.createDataFrame([("t", 3)], "table_name string, snapshot_id long"), files)
+    assert {(r.snapshot_id, r.live_files, r.live_bytes) for r in stored.collect()} == {(3, 0, 0), (1, None, None)}
