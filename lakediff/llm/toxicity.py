@@ -124,12 +124,13 @@ def _fitted_curve(x: np.ndarray, y: np.ndarray) -> tuple[float, ...]:
     return tuple(w.tolist())
 
 
-def learn_lexicon(docs: DataFrame, labels: DataFrame, most_rows: int = 12_000, most_entries: int = 1000, least_texts: int = 4, least_weight: float = 3.5) -> Lexicon:
+def learn_lexicon(docs: DataFrame, labels: DataFrame, most_rows: int = 12_000, least_texts: int = 4, least_weight: float = 3.5) -> Lexicon:
     """Learns a lexicon from ``docs`` (doc_id, text) and ``labels`` (doc_id, toxic 0/1).
 
     About ``most_rows`` labelled rows, chosen by a hash of their id, are used: two
-    thirds for the entries, the rest for the curve. So both the rows that are
-    broadcast and the lexicon have a fixed bound. Without labels of both kinds,
+    thirds for the entries, the rest for the curve. An entry stands in at least
+    ``least_texts`` of them and weighs at least ``least_weight``; all such entries count.
+    So the lexicon doesn't grow with the corpus. Without labels of both kinds,
     the lexicon is empty and every score is close to 0.
     """
     labels = labels.where("toxic in (0, 1) and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
@@ -141,16 +142,15 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, most_rows: int = 12_000, m
     if not size.get(0) or not size.get(1):
         return Lexicon()
     weight = F.log((F.col("toxic") + 0.5) / (size[1] + 1)) - F.log((F.col("clean") + 0.5) / (size[0] + 1))
-    certain = weight / F.sqrt(1 / (F.col("toxic") + 0.5) + 1 / (F.col("clean") + 0.5))
-    best = _counted(known, _entries, least_texts).select("term", weight.alias("weight"), certain.alias("certain")).where(F.col("weight") >= least_weight)
+    best = _counted(known, _entries, least_texts).select("term", weight.alias("weight")).where(F.col("weight") >= least_weight)
     entries: dict[str, float] = {}
-    for r in sorted(best.orderBy(F.desc("certain"), "term").limit(10 * most_entries).collect(), key=lambda r: (len(r.term), r.term)):
-        if len(entries) < most_entries and not any(r.term[:k] in entries for k in range(_SHORTEST + 1, len(r.term))):  # a word counts once
+    for r in sorted(best.collect(), key=lambda r: (len(r.term), r.term)):
+        if not any(r.term[:k] in entries for k in range(_SHORTEST + 1, len(r.term))):  # a word counts once
             entries[r.term] = r.weight
     found = Lexicon(entries)
     automaton = found.automaton()
     harmless = _counted(known, lambda text: _phrases(text, [at for at, _ in found.hits(automaton, text)]), 5).where(weight < 0)
-    found.harmless = [r.term for r in harmless.orderBy(F.desc("clean"), "term").limit(most_entries).collect()]
+    found.harmless = [r.term for r in harmless.orderBy("term").collect()]
     curve = weigh(rows.where("held").withColumn("doc_id", F.col("toxic").cast("long")), found).select("doc_id", "weight", "words").collect()
     y = np.array([r.doc_id for r in curve], float)
     if 0 < y.sum() < len(y):
