@@ -6,10 +6,10 @@ per ``(extract_no, patientid)``; keys with conflicting values are *held* (left
 out of that extract, kept in the target by the sync) and, with NULL-key rows,
 sent to a quarantine side output.
 
-The conflict test is one hash aggregate with map-side combine: per key it keeps
-only the least and the greatest value tuple, and a key is held exactly when they
-differ. No group is ever collected, so a hot key or site costs no more than any
-other.
+The conflict test is one hash aggregate: per key it keeps only the least and the
+greatest value of each attribute, and a key is held exactly when they differ. No group
+is ever collected. Rows go to many small tasks by extract and key first
+(:func:`spread_by`), so no task holds the keys of a whole input split.
 """
 
 from __future__ import annotations
@@ -24,6 +24,20 @@ from lakediff.sources.patients import KEY, TARGET_COLUMNS, TRACKED
 EXTRACT_KEYS = ["extract_no", KEY]
 
 
+#: Tasks for each input split of at most 128 MB (Spark's default), each with about a million keys at most.
+TASKS_PER_SPLIT = 8
+
+
+def spread_by(delivered: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
+    """``keys`` and ``columns`` of delivered rows, those with equal ``keys`` together, in tasks whose
+    size does not grow with the input; ``delivered`` comes straight from a table.
+
+    Few keys are delivered twice, so combining rows before the shuffle would save next to nothing
+    and keep nearly every row of a split in memory.
+    """
+    return delivered.select(*keys, *columns).repartition(TASKS_PER_SPLIT * max(1, delivered.rdd.getNumPartitions()), *keys)
+
+
 def _value_range(df: DataFrame, group: list[str], values: list[str]) -> DataFrame:
     """Per group the least and greatest value tuple; NULL compares equal to NULL."""
     record = F.struct(*[F.col(c) for c in values])
@@ -39,7 +53,7 @@ def extract_key_status(extracts: DataFrame, with_site: bool = False) -> DataFram
     """
     site = [F.min("site_code").alias("site_code")] if with_site else []
     ranges = (
-        extracts.filter(F.col(KEY).isNotNull())
+        spread_by(extracts.filter(F.col(KEY).isNotNull()), EXTRACT_KEYS, [*TRACKED, *(["site_code"] if with_site else [])])
         .groupBy(*EXTRACT_KEYS)
         .agg(
             F.count(F.lit(1)).alias("_rows"),
