@@ -454,7 +454,7 @@ def repair_compat_target(spark: SparkSession, tables_dir: str, repaired_dir: str
 
 def audit_extract_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per delivered extract, the five most repeated keys (NULL key group included)."""
-    counts = audit.count_by_key(read_extracts(spark, tables_dir), ["extract_no", KEY])
+    counts = audit.count_by_key(ingest.spread_by(read_extracts(spark, tables_dir), ["extract_no", KEY], []), ["extract_no", KEY])
     top = audit.top_k_per_group(counts, ["extract_no"], [F.desc("n"), F.asc_nulls_first(KEY)], 5)
     return top.select("extract_no", F.col("rank").cast("int"), KEY, "n", "n_key")
 
