@@ -519,13 +519,16 @@ def late_extract_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _file_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    raw = read_extracts(spark, tables_dir)
-    return raw.groupBy("extract_no", "source_file").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_distinct(KEY).alias("keys"),
-        F.count_if(F.col(KEY).isNull()).alias("null_keys"),
-        F.min("received_at").alias("first_received_at"),
-        F.max("received_at").alias("last_received_at"),
+    file = ["extract_no", "source_file"]
+    keys = ingest.spread_by(read_extracts(spark, tables_dir), [*file, KEY], ["received_at"]).groupBy(*file, KEY).agg(
+        F.count(F.lit(1)).alias("n"), F.min("received_at").alias("first"), F.max("received_at").alias("last")
+    )
+    return keys.groupBy(*file).agg(
+        F.sum("n").alias("rows"),
+        F.count(KEY).alias("keys"),
+        F.sum(F.when(F.col(KEY).isNull(), F.col("n")).otherwise(0)).alias("null_keys"),
+        F.min("first").alias("first_received_at"),
+        F.max("last").alias("last_received_at"),
     )
 
 

@@ -12,7 +12,7 @@ from lakediff.operators import documents, ingest
 from lakediff.operators.sequence import completed_states, sync_sequence
 from lakediff.plans import patients
 from lakediff.session import shared_dir
-from lakediff.sources.patients import EXTRACT_SCHEMA, KEY, TRACKED, read_target
+from lakediff.sources.patients import EXTRACT_SCHEMA, KEY, TRACKED, read_extracts, read_target
 from lakediff.streaming.extracts import run_extract_stream
 
 
@@ -55,6 +55,15 @@ def test_keys_are_held_when_any_value_differs(spark):
     assert "SortAggregate" not in got._jdf.queryExecution().toString()
 
 
+def test_no_task_gathers_the_keys_of_a_whole_input_split(spark, data_dir):
+    """Rows are dealt to small tasks before any of them aggregates, however few splits the input has."""
+    raw = read_extracts(spark, f"{data_dir}/sf0.001")
+    for found in (ingest.key_table(raw), patients.audit_extract_keys(spark, f"{data_dir}/sf0.001"), patients.extract_file_inventory(spark, f"{data_dir}/sf0.001")):
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert plan.rindex("Exchange hashpartitioning") > plan.rindex("HashAggregate")
+    assert ingest.key_table(raw).rdd.getNumPartitions() == ingest.TASKS_PER_SPLIT * raw.rdd.getNumPartitions()
+
+
 def _latest(spark, text):
     from lakediff.sources.metadata import DOCUMENT_SCHEMA
 
