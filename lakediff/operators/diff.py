@@ -97,17 +97,20 @@ def align(
     )
 
 
-def changed(aligned: DataFrame, keys: list[str], cols: list[str], mode: str) -> Column:
-    """Whether a key present on both sides counts as updated under ``mode``."""
+def values_change(key: list[Column], old: list[Column], new: list[Column], mode: str) -> Column:
+    """Whether ``new`` values of a key count as an update of its ``old`` ones under ``mode``."""
     if mode == "safe":
-        return any_differs([F.col(f"old_{c}") for c in cols], [F.col(f"new_{c}") for c in cols])
+        return any_differs(old, new)
     if mode == "compat":
-        old_md5 = legacy_digest(*keys, *[F.col(f"old_{c}") for c in cols])
-        new_md5 = legacy_digest(*keys, *[F.col(f"new_{c}") for c in cols])
-        return F.coalesce(old_md5 != new_md5, F.lit(False))
+        return F.coalesce(legacy_digest(*key, *old) != legacy_digest(*key, *new), F.lit(False))
     raise ValueError(f"mode must be one of {MODES}, not {mode!r}")
 
 
+def changed(aligned: DataFrame, keys: list[str], cols: list[str], mode: str) -> Column:
+    """Whether a key present on both sides counts as updated under ``mode``."""
+    return values_change([F.col(k) for k in keys], [F.col(f"old_{c}") for c in cols], [F.col(f"new_{c}") for c in cols], mode)
+
+
 def labelled(aligned: DataFrame, keys: list[str], cols: list[str], mode: str) -> DataFrame:
     """Adds ``action`` (``I``/``U``/``D``/NULL) to an aligned frame; held keys get NULL."""
     in_old, in_new = F.col("_in_old"), F.col("_in_new") & ~F.col("_held")

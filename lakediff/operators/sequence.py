@@ -1,12 +1,12 @@
 """Apply a numbered sequence of full extracts, one after another.
 
-``sync_sequence`` folds :func:`lakediff.operators.merge.sync_snapshot` over the
-extracts. Each state is written to a fresh folder (never over its input, so a
-plan never reads what it overwrites), read back to cut the lineage, and
-recorded in an append-only progress log. A rerun with the same ``out_dir``
-resumes after the last recorded extract; a state folder left half-written by
-a lost run is simply never recorded and is ignored. This is the only exact way
-for ``compat`` mode, where a missed update carries forward.
+``sync_sequence`` applies a few extracts in each pass: their rows are laid side by
+side by key, joined with the state once, and applied to it one after another.
+Each state is written to a fresh folder (never over its input, so a
+plan never reads what it overwrites) and recorded in an append-only progress log.
+A rerun with the same ``out_dir`` resumes after the last recorded extract; folders
+left half-written by a lost run are simply never recorded and are ignored. This is
+the only exact way for ``compat`` mode, where a missed update carries forward.
 
 ``sync_by_partition_rewrite`` is the copy-on-write variant: it keeps a single
 date-partitioned table and, per extract, stages and rewrites only the
@@ -21,18 +21,22 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from functools import reduce
+from itertools import takewhile
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakediff.operators.diff import align, labelled
+from lakediff.functions.rows import batch_stamp
+from lakediff.operators.diff import align, labelled, values_change
 from lakediff.operators.ingest import assert_unique_keys
 from lakediff.operators.merge import ACTION, STAMP, sync_snapshot
 from lakediff.operators.tables import NULL_PARTITION
 from lakediff.session import list_files, list_subfolders, remove_own_folder, touch
 from lakediff.sources.patients import read_target
 
+V = "extract_no"
 
 
 def stamp_for(run_date: str, batch_no: int) -> str:
@@ -40,11 +44,15 @@ def stamp_for(run_date: str, batch_no: int) -> str:
     return (dt.date.fromisoformat(run_date) + dt.timedelta(days=batch_no)).isoformat()
 
 
+def _state_folder(written: str, extract_no: int) -> str:
+    return f"{written}/{V}={extract_no}"
+
+
 def completed_states(spark: SparkSession, out_dir: str) -> dict[int, str]:
     """Recorded ``extract_no -> state folder`` of a sequence run, empty when new.
 
-    The progress log is a folder of empty marker files, one per completed
-    state, named like the state's folder (``NN-<turn>-<id>``). A marker is created
+    The progress log is a folder of empty marker files ``NN-<turn>-<id>``, one per completed
+    state, which lies in the folder that pass ``<id>`` wrote. A marker is created
     only after its state was fully written, so a state folder without one is
     an unfinished attempt and is ignored. A marker ``reopened-<turn>-NN`` makes
     states from ``NN`` on that were written in earlier turns void.
@@ -54,7 +62,7 @@ def completed_states(spark: SparkSession, out_dir: str) -> dict[int, str]:
     found = {}
     for number, turn, tag in (x for x in names if len(x) == 3 and x[0].isdigit()):
         if all(int(turn) >= t or int(number) < n for t, n in reopened):
-            found[int(number)] = f"{out_dir}/state/{number}-{turn}-{tag}"
+            found[int(number)] = _state_folder(f"{out_dir}/state/{turn}-{tag}", int(number))
     return found
 
 
@@ -70,35 +78,75 @@ def reopen(spark: SparkSession, out_dir: str, extract_no: int) -> None:
 CHANGES = "extract_no int, inserted bigint, updated bigint, deleted bigint, rows_after bigint"
 
 
-def _write_changes(spark: SparkSession, state: str, before: str | None, extract_no: int, stamp: str) -> None:
-    """Counts what the extract did to the state, in the state's own folder. Rows that an extract
+def _write_changes(spark: SparkSession, written: str, before: str, numbers: list[int], run_date: str) -> None:
+    """Counts what each extract of a pass did to the state, in the pass's own folder. Rows that an extract
     inserts or updates carry its stamp; what is missing from the sum was deleted."""
-    own = F.col(STAMP) == stamp if before else F.lit(False)
-    found = read_target(spark, state).agg(
-        F.count_if(own & (F.col(ACTION) == "I")).alias("inserted"), F.count_if(own & (F.col(ACTION) == "U")).alias("updated"), F.count(F.lit(1)).alias("rows_after")
-    )
-    rows = read_target(spark, before or state).count()
-    deleted = F.lit(rows) + F.col("inserted") - F.col("rows_after")
-    found.select(F.lit(extract_no).alias("extract_no"), "inserted", "updated", deleted.alias("deleted"), "rows_after").write.parquet(f"{state}/_changes")
+    own = F.col(STAMP) == batch_stamp(run_date, F.col(V))
+    states = spark.read.schema(f"{ACTION} string, {V} int, {STAMP} string").parquet(written)
+    counts = states.groupBy(V).agg(F.count_if(own & (F.col(ACTION) == "I")), F.count_if(own & (F.col(ACTION) == "U")), F.count(F.lit(1)))
+    found = {n: tuple(rest) for n, *rest in counts.collect()}
+    rows, changes = read_target(spark, before).count(), []
+    for n in numbers:
+        inserted, updated, after = found.get(n, (0, 0, 0))
+        changes.append((n, inserted, updated, rows + inserted - after, after))
+        rows = after
+    spark.createDataFrame(changes, CHANGES).coalesce(1).write.parquet(f"{written}/_changes")
 
 
 def applied_changes(spark: SparkSession, out_dir: str) -> DataFrame:
     """For each applied extract, the rows it inserted, updated and deleted and the rows after it,
     from a sequence that ran with ``count_changes``."""
-    states = [path for n, path in completed_states(spark, out_dir).items() if n]
-    if not states:
-        return spark.createDataFrame([], CHANGES)
-    return spark.read.schema(CHANGES).parquet(*[f"{path}/_changes" for path in states])
-
-
-def _write_state(spark: SparkSession, out_dir: str, extract_no: int, state: DataFrame, turn: int, before: str | None = None, stamp: str | None = None) -> str:
-    """Writes a state, with ``stamp`` also what changed since ``before``, and commits both by one marker."""
-    name = f"{extract_no:02d}-{turn}-{uuid.uuid4().hex[:8]}"
-    state.hint("rebalance", STAMP).write.partitionBy(STAMP).parquet(f"{out_dir}/state/{name}")
-    if stamp:
-        _write_changes(spark, f"{out_dir}/state/{name}", before, extract_no, stamp)
-    touch(spark, f"{out_dir}/_progress/{name}")
-    return f"{out_dir}/state/{name}"
+    passes: dict[str, list[int]] = {}
+    for n, path in completed_states(spark, out_dir).items():
+        if n:
+            passes.setdefault(path.rsplit("/", 1)[0], []).append(n)
+    found = [spark.read.schema(CHANGES).parquet(f"{written}/_changes").filter(F.col(V).isin(numbers)) for written, numbers in passes.items()]
+    return reduce(DataFrame.unionByName, found) if found else spark.createDataFrame([], CHANGES)
+
+
+def _write_states(spark: SparkSession, out_dir: str, numbers: list[int], states: DataFrame, turn: int, before: str | None = None, run_date: str | None = None) -> dict[int, str]:
+    """Writes the states after ``numbers`` in one go, with ``run_date`` also what changed since ``before``,
+    and then commits each by a marker; their folders."""
+    tag = uuid.uuid4().hex[:8]
+    written = f"{out_dir}/state/{turn}-{tag}"
+    states.hint("rebalance", V, STAMP).write.partitionBy(V, STAMP).parquet(written)
+    if run_date:
+        _write_changes(spark, written, before, numbers, run_date)
+    for n in numbers:
+        touch(spark, f"{_state_folder(written, n)}/_SUCCESS")  # a state without rows has a folder too
+        touch(spark, f"{out_dir}/_progress/{n:02d}-{turn}-{tag}")
+    return {n: _state_folder(written, n) for n in numbers}
+
+
+def side_by_side(clean: DataFrame, held: DataFrame, numbers: list[int], key: str, cols: list[str]) -> DataFrame:
+    """One row per key with its values in each of the extracts ``numbers`` as ``<c>_<n>``, and whether the
+    extract holds the key back as ``held_<n>`` (NULL: not delivered)."""
+    kept = held.select(V, key, *[F.lit(None).cast(clean.schema[c].dataType).alias(c) for c in cols], F.lit(1).alias("_held"))
+    rows = clean.select(V, key, *cols, F.lit(0).alias("_held")).unionByName(kept).filter(F.col(V).isin(numbers))
+    # Nearly all keys are in every extract, each in a part of its own, so nothing combines before the shuffle.
+    return rows.repartition(key).groupBy(key).agg(*[
+        value.alias(f"{name}_{n}") for n in numbers
+        for name, value in [("held", F.max(F.when(F.col(V) == n, F.col("_held"))) == 1), *[(c, F.max(F.when(F.col(V) == n, F.col(c)))) for c in cols]]
+    ])
+
+
+def next_states(state: DataFrame, clean: DataFrame, held: DataFrame, numbers: list[int], run_date: str, key: str, cols: list[str], mode: str) -> DataFrame:
+    """The states after each of the extracts ``numbers``, applied to ``state`` in order: ``extract_no``
+    and the columns of ``state``. Every extract is compared with what the one before it left."""
+    kept = [*cols, ACTION, STAMP]
+    old = state.select(key, F.struct(*kept).alias("_old"))
+    rows = old.join(side_by_side(clean, held, numbers, key, cols), key, "full")
+    deliveries = F.array(*[F.struct(F.lit(stamp_for(run_date, n)).alias("stamp"), F.col(f"held_{n}").alias("held"), *[F.col(f"{c}_{n}").alias(c) for c in cols]) for n in numbers])
+
+    def applied(states: Column, new: Column) -> Column:
+        before = F.element_at(states, -1)
+        put = lambda label: F.struct(*[new[c].alias(c) for c in cols], F.lit(label).alias(ACTION), new["stamp"].alias(STAMP))
+        differs = values_change([F.col(key)], [before[c] for c in cols], [new[c] for c in cols], mode)
+        after = F.when(new["held"].isNull(), None).when(new["held"], before).when(before.isNull(), put("I")).when(differs, put("U")).otherwise(before)
+        return F.concat(states, F.array(after))
+
+    versions = rows.select(key, F.posexplode(F.aggregate(deliveries, F.array("_old"), applied)).alias("_turn", "_s")).filter("_turn > 0 AND _s IS NOT NULL")
+    return versions.select(F.element_at(F.array(*map(F.lit, numbers)), F.col("_turn")).alias(V), key, *[f"_s.{c}" for c in kept])
 
 
 def sync_sequence(
@@ -114,33 +162,32 @@ def sync_sequence(
     mode: str = "safe",
     validate: bool = True,
     count_changes: bool = False,
+    per_pass: int = 8,
 ) -> str:
     """Apply ``extract_numbers`` in order to ``seed_state``; returns the final state's folder.
 
     ``clean`` holds ``extract_no``, the key and ``cols`` with one row per
-    extract and key (ideally a table partitioned by ``extract_no``, so each step
-    reads only its extract); ``held`` lists ``(extract_no, key)`` to keep.
+    extract and key (ideally a table partitioned by ``extract_no``, so each pass
+    reads only its extracts); ``held`` lists ``(extract_no, key)`` to keep.
     Every state is written partitioned by ``sat_end_dts``; for ``count_changes`` see
-    :func:`applied_changes`.
+    :func:`applied_changes`. ``per_pass`` extracts are applied and recorded at a time, so
+    that is the most that a stopped run has to repeat.
     """
     done = completed_states(spark, out_dir)
     if validate and not done:
         assert_unique_keys(seed_state, [key], "seed state")
-        assert_unique_keys(clean, ["extract_no", key], "extract")
+        assert_unique_keys(clean, [V, key], "extract")
     turn = _turn(spark, out_dir)
     if 0 not in done:
-        done[0] = _write_state(spark, out_dir, 0, seed_state.select(key, *cols, ACTION, STAMP), turn)
-    last = 0
-    for n in sorted(extract_numbers):
-        if n in done:
-            last = n
+        done |= _write_states(spark, out_dir, [0], seed_state.select(F.lit(0).alias(V), key, *cols, ACTION, STAMP), turn)
+    last, numbers = 0, sorted(set(extract_numbers))
+    while numbers:
+        if numbers[0] in done:
+            last = numbers.pop(0)
             continue
-        state = read_target(spark, done[last])
-        batch = clean.filter(F.col("extract_no") == n).select(key, *cols)
-        keep = held.filter(F.col("extract_no") == n).select(key)
-        nxt = sync_snapshot(state, batch, [key], cols, stamp_for(run_date, n), mode, held=keep)
-        done[n] = _write_state(spark, out_dir, n, nxt, turn, done[last], stamp_for(run_date, n) if count_changes else None)
-        last = n
+        ahead = list(takewhile(lambda n: n not in done, numbers[:per_pass]))
+        states = next_states(read_target(spark, done[last]), clean, held, ahead, run_date, key, cols, mode)
+        done |= _write_states(spark, out_dir, ahead, states, turn, done[last], run_date if count_changes else None)
     return done[last]
 
 

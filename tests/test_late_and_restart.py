@@ -9,10 +9,11 @@ import uuid
 from pyspark.sql import functions as F
 
 from lakediff.operators import documents, ingest
+from lakediff.operators.merge import sync_snapshot
 from lakediff.operators.sequence import completed_states, sync_sequence
 from lakediff.plans import patients
 from lakediff.session import shared_dir
-from lakediff.sources.patients import EXTRACT_SCHEMA, KEY, TRACKED, read_extracts, read_target
+from lakediff.sources.patients import EXTRACT_SCHEMA, KEY, TARGET_SCHEMA, TRACKED, read_extracts, read_target
 from lakediff.streaming.extracts import run_extract_stream
 
 
@@ -64,6 +65,22 @@ def test_no_task_gathers_the_keys_of_a_whole_input_split(spark, data_dir):
     assert ingest.key_table(raw).rdd.getNumPartitions() == ingest.TASKS_PER_SPLIT * raw.rdd.getNumPartitions()
 
 
+def test_extracts_of_one_pass_follow_each_other(spark):
+    """However many extracts a pass applies, each meets the state that the one before it left."""
+    rows = [_row(n, p, 30 + n * (p % 3 > 0), n) for n in (1, 2, 3, 5) for p in range(1, 9) if (n + p) % 4]
+    rows += [_row(2, 1, None, 2), _row(3, 4, 99, 3), _row(5, 2, None, 5, gender=None)]
+    keys = ingest.key_table(spark.createDataFrame(rows, EXTRACT_SCHEMA)).cache()
+    clean, held, seed = keys.where("not held"), keys.where("held"), ingest.seed_state(_seed(spark))
+    for mode in ("safe", "compat"):
+        run, want = f"{shared_dir(spark)}/test-{uuid.uuid4().hex[:8]}", seed
+        sync_sequence(spark, seed, clean, held, [1, 2, 3, 4, 5], "2024-01-01", run, KEY, TRACKED, mode, per_pass=3)
+        assert len({path.rsplit("/", 1)[0] for path in completed_states(spark, run).values()}) == 3
+        for n in range(1, 6):
+            batch, kept = (df.where(f"extract_no = {n}") for df in (clean, held))
+            want = spark.createDataFrame(sync_snapshot(want, batch, [KEY], TRACKED, f"2024-01-0{n + 1}", mode, held=kept).collect(), TARGET_SCHEMA)
+            assert sorted(map(str, read_target(spark, completed_states(spark, run)[n]).collect())) == sorted(map(str, want.collect())), (mode, n)
+
+
 def _latest(spark, text):
     from lakediff.sources.metadata import DOCUMENT_SCHEMA
 
