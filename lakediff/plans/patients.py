@@ -164,17 +164,18 @@ def row_checksums(spark: SparkSession, tables_dir: str) -> DataFrame:
 def staged_digest_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How the staged digests of target and extract compare before each merge of the digest-rule sync.
 
-    Each turn points one view at the next extract, refills both digest tables, counts and
-    merges. The queries behind the digest tables never change; only what the view shows does.
+    The sync keeps the state before each merge. Each turn points one view at the next extract,
+    refills both digest tables and counts. The queries behind the digest tables never change;
+    only what the view shows does.
     """
     run = new_run_dir(spark, "staged-sync")
     ing = ingested(spark, tables_dir, run)
     ing.clean().createOrReplaceTempView("delivered_extracts")
-    seed, found = seed_state(spark, tables_dir), []
+    sync_sequence(spark, seed_state(spark, tables_dir), ing.clean(), ing.held(), EXTRACTS, RUN_DATE, run, KEY, TRACKED, "compat")
+    states, found = completed_states(spark, run), []
     for n in EXTRACTS:
-        state = sync_sequence(spark, seed, ing.clean(), ing.held(), list(range(1, n)), RUN_DATE, run, KEY, TRACKED, "compat")
         replace_view(spark, "current_extract", f"SELECT * FROM delivered_extracts WHERE extract_no = {n}")
-        target = reload_table(spark, "target_digests", _row_checksums(read_target(spark, state), [KEY], TRACKED))
+        target = reload_table(spark, "target_digests", _row_checksums(read_target(spark, states[n - 1]), [KEY], TRACKED))
         extract = reload_table(spark, "extract_digests", _row_checksums(spark.table("current_extract"), [KEY], TRACKED))
         held = ing.held().filter(F.col("extract_no") == n)
         found.append((n, *compare_digests(target, extract, held, [KEY]).first()))
