@@ -175,6 +175,8 @@ def test_report_comes_from_metadata_files_alone(spark, tmp_path):
     assert found.rejected.first().file.endswith("a copy+100%/x/t1/metadata/3.metadata.json")
     assert found.manifest_lists.columns == MANIFEST_LISTS_SCHEMA.names and found.manifest_entries.columns == MANIFEST_ENTRIES_SCHEMA.names
     assert found.manifest_lists.count() == 3 and found.manifest_entries.count() == 5
+    # Small files are slow to open, so each document is opened once, when the folder is read.
+    assert not [f for f in found.documents.inputFiles() + found.rejected.inputFiles() if f.endswith(".json")]
     rows = warehouse.metadata_folder_report(spark, folder).collect()
     assert {(r.metadata_path, r.snapshot_id, r.parent_id, r.sequence_number) for r in rows} == {("s3://b/t1/metadata/2.metadata.json", 2**53 + 1, 5, 2)}
     assert as_bag([(r.manifest_path[-4 - 3:-5], r.file_path[-1], r.status, r.content, r.entry_snapshot_id) for r in rows]) == as_bag([
