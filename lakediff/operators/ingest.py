@@ -14,6 +14,7 @@ is ever collected. Rows go to many small tasks by extract and key first
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 from lakediff.sources.patients import KEY, TARGET_COLUMNS, TRACKED
 
 EXTRACT_KEYS = ["extract_no", KEY]
+KEY_TABLE_SCHEMA = "extract_no int, patientid bigint, age int, gender int, ethnicity int, held boolean"
 
 
 #: Tasks for each input split of at most 128 MB (Spark's default), each with about a million keys at most.
@@ -79,6 +81,13 @@ def key_table(extracts: DataFrame, with_site: bool = False) -> DataFrame:
     return status.withColumns({c: F.when(~F.col("held"), F.col(c)) for c in TRACKED})
 
 
+def write_key_table(extracts: DataFrame, run_dir: str) -> str:
+    """Writes :func:`key_table` below ``run_dir``, partitioned by ``extract_no``; its folder."""
+    path = f"{run_dir}/extract_keys/{uuid.uuid4().hex[:8]}"
+    key_table(extracts).hint("rebalance", "extract_no").write.partitionBy("extract_no").parquet(path)
+    return path
+
+
 def clean_extracts(extracts: DataFrame) -> DataFrame:
     """One row per ``(extract_no, patientid)`` whose delivered values all agree.
 
@@ -135,14 +144,15 @@ def rejected_seed_rows(seed: DataFrame) -> DataFrame:
     )
 
 
-def assert_unique_keys(df: DataFrame, keys: list[str], what: str) -> None:
+def assert_unique_keys(df: DataFrame, keys: list[str], what: str, stored: bool = False) -> None:
     """Raise when ``df`` has a NULL or repeated key; run before any write.
 
-    One partial/final hash aggregate; only a single offending key reaches the
-    driver.
+    Only a single offending key reaches the driver. Rows that come straight from a
+    ``stored`` table are dealt to small tasks first: nearly all keys differ, so a task
+    would otherwise hold every key of its input split.
     """
     bad = (
-        df.groupBy(*keys)
+        (spread_by(df, keys, []) if stored else df).groupBy(*keys)
         .agg(F.count(F.lit(1)).alias("_n"))
         .filter(reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys], F.col("_n") > 1))
         .limit(1)

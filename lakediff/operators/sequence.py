@@ -167,8 +167,8 @@ def sync_sequence(
     """Apply ``extract_numbers`` in order to ``seed_state``; returns the final state's folder.
 
     ``clean`` holds ``extract_no``, the key and ``cols`` with one row per
-    extract and key (ideally a table partitioned by ``extract_no``, so each pass
-    reads only its extracts); ``held`` lists ``(extract_no, key)`` to keep.
+    extract and key, straight from a table (ideally partitioned by ``extract_no``, so each
+    pass reads only its extracts); ``held`` lists ``(extract_no, key)`` to keep.
     Every state is written partitioned by ``sat_end_dts``; for ``count_changes`` see
     :func:`applied_changes`. ``per_pass`` extracts are applied and recorded at a time, so
     that is the most that a stopped run has to repeat.
@@ -176,7 +176,7 @@ def sync_sequence(
     done = completed_states(spark, out_dir)
     if validate and not done:
         assert_unique_keys(seed_state, [key], "seed state")
-        assert_unique_keys(clean, [V, key], "extract")
+        assert_unique_keys(clean, [V, key], "extract", stored=True)
     turn = _turn(spark, out_dir)
     if 0 not in done:
         done |= _write_states(spark, out_dir, [0], seed_state.select(F.lit(0).alias(V), key, *cols, ACTION, STAMP), turn)

@@ -9,8 +9,6 @@ missing from it is deleted. Extract *n* stamps ``2024-01-01`` plus *n* days.
 
 from __future__ import annotations
 
-import uuid
-
 from dataclasses import dataclass
 from functools import reduce
 
@@ -52,7 +50,6 @@ TARGET_PROPERTIES = {
     "write.update.mode": "copy-on-write",
     "write.merge.mode": "copy-on-write",
 }
-KEY_TABLE_SCHEMA = "extract_no int, patientid bigint, age int, gender int, ethnicity int, held boolean"
 
 
 @dataclass
@@ -63,7 +60,7 @@ class Ingested:
     path: str
 
     def table(self) -> DataFrame:
-        return self.spark.read.schema(KEY_TABLE_SCHEMA).parquet(self.path)
+        return self.spark.read.schema(ingest.KEY_TABLE_SCHEMA).parquet(self.path)
 
     def clean(self) -> DataFrame:
         return self.table().filter(~F.col("held")).select("extract_no", KEY, *TRACKED)
@@ -74,10 +71,7 @@ class Ingested:
 
 def ingest_to(spark: SparkSession, tables_dir: str, run_dir: str) -> Ingested:
     """Writes the one-row-per-key extract table (clean rows and held keys)."""
-    path = f"{run_dir}/extract_keys/{uuid.uuid4().hex[:8]}"
-    keys = ingest.key_table(read_extracts(spark, tables_dir)).hint("rebalance", "extract_no")
-    keys.write.partitionBy("extract_no").parquet(path)
-    return Ingested(spark, path)
+    return Ingested(spark, ingest.write_key_table(read_extracts(spark, tables_dir), run_dir))
 
 
 def ingested(spark: SparkSession, tables_dir: str, run_dir: str) -> Ingested:
@@ -317,7 +311,7 @@ def merge_change_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     run = new_run_dir(spark, "merge-feed")
     log = _written_log(spark, tables_dir, run)
-    ingest.assert_unique_keys(log, ["extract_no", KEY], "change set")
+    ingest.assert_unique_keys(log, ["extract_no", KEY], "change set", stored=True)
     copy = seed_state(spark, tables_dir)
     for n in EXTRACTS:
         merged = merge_changes(copy, log.filter(F.col("extract_no") == n), [KEY], TRACKED, stamp_for(RUN_DATE, n))

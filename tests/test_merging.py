@@ -37,6 +37,16 @@ def test_change_sets_with_bad_keys_are_refused(spark, keys):
         ingest.assert_unique_keys(changes, [KEY], "change set")
 
 
+def test_keys_of_a_stored_table_are_checked_in_small_tasks(spark, monkeypatch):
+    dealt, spread_by = [], ingest.spread_by
+    monkeypatch.setattr(ingest, "spread_by", lambda df, keys, columns: dealt.append(keys) or spread_by(df, keys, columns))
+    rows = spark.createDataFrame([(k, "U", 1, 1, 1) for k in [1, 2, 3, 1]], CHANGES).repartition(4)
+    ingest.assert_unique_keys(rows.where("patientid > 1"), [KEY], "change set", stored=True)
+    with pytest.raises(ValueError):
+        ingest.assert_unique_keys(rows, [KEY], "change set", stored=True)
+    assert dealt == [[KEY], [KEY]]
+
+
 def test_merged_copy_and_write_costs_agree_with_the_states(spark, data_dir):
     tables = f"{data_dir}/odd"
     states = {}
