@@ -65,8 +65,12 @@ class ExtractSync:
     def _apply(self, numbers: list[int]) -> str | None:
         if not numbers:
             return None
-        rows = self._landed().filter(F.col("extract_no").isin(numbers))
-        keys = ingest.key_table(rows)
+        done = completed_states(self.spark, self.run)
+        if all(n in done for n in numbers):
+            return done[max(numbers)]
+        # Written once: every pass of the sequence reads its extracts again.
+        rows = self._landed().filter(F.col("extract_no").isin([n for n in numbers if n not in done]))
+        keys = self.spark.read.schema(ingest.KEY_TABLE_SCHEMA).parquet(ingest.write_key_table(rows, f"{self.run}/pending"))
         clean = keys.filter(~F.col("held")).select("extract_no", KEY, *TRACKED)
         held = keys.filter(F.col("held")).select("extract_no", KEY)
         seed = ingest.seed_state(self.seed)

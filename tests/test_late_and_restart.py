@@ -12,7 +12,7 @@ from lakediff.operators import documents, ingest
 from lakediff.operators.merge import sync_snapshot
 from lakediff.operators.sequence import completed_states, sync_sequence
 from lakediff.plans import patients
-from lakediff.session import shared_dir
+from lakediff.session import list_subfolders, shared_dir
 from lakediff.sources.patients import EXTRACT_SCHEMA, KEY, TARGET_SCHEMA, TRACKED, read_extracts, read_target
 from lakediff.streaming.extracts import run_extract_stream
 
@@ -81,6 +81,17 @@ def test_extracts_of_one_pass_follow_each_other(spark):
             assert sorted(map(str, read_target(spark, completed_states(spark, run)[n]).collect())) == sorted(map(str, want.collect())), (mode, n)
 
 
+def test_streamed_extracts_are_reduced_to_keys_once(spark):
+    run = f"{shared_dir(spark)}/test-{uuid.uuid4().hex[:8]}"
+    spark.createDataFrame([_row(n, 1, 30 + n, n) for n in range(1, 12)], EXTRACT_SCHEMA).write.parquet(f"{run}/files")
+    for _ in range(2):
+        got = run_extract_stream(spark, f"{run}/files", _seed(spark), f"{run}/sync", last=11)
+        assert [tuple(r) for r in got.collect()] == [(1, 41, 1, 2, "U", "2024-01-12")]
+    tables = list_subfolders(spark, f"{run}/sync/pending/extract_keys")
+    stored = [spark.read.parquet(f"{run}/sync/pending/extract_keys/{name}") for name in tables]
+    assert sorted(r.extract_no for rows in stored for r in rows.collect()) == list(range(1, 12))
+
+
 def _latest(spark, text):
     from lakediff.sources.metadata import DOCUMENT_SCHEMA
 
