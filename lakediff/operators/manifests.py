@@ -362,22 +362,29 @@ def manifest_reuse(lists: DataFrame, entries: DataFrame) -> DataFrame:
     )
 
 
-def reclaimable(plan_entries: DataFrame) -> DataFrame:
+def manifest_reach(snap_manifests: DataFrame) -> DataFrame:
+    """One row per table and manifest of listed snapshots carrying ``expires``: whether a kept
+    snapshot names it (``kept``) and the ids of the ``expiring`` ones that do."""
+    expires = F.col("expires")
+    return snap_manifests.filter(expires.isNotNull()).groupBy("table_name", "manifest_path").agg(
+        F.max(~expires).alias("kept"),
+        F.collect_set(F.when(expires, F.col("snapshot_id"))).alias("expiring"),
+        *[F.max(c).alias(c) for c in ("added_snapshot_id", "manifest_sequence_number")],
+    )
+
+
+def reclaimable(reached_entries: DataFrame) -> DataFrame:
     """Files reachable from expiring snapshots and from no kept snapshot of the table.
 
-    ``plan_entries`` are file entries of listed snapshots carrying ``expires``.
-    One aggregate by (table, file): partial counts per map task, so a file shared
-    by many snapshots costs one row per task before the shuffle.
+    ``reached_entries`` are file entries of the manifests of :func:`manifest_reach`. Snapshots share
+    most manifests, so an entry is sent once with the ids of its snapshots, not once for each.
     """
-    lv = live(plan_entries)
-    g = lv.groupBy("table_name", "file_path").agg(
-        F.count_if(~F.col("expires")).alias("_kept"),
-        F.count_distinct(F.when(F.col("expires"), F.col("snapshot_id"))).alias("expiring_snapshots"),
-        F.max(F.when(F.col("expires"), F.col("content"))).alias("content"),
-        F.max(F.when(F.col("expires"), F.col("record_count"))).alias("record_count"),
-        F.max(F.when(F.col("expires"), F.col("file_size_in_bytes"))).alias("file_size_in_bytes"),
+    g = live(reached_entries).groupBy("table_name", "file_path").agg(
+        F.max("kept").alias("_kept"),
+        F.size(F.array_distinct(F.flatten(F.collect_set(F.when(~F.col("kept"), F.col("expiring")))))).cast("long").alias("expiring_snapshots"),
+        *[F.max(c).alias(c) for c in ("content", "record_count", "file_size_in_bytes")],
     )
-    return g.filter((F.col("_kept") == 0) & (F.col("expiring_snapshots") > 0)).select(
+    return g.filter(~F.col("_kept") & (F.col("expiring_snapshots") > 0)).select(
         "table_name", "file_path", "content", "record_count", "file_size_in_bytes", "expiring_snapshots"
     )
 

@@ -8,11 +8,12 @@ import uuid
 
 from pyspark.sql import functions as F
 
-from lakediff.operators import documents, ingest
+from lakediff.operators import documents, ingest, manifests
 from lakediff.operators.merge import sync_snapshot
-from lakediff.operators.sequence import completed_states, sync_sequence
+from lakediff.operators.sequence import completed_states, next_states, sync_by_partition_rewrite, sync_sequence
 from lakediff.plans import patients
 from lakediff.session import list_subfolders, shared_dir
+from lakediff.sources.metadata import MANIFEST_ENTRIES_SCHEMA
 from lakediff.sources.patients import EXTRACT_SCHEMA, KEY, TARGET_SCHEMA, TRACKED, read_extracts, read_target
 from lakediff.streaming.extracts import run_extract_stream
 
@@ -112,3 +113,16 @@ def test_instants_are_utc_in_any_session(spark):
         assert documents.snapshot_as_of(_latest(spark, text), "1970-01-01 02:00:00").first().snapshot_id == 1
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_shared_manifests_count_each_snapshot_once(spark):
+    """File b lies in two manifests that snapshot 1 both names; snapshot 3 keeps file c."""
+    named = [(1, "m1", True), (1, "m2", True), (2, "m2", True), (2, "m3", True), (3, "m3", False), (4, "m4", None)]
+    reach = manifests.manifest_reach(spark.createDataFrame(
+        [("t", s, m, e, 1, 1) for s, m, e in named],
+        "table_name string, snapshot_id long, manifest_path string, expires boolean, added_snapshot_id long, manifest_sequence_number long"))
+    assert reach.count() == 3
+    files = [("m1", 1, "a"), ("m1", 1, "b"), ("m2", 0, "b"), ("m2", 0, "b"), ("m2", 0, "c"), ("m2", 2, "gone"), ("m3", 0, "c"), ("m4", 1, "d")]
+    entries = spark.createDataFrame([(m, s, None, None, None, (0, f, "PARQUET", ("2024-01-01",), 5, 9)) for m, s, f in files], MANIFEST_ENTRIES_SCHEMA)
+    got = manifests.reclaimable(manifests.file_entries(reach, entries)).collect()
+    assert sorted(map(tuple, got)) == [("t", "a", "DATA", 5, 9, 1), ("t", "b", "DATA", 5, 9, 2)]
