@@ -131,22 +131,22 @@ def side_by_side(clean: DataFrame, held: DataFrame, numbers: list[int], key: str
 
 
 def next_states(state: DataFrame, clean: DataFrame, held: DataFrame, numbers: list[int], run_date: str, key: str, cols: list[str], mode: str) -> DataFrame:
-    """The states after each of the extracts ``numbers``, applied to ``state`` in order: ``extract_no``
-    and the columns of ``state``. Every extract is compared with what the one before it left."""
+    """The states after each of the extracts ``numbers``, applied to ``state`` in order: ``extract_no``,
+    the columns of ``state``, and ``applied``, whether that extract inserted or updated the row.
+    Every extract is compared with what the one before it left."""
     kept = [*cols, ACTION, STAMP]
-    old = state.select(key, F.struct(*kept).alias("_old"))
-    rows = old.join(side_by_side(clean, held, numbers, key, cols), key, "full")
-    deliveries = F.array(*[F.struct(F.lit(stamp_for(run_date, n)).alias("stamp"), F.col(f"held_{n}").alias("held"), *[F.col(f"{c}_{n}").alias(c) for c in cols]) for n in numbers])
-
-    def applied(states: Column, new: Column) -> Column:
-        before = F.element_at(states, -1)
-        put = lambda label: F.struct(*[new[c].alias(c) for c in cols], F.lit(label).alias(ACTION), new["stamp"].alias(STAMP))
-        differs = values_change([F.col(key)], [before[c] for c in cols], [new[c] for c in cols], mode)
-        after = F.when(new["held"].isNull(), None).when(new["held"], before).when(before.isNull(), put("I")).when(differs, put("U")).otherwise(before)
-        return F.concat(states, F.array(after))
-
-    versions = rows.select(key, F.posexplode(F.aggregate(deliveries, F.array("_old"), applied)).alias("_turn", "_s")).filter("_turn > 0 AND _s IS NOT NULL")
-    return versions.select(F.element_at(F.array(*map(F.lit, numbers)), F.col("_turn")).alias(V), key, *[f"_s.{c}" for c in kept])
+    old = state.select(key, F.struct(*kept, F.lit(False).alias("applied")).alias("_after_0"))
+    rows, before = old.join(side_by_side(clean, held, numbers, key, cols), key, "full"), F.col("_after_0")
+    for n in numbers:
+        new = [F.col(f"{c}_{n}") for c in cols]
+        put = lambda label: F.struct(*[v.alias(c) for v, c in zip(new, cols)], F.lit(label).alias(ACTION), F.lit(stamp_for(run_date, n)).alias(STAMP), F.lit(True).alias("applied"))
+        stays = F.when(before.isNotNull(), F.struct(*[before[c].alias(c) for c in kept], F.lit(False).alias("applied")))
+        differs = values_change([F.col(key)], [before[c] for c in cols], new, mode)
+        after = F.when(F.col(f"held_{n}").isNull(), None).when(F.col(f"held_{n}"), stays).when(before.isNull(), put("I")).when(differs, put("U")).otherwise(stays)
+        # A column of its own for each state: Spark compiles these, but not a fold over an array.
+        rows, before = rows.withColumn(f"_after_{n}", after), F.col(f"_after_{n}")
+    versions = F.array(*[F.struct(F.lit(n).alias(V), F.col(f"_after_{n}").alias("row")) for n in numbers])
+    return rows.select(key, F.explode(versions).alias("_s")).filter("_s.row IS NOT NULL").select(f"_s.{V}", key, *[f"_s.row.{c}" for c in [*kept, "applied"]])
 
 
 def sync_sequence(
@@ -186,7 +186,7 @@ def sync_sequence(
             last = numbers.pop(0)
             continue
         ahead = list(takewhile(lambda n: n not in done, numbers[:per_pass]))
-        states = next_states(read_target(spark, done[last]), clean, held, ahead, run_date, key, cols, mode)
+        states = next_states(read_target(spark, done[last]), clean, held, ahead, run_date, key, cols, mode).drop("applied")
         done |= _write_states(spark, out_dir, ahead, states, turn, done[last], run_date if count_changes else None)
     return done[last]
 

@@ -115,6 +115,14 @@ def test_instants_are_utc_in_any_session(spark):
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+def test_states_follow_from_compiled_columns(spark):
+    """Nothing folds over arrays row by row, and equal values are not digested."""
+    keys = ingest.key_table(spark.createDataFrame([_row(n, 1, 30 + n, n) for n in (1, 2)], EXTRACT_SCHEMA))
+    states = next_states(ingest.seed_state(_seed(spark)), keys.where("not held"), keys.where("held"), [1, 2], "2024-01-01", KEY, TRACKED, "compat")
+    assert "lambda" not in states._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted((r.extract_no, r.age, r.applied) for r in states.collect()) == [(1, 31, True), (2, 32, True)]
+
+
 def test_shared_manifests_count_each_snapshot_once(spark):
     """File b lies in two manifests that snapshot 1 both names; snapshot 3 keeps file c."""
     named = [(1, "m1", True), (1, "m2", True), (2, "m2", True), (2, "m3", True), (3, "m3", False), (4, "m4", None)]
