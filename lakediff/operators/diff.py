@@ -102,7 +102,8 @@ def values_change(key: list[Column], old: list[Column], new: list[Column], mode:
     if mode == "safe":
         return any_differs(old, new)
     if mode == "compat":
-        return F.coalesce(legacy_digest(*key, *old) != legacy_digest(*key, *new), F.lit(False))
+        # Equal values have equal digests or none, so only the others are digested.
+        return any_differs(old, new) & F.coalesce(legacy_digest(*key, *old) != legacy_digest(*key, *new), F.lit(False))
     raise ValueError(f"mode must be one of {MODES}, not {mode!r}")
 
 
