@@ -29,9 +29,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakediff.functions.rows import batch_stamp
-from lakediff.operators.diff import align, labelled, values_change
+from lakediff.operators.diff import values_change
 from lakediff.operators.ingest import assert_unique_keys
-from lakediff.operators.merge import ACTION, STAMP, sync_snapshot
+from lakediff.operators.merge import ACTION, STAMP
 from lakediff.operators.tables import NULL_PARTITION
 from lakediff.session import list_files, list_subfolders, remove_own_folder, touch
 from lakediff.sources.patients import read_target
@@ -197,27 +197,31 @@ def _partition_in(values: list) -> Column:
     return cond | F.col(STAMP).isNull() if None in values else cond
 
 
-def touched_partitions(labelled_changes: DataFrame, stamp: str) -> DataFrame:
-    """Partition values rows leave (``U``/``D``: their old stamp) or enter (``I``/``U``)."""
-    leave = labelled_changes.filter(F.col("action").isin("U", "D")).select(F.col(f"old_{STAMP}").alias(STAMP))
-    enter = labelled_changes.filter(F.col("action").isin("I", "U")).select(F.lit(stamp).alias(STAMP)).limit(1)
-    return leave.unionByName(enter).distinct()
+def touched_partitions(before: dict[str | None, int], after: dict[str | None, tuple[int, int]]) -> list[tuple[str | None, int, int]]:
+    """Partitions that rows leave or enter with an extract, with their rows before and after it.
+
+    ``after`` has each partition's rows and how many of them the extract put there. The others
+    were there before, so what is missing from them has left."""
+    sizes = [(p, before.get(p, 0), *after.get(p, (0, 0))) for p in {**before, **after}]
+    return [(p, old, new) for p, old, new, put in sizes if put or old > new]
 
 
 REWRITES = "extract_no int, sat_end_dts string, rows_before bigint, rows_after bigint"
 
 
 def _rewrites(spark: SparkSession, out_dir: str) -> dict[int, tuple[str, str]]:
-    """Recorded ``extract_no -> (rewrite, table)``. A record is an empty file that is created once
+    """Recorded ``extract_no -> (pass, table)``. A record is an empty file that is created once
     the new partitions and their report are complete, before the table changes."""
     names = [name.split("-") for name in list_files(spark, f"{out_dir}/_rewrites")]
-    return {int(n): (f"{n}-{tag}", table) for n, tag, table in sorted(x for x in names if len(x) == 3)}
+    return {int(n): (tag, table) for n, tag, table in sorted(x for x in names if len(x) == 3)}
 
 
-def _rewrite_report(spark: SparkSession, out_dir: str, rewrites: list[str]) -> DataFrame:
-    if not rewrites:
-        return spark.createDataFrame([], REWRITES)
-    return spark.read.schema(REWRITES).parquet(*[f"{out_dir}/report/{name}" for name in rewrites])
+def _rewrite_report(spark: SparkSession, out_dir: str, rewrites: dict[int, tuple[str, str]]) -> DataFrame:
+    passes: dict[str, list[int]] = {}
+    for n, (tag, _) in rewrites.items():
+        passes.setdefault(tag, []).append(n)
+    found = [spark.read.schema(REWRITES).parquet(f"{out_dir}/report/{tag}").filter(F.col(V).isin(numbers)) for tag, numbers in passes.items()]
+    return reduce(DataFrame.unionByName, found) if found else spark.createDataFrame([], REWRITES)
 
 
 def _restored(spark: SparkSession, out_dir: str, seed_state: DataFrame) -> DataFrame:
@@ -226,10 +230,11 @@ def _restored(spark: SparkSession, out_dir: str, seed_state: DataFrame) -> DataF
     done = _rewrites(spark, out_dir)
     if not done:
         return seed_state
-    rewrite, table = done[max(done)]
-    touched = [r[STAMP] for r in _rewrite_report(spark, out_dir, [rewrite]).select(STAMP).collect()]
+    last = max(done)
+    tag, table = done[last]
+    touched = [r[STAMP] for r in _rewrite_report(spark, out_dir, {last: done[last]}).select(STAMP).collect()]
     in_touched = F.coalesce(_partition_in(touched), F.lit(False))
-    return read_target(spark, f"{out_dir}/table/{table}").filter(~in_touched).unionByName(read_target(spark, f"{out_dir}/stage/{rewrite}"))
+    return read_target(spark, f"{out_dir}/table/{table}").filter(~in_touched).unionByName(read_target(spark, _state_folder(f"{out_dir}/stage/{tag}", last)))
 
 
 def sync_by_partition_rewrite(
@@ -242,13 +247,15 @@ def sync_by_partition_rewrite(
     out_dir: str,
     key: str,
     cols: list[str],
+    per_pass: int = 8,
 ) -> tuple[str, DataFrame]:
     """Copy-on-write sync of one table; returns its folder and the partition report.
 
-    Per extract: label changes against the current table, find the touched partitions (a list
-    bounded by the number of distinct change dates), write their new contents and a report of
-    them to fresh folders and record both. Only then are exactly these partitions replaced by
-    a dynamic-overwrite write from the staged copy, and those left empty removed.
+    ``per_pass`` extracts are compared with the table at a time: that gives the partitions which
+    each of them touches (a list bounded by the number of distinct change dates), whose new contents
+    and a report of them are written to fresh folders. Then, extract by extract, the rewrite is recorded,
+    exactly these partitions are replaced by a dynamic-overwrite write from the staged copy, and
+    those left empty are removed.
 
     A run that stops anywhere can be repeated with the same ``out_dir``: it restores the table
     from the last record in a new folder and goes on with the next extract. The report has
@@ -258,32 +265,37 @@ def sync_by_partition_rewrite(
     table = f"{out_dir}/table/{table_name}"
     last = max(_rewrites(spark, out_dir), default=0)
     _restored(spark, out_dir, seed_state).select(key, *cols, ACTION, STAMP).write.partitionBy(STAMP).parquet(table)
-    for n in sorted(n for n in extract_numbers if n > last):
-        stamp = stamp_for(run_date, n)
+    ahead = sorted({n for n in extract_numbers if n > last})
+    for numbers in (ahead[i : i + per_pass] for i in range(0, len(ahead), per_pass)):
+        tag = uuid.uuid4().hex[:8]
+        stage = f"{out_dir}/stage/{tag}"
         current = read_target(spark, table)
-        batch = clean.filter(F.col("extract_no") == n).select(key, *cols)
-        keep = held.filter(F.col("extract_no") == n).select(key)
-        lab = labelled(align(current, batch, [key], cols, carry=[ACTION, STAMP], held=keep), [key], cols, "safe")
-        touched = [r[STAMP] for r in touched_partitions(lab, stamp).collect()]
-        if not touched:
-            continue
-        in_touched = _partition_in(touched)
-        count = F.count(F.lit(1))
-        before = dict(current.filter(in_touched).groupBy(STAMP).agg(count).collect())
-        rewrite = f"{n:02d}-{uuid.uuid4().hex[:8]}"
-        nxt = sync_snapshot(current, batch, [key], cols, stamp, "safe", held=keep)
-        nxt.filter(in_touched).write.partitionBy(STAMP).parquet(f"{out_dir}/stage/{rewrite}")
-        staged = read_target(spark, f"{out_dir}/stage/{rewrite}")
-        after = dict(staged.groupBy(STAMP).agg(count).collect())
-        rows = [(n, p, before.get(p, 0), after.get(p, 0)) for p in touched]
-        spark.createDataFrame(rows, REWRITES).coalesce(1).write.parquet(f"{out_dir}/report/{rewrite}")
-        touch(spark, f"{out_dir}/_rewrites/{rewrite}-{table_name}")
-        staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(STAMP).parquet(table)
-        emptied = {NULL_PARTITION if p is None else p for p in touched if p not in after}
-        for name in list_subfolders(spark, table):
-            if unquote(name.partition("=")[2]) in emptied:
-                remove_own_folder(spark, f"{table}/{name}")
-    return table, _rewrite_report(spark, out_dir, [name for name, _ in _rewrites(spark, out_dir).values()])
+        # Kept for the count and the write, which both read it.
+        states = next_states(current, clean, held, numbers, run_date, key, cols, "safe").persist()
+        rows = F.count(F.lit(1))
+        before, after = dict(current.groupBy(STAMP).agg(rows).collect()), {n: {} for n in numbers}
+        for n, partition, *sizes in states.groupBy(V, STAMP).agg(rows, F.count_if("applied")).collect():
+            after[n][partition] = tuple(sizes)
+        touched = {}
+        for n in numbers:
+            touched[n] = touched_partitions(before, after[n])
+            before = {partition: size for partition, (size, _) in after[n].items()}
+        report = [(n, *partition) for n in numbers for partition in touched[n]]
+        changed = F.broadcast(spark.createDataFrame(report, REWRITES).select(F.col(V).alias("_n"), F.col(STAMP).alias("_p")))
+        new = states.join(changed, (F.col(V) == F.col("_n")) & F.col(STAMP).eqNullSafe(F.col("_p")), "left_semi")
+        new.drop("applied").hint("rebalance", V, STAMP).write.partitionBy(V, STAMP).parquet(stage)
+        states.unpersist()
+        spark.createDataFrame(report, REWRITES).coalesce(1).write.parquet(f"{out_dir}/report/{tag}")
+        for n in (n for n in numbers if touched[n]):
+            touch(spark, f"{_state_folder(stage, n)}/_SUCCESS")  # all its partitions may be left empty
+            touch(spark, f"{out_dir}/_rewrites/{n:02d}-{tag}-{table_name}")
+            staged = read_target(spark, _state_folder(stage, n))
+            staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(STAMP).parquet(table)
+            emptied = {NULL_PARTITION if p is None else p for p, _, after in touched[n] if not after}
+            for name in list_subfolders(spark, table):
+                if unquote(name.partition("=")[2]) in emptied:
+                    remove_own_folder(spark, f"{table}/{name}")
+    return table, _rewrite_report(spark, out_dir, _rewrites(spark, out_dir))
 
 
 def resolve_changes(

@@ -123,6 +123,17 @@ def test_states_follow_from_compiled_columns(spark):
     assert sorted((r.extract_no, r.age, r.applied) for r in states.collect()) == [(1, 31, True), (2, 32, True)]
 
 
+def test_partition_rewrites_share_a_pass(spark):
+    """Extracts that leave partitions alone don't have them staged, and one pass finds what several touch."""
+    run = f"{shared_dir(spark)}/test-{uuid.uuid4().hex[:8]}"
+    rows = [_row(1, 1, 30, 1), _row(1, 2, 41, 1), _row(2, 1, 30, 2), _row(2, 2, 41, 2), _row(3, 2, 41, 3)]
+    keys = ingest.key_table(spark.createDataFrame(rows, EXTRACT_SCHEMA)).cache()
+    table, report = sync_by_partition_rewrite(spark, ingest.seed_state(_seed(spark)), keys.where("not held"), keys.where("held"), [1, 2, 3], "2024-01-01", run, KEY, TRACKED)
+    assert sorted(map(tuple, report.collect())) == [(1, "2024-01-01", 2, 1), (1, "2024-01-02", 0, 1), (3, "2024-01-01", 1, 0)]
+    assert [tuple(r) for r in read_target(spark, table).collect()] == [(2, 41, 1, 2, "U", "2024-01-02")]
+    assert len(list_subfolders(spark, f"{run}/stage")) == 1
+
+
 def test_shared_manifests_count_each_snapshot_once(spark):
     """File b lies in two manifests that snapshot 1 both names; snapshot 3 keeps file c."""
     named = [(1, "m1", True), (1, "m2", True), (2, "m2", True), (2, "m3", True), (3, "m3", False), (4, "m4", None)]
