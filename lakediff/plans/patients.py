@@ -428,18 +428,23 @@ def repair_compat_target(spark: SparkSession, tables_dir: str, repaired_dir: str
     """Finds the patients that the original digest rule left with outdated values, since when, and
     what is right, and writes the repaired target to ``repaired_dir`` (a new folder by default).
 
-    Only the rows of these patients are compared in earlier versions."""
+    Earlier versions are worked out and compared for these patients only."""
     run = new_run_dir(spark, "repair")
     _sequence(spark, tables_dir, "compat", run)
     kept = completed_states(spark, run)
-    right = _history_table(spark, tables_dir)
+    seed, extracts = seed_state(spark, tables_dir), ingested(spark, tables_dir, run).table()
+
+    def right(seed: DataFrame, extracts: DataFrame) -> DataFrame:
+        return states_of(sync_timeline(seed, extracts, None, KEY, TRACKED, LAST_EXTRACT, RUN_DATE), KEY, TRACKED)
+
     final = read_target(spark, kept[LAST_EXTRACT])
-    found = outdated_rows(final, right.filter(F.col("extract_no") == LAST_EXTRACT).drop("extract_no"), [KEY], TRACKED)
+    found = outdated_rows(final, right(seed, extracts).filter(F.col("extract_no") == LAST_EXTRACT).drop("extract_no"), [KEY], TRACKED)
     found.write.parquet(f"{run}/outdated")
     outdated = spark.read.schema(found.schema).parquet(f"{run}/outdated")
     keys = outdated.select(KEY)
-    earlier = reduce(DataFrame.unionByName, [read_target(spark, kept[n]).join(keys, KEY, "left_semi").withColumn("extract_no", F.lit(n)) for n in EXTRACTS])
-    since = wrong_since(earlier, right.join(keys, KEY, "left_semi"), KEY, TRACKED, LAST_EXTRACT)
+    earlier = reduce(DataFrame.unionByName, [read_target(spark, kept[n]).withColumn("extract_no", F.lit(n)) for n in EXTRACTS])
+    theirs = [rows.join(keys, KEY, "left_semi") for rows in (earlier, seed, extracts)]
+    since = wrong_since(theirs[0], right(*theirs[1:]), KEY, TRACKED, LAST_EXTRACT)
     repaired(final, outdated, KEY).hint("rebalance", "sat_end_dts").write.partitionBy("sat_end_dts").parquet(repaired_dir or f"{run}/target")
     return outdated.join(since, KEY).select(KEY, *[f"wrong_{c}" for c in TRACKED], *TRACKED, "action", "sat_end_dts", "wrong_since")
 

@@ -134,6 +134,14 @@ def test_partition_rewrites_share_a_pass(spark):
     assert len(list_subfolders(spark, f"{run}/stage")) == 1
 
 
+def test_repair_writes_no_history_of_all_patients(spark, data_dir):
+    runs = lambda: {name for name in list_subfolders(spark, f"{shared_dir(spark)}/lakediff") if name.startswith("history-")}
+    patients.sync_state_history(spark, f"{data_dir}/sf0.001")
+    before = runs()
+    assert before and patients.repair_compat_target(spark, f"{data_dir}/sf0.001").count() > 0
+    assert runs() == before
+
+
 def test_shared_manifests_count_each_snapshot_once(spark):
     """File b lies in two manifests that snapshot 1 both names; snapshot 3 keeps file c."""
     named = [(1, "m1", True), (1, "m2", True), (2, "m2", True), (2, "m3", True), (3, "m3", False), (4, "m4", None)]
