@@ -26,8 +26,11 @@ EXTRACT_KEYS = ["extract_no", KEY]
 KEY_TABLE_SCHEMA = "extract_no int, patientid bigint, age int, gender int, ethnicity int, held boolean"
 
 
-#: Tasks for each input split of at most 128 MB (Spark's default), each with about a million keys at most.
+#: Least number of tasks for each input split, and the rows that each is meant to get.
 TASKS_PER_SPLIT = 8
+ROWS_PER_TASK = 250_000
+#: Most rows of a task where more tasks would make the shuffle sort in memory.
+MOST_ROWS_PER_TASK = 10 * ROWS_PER_TASK
 
 
 def spread_by(delivered: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
@@ -35,9 +38,17 @@ def spread_by(delivered: DataFrame, keys: list[str], columns: list[str]) -> Data
     size does not grow with the input; ``delivered`` comes straight from a table.
 
     Few keys are delivered twice, so combining rows before the shuffle would save next to nothing
-    and keep nearly every row of a split in memory.
+    and keep nearly every row of a split in memory. The rows are counted first: a split
+    of well compressed rows holds many times more of them than another. Up to
+    ``spark.shuffle.sort.bypassMergeThreshold`` tasks, rows go straight to files; for more,
+    a whole split would be sorted in memory, so there are more only if tasks would get too large.
     """
-    return delivered.select(*keys, *columns).repartition(TASKS_PER_SPLIT * max(1, delivered.rdd.getNumPartitions()), *keys)
+    rows, splits = delivered.count(), max(1, delivered.rdd.getNumPartitions())
+    tasks = max(TASKS_PER_SPLIT * splits, -(-rows // ROWS_PER_TASK))
+    unsorted = int(delivered.sparkSession.sparkContext.getConf().get("spark.shuffle.sort.bypassMergeThreshold", "200"))
+    if tasks > unsorted:
+        tasks = max(unsorted, -(-rows // MOST_ROWS_PER_TASK))
+    return delivered.select(*keys, *columns).repartition(tasks, *keys)
 
 
 def _value_range(df: DataFrame, group: list[str], values: list[str]) -> DataFrame:

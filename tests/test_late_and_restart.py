@@ -134,6 +134,18 @@ def test_partition_rewrites_share_a_pass(spark):
     assert len(list_subfolders(spark, f"{run}/stage")) == 1
 
 
+def test_tasks_grow_in_number_with_the_rows(spark, monkeypatch):
+    """However few splits hold the rows, no task is meant to get more than its share."""
+    monkeypatch.setattr(ingest, "ROWS_PER_TASK", 10)
+    rows = spark.range(1000).selectExpr("id AS patientid", "1 AS extract_no").coalesce(1)
+    tasks = lambda: ingest.spread_by(rows, ["extract_no", KEY], []).rdd.getNumPartitions()
+    assert tasks() == 100
+    monkeypatch.setattr(ingest, "ROWS_PER_TASK", 2)
+    assert tasks() == 200  # 500 would be sorted in memory before the shuffle
+    monkeypatch.setattr(ingest, "MOST_ROWS_PER_TASK", 4)
+    assert tasks() == 250
+
+
 def test_repair_writes_no_history_of_all_patients(spark, data_dir):
     runs = lambda: {name for name in list_subfolders(spark, f"{shared_dir(spark)}/lakediff") if name.startswith("history-")}
     patients.sync_state_history(spark, f"{data_dir}/sf0.001")
