@@ -93,9 +93,11 @@ def key_table(extracts: DataFrame, with_site: bool = False) -> DataFrame:
 
 
 def write_key_table(extracts: DataFrame, run_dir: str) -> str:
-    """Writes :func:`key_table` below ``run_dir``, partitioned by ``extract_no``; its folder."""
+    """Writes :func:`key_table` below ``run_dir``, partitioned by ``extract_no`` and ``held``; its folder.
+
+    Clean rows and held keys lie in files of their own, so reading one kind doesn't read the other."""
     path = f"{run_dir}/extract_keys/{uuid.uuid4().hex[:8]}"
-    key_table(extracts).hint("rebalance", "extract_no").write.partitionBy("extract_no").parquet(path)
+    key_table(extracts).hint("rebalance", "extract_no").write.partitionBy("extract_no", "held").parquet(path)
     return path
 
 

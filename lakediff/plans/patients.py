@@ -54,7 +54,7 @@ TARGET_PROPERTIES = {
 
 @dataclass
 class Ingested:
-    """Clean extracts and held keys written once, partitioned by ``extract_no``."""
+    """Clean extracts and held keys written once, partitioned by ``extract_no`` and ``held``."""
 
     spark: SparkSession
     path: str

@@ -57,6 +57,19 @@ def test_keys_are_held_when_any_value_differs(spark):
     assert "SortAggregate" not in got._jdf.queryExecution().toString()
 
 
+def test_clean_rows_and_held_keys_are_read_apart(spark):
+    """Null keys, repeated rows and conflicting values are stored as before, but no file has both kinds."""
+    rows = [_row(1, 1, 30, 1), _row(1, 1, 30, 2), _row(1, 2, 30, 1), _row(1, 2, None, 1), _row(1, None, 7, 1), _row(2, 3, None, 2), _row(3, 4, 5, 3), _row(3, 4, 6, 3)]
+    for delivered in (rows, []):
+        extracts = spark.createDataFrame(delivered, EXTRACT_SCHEMA).coalesce(1)
+        stored = patients.Ingested(spark, ingest.write_key_table(extracts, f"{shared_dir(spark)}/test-{uuid.uuid4().hex[:8]}"))
+        columns = stored.table().columns
+        assert sorted(map(str, stored.table().collect())) == sorted(map(str, ingest.key_table(extracts).select(*columns).collect()))
+        assert len(stored.clean().collect()) == len(stored.held().collect()) == (2 if delivered else 0)
+        files = [{r[0] for r in part.select(F.input_file_name()).collect()} for part in (stored.clean(), stored.held())]
+        assert not files[0] & files[1]
+
+
 def test_no_task_gathers_the_keys_of_a_whole_input_split(spark, data_dir):
     """Rows are dealt to small tasks before any of them aggregates, however few splits the input has."""
     raw = read_extracts(spark, f"{data_dir}/sf0.001")
