repair_compat_target: work out what was right once, for doubtful patients only

Symptom: The repair worked out all right versions of every patient to find the outdated ones, then read seed and extracts again to work out the versions of those.
Evidence: The plans had 14 windows and 36 broadcasts; each of the 31 stored states was scanned and joined on its own.
Fix: What an extract delivers is right, so the latest one confirms most rows as they are. Versions are worked out once, for the patients whose row differs from it or whose key it holds back. States that one pass wrote are read in one scan.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2747 -> 1990 s, shuffle 6.53 -> 5.31 GB, spill 0.00 -> 0.00 GB, read 3.34 -> 2.50 GB, longest task 40 -> 17 s, peak JVM execution memory of a task 717 -> 436 MB; at 6 GB of input CPU 11294 -> 7203 s, shuffle 39.81 -> 32.44 GB, spill 0.00 -> 0.00 GB, read 20.10 -> 14.98 GB, longest task 29 -> 31 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 2451 -> 1831 s, shuffle 5.61 -> 4.56 GB, spill 0.00 -> 0.00 GB, read 2.90 -> 2.18 GB, longest task 45 -> 14 s, peak JVM execution memory of a task 665 -> 369 MB.

@@ -15,12 +15,22 @@ def outdated_rows(kept: DataFrame, right: DataFrame, key: list[str], cols: list[
     return right.join(wrong, key).filter(any_differs([F.col(c) for c in cols], [F.col(f"wrong_{c}") for c in cols]))
 
 
-def wrong_since(kept: DataFrame, right: DataFrame, key: str, cols: list[str], last: int, version: str = "extract_no") -> DataFrame:
+def unconfirmed_keys(kept: DataFrame, latest: DataFrame, key: str, cols: list[str]) -> DataFrame:
+    """Keys of ``kept`` that may be outdated, judged by the latest extract alone.
+
+    What an extract delivers is right, so a row with the same ``cols`` (NULL equals NULL) needs no
+    further look. Only rows with other values and those whose key the extract holds back do.
+    ``latest`` has the key, ``cols`` and ``held``."""
+    new = latest.select(key, "held", *[F.col(c).alias(f"_new_{c}") for c in cols])
+    return kept.join(new, key).filter(F.col("held") | any_differs([F.col(c) for c in cols], [F.col(f"_new_{c}") for c in cols])).select(key)
+
+
+def wrong_since(differing: DataFrame, key: str, last: int, version: str = "extract_no") -> DataFrame:
     """For each key that differs in version ``last``, the first of the unbroken run of versions
-    up to ``last`` in which it does. Both histories have ``version``, the key and ``cols``."""
-    differing = outdated_rows(kept, right, [version, key], cols).groupBy(key).agg(F.collect_set(version).alias("versions"))
+    up to ``last`` in which it does. ``differing`` has the key and ``version`` of all that differ."""
+    versions = differing.groupBy(key).agg(F.collect_set(version).alias("versions"))
     agreeing = F.array_except(F.sequence(F.lit(-1), F.lit(last)), "versions")
-    return differing.filter(F.array_contains("versions", last)).select(key, (F.array_max(agreeing) + 1).alias("wrong_since"))
+    return versions.filter(F.array_contains("versions", last)).select(key, (F.array_max(agreeing) + 1).alias("wrong_since"))
 
 
 def repaired(kept: DataFrame, outdated: DataFrame, key: str) -> DataFrame:

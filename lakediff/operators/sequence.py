@@ -27,6 +27,7 @@ from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from lakediff.functions.rows import batch_stamp
 from lakediff.operators.diff import values_change
@@ -34,7 +35,7 @@ from lakediff.operators.ingest import assert_unique_keys
 from lakediff.operators.merge import ACTION, STAMP
 from lakediff.operators.tables import NULL_PARTITION
 from lakediff.session import list_files, list_subfolders, remove_own_folder, touch
-from lakediff.sources.patients import read_target
+from lakediff.sources.patients import TARGET_SCHEMA, read_target
 
 V = "extract_no"
 
@@ -75,6 +76,18 @@ def reopen(spark: SparkSession, out_dir: str, extract_no: int) -> None:
     touch(spark, f"{out_dir}/_progress/reopened-{_turn(spark, out_dir) + 1}-{extract_no:02d}")
 
 
+def stored_states(spark: SparkSession, out_dir: str, numbers: list[int]) -> DataFrame:
+    """The states after the extracts ``numbers`` in one table with ``extract_no``. States that a pass
+    wrote together are read together."""
+    passes: dict[str, list[int]] = {}
+    for n, path in completed_states(spark, out_dir).items():
+        if n in numbers:
+            passes.setdefault(path.rsplit("/", 1)[0], []).append(n)
+    schema = StructType([StructField(V, IntegerType()), *TARGET_SCHEMA])
+    found = [spark.read.schema(schema).parquet(written).filter(F.col(V).isin(own)).select(schema.names) for written, own in passes.items()]
+    return reduce(DataFrame.unionByName, found) if found else spark.createDataFrame([], schema)
+
+
 CHANGES = "extract_no int, inserted bigint, updated bigint, deleted bigint, rows_after bigint"
 
 

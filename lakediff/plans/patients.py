@@ -20,11 +20,12 @@ from lakediff.operators.diff import change_details as _change_details
 from lakediff.operators.changelog import append_changes
 from lakediff.operators.diff import compare_digests, diff_snapshots, row_checksums as _row_checksums
 from lakediff.operators.merge import merge_changes, sync_snapshot
-from lakediff.operators.repair import outdated_rows, repaired, wrong_since
+from lakediff.operators.repair import outdated_rows, repaired, unconfirmed_keys, wrong_since
 from lakediff.operators.sequence import (
     completed_states,
     resolve_changes,
     stamp_for,
+    stored_states,
     sync_by_partition_rewrite,
     sync_sequence,
 )
@@ -428,23 +429,22 @@ def repair_compat_target(spark: SparkSession, tables_dir: str, repaired_dir: str
     """Finds the patients that the original digest rule left with outdated values, since when, and
     what is right, and writes the repaired target to ``repaired_dir`` (a new folder by default).
 
-    Earlier versions are worked out and compared for these patients only."""
+    The latest extract confirms most rows as they are. What was right, from the first extract on, is
+    worked out once, and for the other patients only."""
     run = new_run_dir(spark, "repair")
     _sequence(spark, tables_dir, "compat", run)
-    kept = completed_states(spark, run)
+    final = read_target(spark, completed_states(spark, run)[LAST_EXTRACT])
     seed, extracts = seed_state(spark, tables_dir), ingested(spark, tables_dir, run).table()
-
-    def right(seed: DataFrame, extracts: DataFrame) -> DataFrame:
-        return states_of(sync_timeline(seed, extracts, None, KEY, TRACKED, LAST_EXTRACT, RUN_DATE), KEY, TRACKED)
-
-    final = read_target(spark, kept[LAST_EXTRACT])
-    found = outdated_rows(final, right(seed, extracts).filter(F.col("extract_no") == LAST_EXTRACT).drop("extract_no"), [KEY], TRACKED)
+    unconfirmed = unconfirmed_keys(final, extracts.filter(F.col("extract_no") == LAST_EXTRACT), KEY, TRACKED)
+    unconfirmed.write.parquet(f"{run}/unconfirmed")
+    keys = spark.read.schema(unconfirmed.schema).parquet(f"{run}/unconfirmed")
+    kept, seed, extracts = [rows.join(keys, KEY, "left_semi") for rows in (stored_states(spark, run, EXTRACTS), seed, extracts)]
+    right = states_of(sync_timeline(seed, extracts, None, KEY, TRACKED, LAST_EXTRACT, RUN_DATE), KEY, TRACKED)
+    found = outdated_rows(kept, right, ["extract_no", KEY], TRACKED)
     found.write.parquet(f"{run}/outdated")
-    outdated = spark.read.schema(found.schema).parquet(f"{run}/outdated")
-    keys = outdated.select(KEY)
-    earlier = reduce(DataFrame.unionByName, [read_target(spark, kept[n]).withColumn("extract_no", F.lit(n)) for n in EXTRACTS])
-    theirs = [rows.join(keys, KEY, "left_semi") for rows in (earlier, seed, extracts)]
-    since = wrong_since(theirs[0], right(*theirs[1:]), KEY, TRACKED, LAST_EXTRACT)
+    differing = spark.read.schema(found.schema).parquet(f"{run}/outdated")
+    outdated = differing.filter(F.col("extract_no") == LAST_EXTRACT).drop("extract_no")
+    since = wrong_since(differing, KEY, LAST_EXTRACT)
     repaired(final, outdated, KEY).hint("rebalance", "sat_end_dts").write.partitionBy("sat_end_dts").parquet(repaired_dir or f"{run}/target")
     return outdated.join(since, KEY).select(KEY, *[f"wrong_{c}" for c in TRACKED], *TRACKED, "action", "sat_end_dts", "wrong_since")
 

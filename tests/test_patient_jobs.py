@@ -78,6 +78,23 @@ def test_repair_finds_what_the_digest_rule_missed(spark, tmp_path):
     assert stored == as_bag([(1, None, "U"), (2, 40, "I"), (3, None, "U"), (4, 20, "U")])
 
 
+def test_repair_works_out_what_was_right_once(spark, tmp_path, monkeypatch):
+    """The last extract holds patients 1 and 2 back, so only earlier ones tell that 1 is outdated. 3 comes back
+    with a NULL, 4 left, 5 is delivered twice, and a row without a key counts for nobody."""
+    age = {1: lambda n: 30 if n < 30 else None, 2: lambda n: 40, 3: lambda n: 50 if n < 31 else None, 4: lambda n: 60 if n < 9 else None, 5: lambda n: 70}
+    seed = [(k, of(0), 1, 1, "I", None if k == 1 else "2024-01-01") for k, of in age.items()]
+    rows = [_row(n, k, of(n), 1, 1) for n in range(1, 32) for k, of in age.items() if k != 4 or n < 20]
+    rows += [_row(31, 1, 99, 1, 1), _row(31, 2, 99, 1, 1), _row(31, 5, 70, 1, 1), _row(31, None, 1, 1, 1)]
+    spark.createDataFrame(seed, TARGET_SCHEMA).write.parquet(f"{tmp_path}/patient_seed.parquet")
+    spark.createDataFrame(rows, EXTRACT_SCHEMA).coalesce(1).write.parquet(f"{tmp_path}/patient_extracts.parquet")
+    calls, real = [], P.sync_timeline
+    monkeypatch.setattr(P, "sync_timeline", lambda *args: calls.append(args) or real(*args))
+    found = P.repair_compat_target(spark, str(tmp_path)).select("patientid", "wrong_age", "age", "action", "sat_end_dts", "wrong_since")
+    assert as_bag(found.collect()) == as_bag([(1, 30, None, "U", "2024-01-31", 30), (3, 50, None, "U", "2024-02-01", 31)])
+    assert len(calls) == 1
+    assert {r.patientid for r in calls[0][1].collect()} == {1, 2, 3}
+
+
 def test_delivered_files_load_once(spark, tmp_path):
     run = f"{shared_dir(spark)}/load-{uuid.uuid4().hex[:8]}"
 
