stream_extract_sync: land rows as they come instead of sorting them by extract

Symptom: Tasks that append arriving rows to the landing table held all rows of their input split, and spilled them to disk once a split outgrew the task's memory.
Evidence: The landing table was partitioned by extract_no, and Spark sorts each task's rows before it writes partitions.
Fix: Each task writes what it reads straight to one file. Readers of some extracts skip the rest by Parquet's statistics.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2174 -> 2360 s, shuffle 7.15 -> 7.15 GB, spill 1.30 -> 0.00 GB, read 5.91 -> 5.50 GB, longest task 27 -> 25 s, peak JVM execution memory of a task 906 -> 436 MB; at 6 GB of input CPU 10165 -> 10086 s, shuffle 43.55 -> 43.49 GB, spill 24.36 -> 12.72 GB, read 35.17 -> 32.63 GB, longest task 41 -> 38 s, peak JVM execution memory of a task 1678 -> 1141 MB; with hot keys, at 1 GB of input CPU 2396 -> 2219 s, shuffle 6.44 -> 6.44 GB, spill 1.18 -> 0.00 GB, read 5.50 -> 5.17 GB, longest task 34 -> 19 s, peak JVM execution memory of a task 1107 -> 369 MB.

@@ -1,9 +1,11 @@
 """Keep the target in step with extracts while their files are still landing.
 
 Rows stream in by arrival, not by extract: a file of extract 3 may land days
-after extract 7. Each micro-batch is appended to a landing table partitioned
-by ``extract_no`` (written under the batch id, so a replayed batch overwrites
-its own output instead of duplicating it). An extract is applied only as a
+after extract 7. Each micro-batch is appended to a landing table as it comes
+(written under the batch id, so a replayed batch overwrites its own output
+instead of duplicating it). Its rows are not parted by extract, for which each
+task would have to sort all of its rows; files that arrive together hold few
+extracts, so Parquet's statistics tell what to skip. An extract is applied only as a
 whole, once it is not likely to change: when the highest arrival time seen has
 passed the extract's due date by more than the lateness allowance. Rows that
 come later still count: if they tell anything new about an applied extract, it
@@ -78,7 +80,7 @@ class ExtractSync:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         out = f"{self.landing}/batch_id={batch_id}"
-        batch.write.mode("overwrite").partitionBy("extract_no").parquet(out)
+        batch.write.mode("overwrite").parquet(out)
         self._reopen(batch_id)
         top = batch.agg(F.unix_micros(F.max("received_at"))).first()[0]
         self.spark.createDataFrame([(batch_id, top)], HWM_SCHEMA).write.mode("overwrite").parquet(

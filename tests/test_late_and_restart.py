@@ -106,6 +106,18 @@ def test_streamed_extracts_are_reduced_to_keys_once(spark):
     assert sorted(r.extract_no for rows in stored for r in rows.collect()) == list(range(1, 12))
 
 
+def test_rows_land_unsorted_as_they_come(spark):
+    """A task writes what it reads to one file, however many extracts that has, and holds nothing."""
+    run = f"{shared_dir(spark)}/test-{uuid.uuid4().hex[:8]}"
+    rows = [_row(n, 1, 30 + n, n) for n in (3, 1, 2)] + [_row(3, 2, None, 3), _row(3, 2, None, 3), _row(2, None, 5, 3), _row(3, 3, 1, 3), _row(3, 3, 2, 3)]
+    spark.createDataFrame(rows, EXTRACT_SCHEMA).coalesce(1).write.parquet(f"{run}/files")
+    got = run_extract_stream(spark, f"{run}/files", _seed(spark), f"{run}/sync", last=3)
+    assert sorted(map(tuple, got.collect())) == [(1, 33, 1, 2, "U", "2024-01-04"), (2, None, 1, 2, "I", "2024-01-04")]
+    landed = spark.read.schema(EXTRACT_SCHEMA).parquet(f"{run}/sync/landing")
+    assert sorted(map(str, landed.drop("batch_id").collect())) == sorted(map(str, spark.createDataFrame(rows, EXTRACT_SCHEMA).collect()))
+    assert len(landed.inputFiles()) == 1
+
+
 def _latest(spark, text):
     from lakediff.sources.metadata import DOCUMENT_SCHEMA
 
